@@ -72,7 +72,7 @@ def duck(folder: str, sql: str):
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is getattr(__import__("pandas"), "NA", object()) or v is getattr(__import__("pandas"), "NaT", object()):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
