@@ -14,7 +14,7 @@ from pathlib import Path
 
 import pytest
 
-PLANS_DIR = Path(__file__).resolve().parents[1] / "tillroll" / "plans"
+LIBRARY_DIR = Path(__file__).resolve().parents[1] / "tillroll"
 
 
 def data_root() -> Path:
@@ -124,10 +124,12 @@ def find_query(name: str):
     import pkgutil
 
     import tillroll.plans as plans
-
-    for m in pkgutil.iter_modules(plans.__path__):
-        mod = importlib.import_module(f"tillroll.plans.{m.name}")
-        fn = getattr(mod, name, None)
-        if callable(fn):
-            return fn
+    import tillroll.streaming as streaming
+
+    for pkg in (plans, streaming):
+        for m in pkgutil.iter_modules(pkg.__path__):
+            mod = importlib.import_module(f"{pkg.__name__}.{m.name}")
+            fn = getattr(mod, name, None)
+            if callable(fn) and getattr(fn, "__module__", "") == mod.__name__:
+                return fn
     raise LookupError(name)

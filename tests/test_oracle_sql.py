@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import PLANS_DIR, assert_same_rows, duck, duck_rows, find_query, spark_rows
+from conftest import LIBRARY_DIR, assert_same_rows, duck, duck_rows, find_query, spark_rows
 
-SQL_FILES = sorted(PLANS_DIR.glob("*.sql"))
+SQL_FILES = sorted(LIBRARY_DIR.glob("*/*.sql"))
 
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=[f.stem for f in SQL_FILES])
