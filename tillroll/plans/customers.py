@@ -410,3 +410,32 @@ def retention_uplift(spark: SparkSession, folder: str, lift: float = 0.05) -> Da
         F.round(rev * 12, 2).alias("extra_annual_revenue"),
         F.round(profit * 12, 2).alias("extra_annual_profit"),
     )
+
+
+def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    """One wide row per customer: cleaned profile, order history totals,
+    cohort month and RFM segment (NULL when the customer was not scored)."""
+    star = read_star(spark, folder)
+    per_order = facts.per_order_lines(C.clean_items(star.items))
+    orders = C.unique_orders(star.orders).where(F.col("customer_id").isNotNull()).join(per_order, "order_id", "left")
+    done = F.col("order_status") == X.COMPLETED
+    history = orders.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(done).alias("completed_orders"),
+        F.sum(F.when(done, F.col("revenue"))).alias("completed_revenue"),
+        F.min(F.when(done, F.col("order_date"))).alias("first_order_date"),
+        F.max(F.when(done, F.col("order_date"))).alias("last_order_date"),
+    )
+    profile = C.clean_customers(star.customers)
+    segments = rfm_scores(star).select("customer_id", "customer_segment")
+    j = profile.join(history, "customer_id", "left").join(segments, "customer_id", "left")
+    return j.select(
+        "customer_id", "region", "city", "state", "acquisition_channel", "loyalty_member", "email_valid", "signup_date",
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("completed_orders", F.lit(0)).cast("bigint").alias("completed_orders"),
+        F.coalesce("completed_revenue", F.lit(0)).cast(REV).alias("completed_revenue"),
+        "first_order_date",
+        "last_order_date",
+        X.month_label("first_order_date").alias("cohort_month"),
+        "customer_segment",
+    )
