@@ -9,6 +9,7 @@ checkpoint location and returns its main table read back.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from tillroll.sources import schemas
 from tillroll.sources.star import Star, read_flat_transactions, read_star, read_table, write_table
 from tillroll.sources.storage import fresh_dir
 
+REFRESH_THREADS = 4
+
 TRANSACTION_COLUMNS = [
     "order_item_id", "order_id", "product_id", "quantity", "unit_price", "unit_cost", "line_total", "line_cost",
     "line_profit", "margin_pct", "customer_id", "store_id", "order_date", "order_status", "payment_method",
@@ -80,8 +83,11 @@ def run_curation(spark: SparkSession, input_dir: str, output_dir: str) -> dict[s
     transactions and customer features.  Returns output name -> path."""
     raw = read_star(spark, input_dir)
     out: dict[str, str] = {}
-    for name, report in validation_reports(spark, input_dir).items():
-        out[f"validation/{name}"] = write_table(report, os.path.join(output_dir, "validation"), name, "parquet")
+    reports = list(validation_reports(spark, input_dir).items())
+    with ThreadPoolExecutor(max_workers=REFRESH_THREADS) as pool:
+        paths = list(pool.map(lambda r: write_table(r[1], os.path.join(output_dir, "validation"), r[0], "parquet"), reports))
+    for (name, _), path in zip(reports, paths):
+        out[f"validation/{name}"] = path
     lines = C.clean_items(raw.items)
     outliers = flag_outliers(lines, iqr_bounds(lines))
     out["line_outliers"] = write_table(outliers, output_dir, "line_outliers", "parquet")
@@ -294,11 +300,13 @@ def run_dashboard_refresh(spark: SparkSession, input_dir: str, output_dir: str)
     manifest of dataset name, rows and path."""
     raw = read_star(spark, input_dir)
     star = C.clean_star(raw)
-    written: list[tuple[str, str]] = []
-    for name, df in star.tables().items():
-        written.append((f"model/{name}", write_table(df, os.path.join(output_dir, "model"), name, "parquet")))
-    for name, df in dashboard_datasets(spark, input_dir).items():
-        written.append((name, write_table(df, os.path.join(output_dir, "datasets"), name, "parquet")))
+    jobs = [(f"model/{name}", df, os.path.join(output_dir, "model"), name) for name, df in star.tables().items()]
+    jobs += [(name, df, os.path.join(output_dir, "datasets"), name) for name, df in dashboard_datasets(spark, input_dir).items()]
+    # The datasets are independent and mostly small: submitting their writes
+    # from a few threads lets the scheduler run those jobs side by side.
+    with ThreadPoolExecutor(max_workers=REFRESH_THREADS) as pool:
+        paths = list(pool.map(lambda j: write_table(j[1], j[2], j[3], "parquet"), jobs))
+    written = [(j[0], p) for j, p in zip(jobs, paths)]
     parts = [
         spark.read.parquet(path).agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("rows"), F.lit(path).alias("path"))
         for name, path in written

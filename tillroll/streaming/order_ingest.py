@@ -54,7 +54,9 @@ def upsert_orders_batch(table_path: str, quarantine_path: str, end: str = DATA_E
             old = _read_or_none(spark, table_path)
             if old is not None:
                 good = good.join(old.select("order_month", "order_id"), ["order_month", "order_id"], "left_anti")
-            good.write.mode("append").partitionBy("order_month").parquet(table_path)
+            # A micro-batch is bounded, so one writer per month folder keeps
+            # the file count at one file per month per batch.
+            good.repartition("order_month").write.mode("append").partitionBy("order_month").parquet(table_path)
         finally:
             rows.unpersist()
 

@@ -116,7 +116,7 @@ def merge_status_feed(spark: SparkSession, orders: DataFrame, changes: DataFrame
 
     old_log = _read_or_none(spark, log_path)
     new = good if old_log is None else good.join(old_log.select("bucket", "change_id"), ["bucket", "change_id"], "left_anti")
-    new.write.mode("append").partitionBy("bucket").parquet(log_path)
+    new.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(log_path)
 
     old_q = _read_or_none(spark, quarantine_path)
     bad = bad.dropDuplicates(["change_id"])
@@ -134,7 +134,7 @@ def merge_status_feed(spark: SparkSession, orders: DataFrame, changes: DataFrame
     log_t = log.join(touched, "bucket", "left_semi")
     rebuilt = apply_status(o_t.drop("bucket"), latest_status(log_t)).withColumn("bucket", order_bucket(buckets=buckets))
     (
-        rebuilt.write.mode("overwrite")
+        rebuilt.repartition("bucket").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")
         .parquet(current_path)
@@ -200,36 +200,43 @@ def counted_events(batch: DataFrame) -> DataFrame:
     """Events that count: known status, not too late, one per change_id."""
     late = F.col("received_at") > F.col("changed_at") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
     c = batch.withColumn("new_status", canonical_status("new_status")).where(F.col("new_status").isNotNull() & ~late)
+    day = X.utc_date("changed_at")
     return c.dropDuplicates(["change_id"]).select(
-        "change_id", "order_id", "new_status", X.utc_date("changed_at").alias("change_date")
+        "change_id", "order_id", "new_status", day.alias("change_date"), X.month_label(day).alias("change_month")
     )
 
 
 def status_counts_batch(events_path: str, counts_path: str):
     """foreachBatch handler: add new events to the event table, then rebuild
-    the daily counts of every day the batch touches."""
+    the daily counts of every month the batch touches.
+
+    Both tables are partitioned by month of the change, so the anti-join and
+    the rebuild read only the touched months, and each write puts one file
+    in each month folder.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         ev = counted_events(batch).persist()
         try:
-            days = [r[0] for r in ev.select("change_date").distinct().collect()]
-            if not days:
+            # Months are calendar-bounded: a batch touches at most a few dozen.
+            months = [r[0] for r in ev.select("change_month").distinct().collect()]
+            if not months:
                 return
             old = _read_or_none(spark, events_path)
             new = ev if old is None else ev.join(
-                old.where(F.col("change_date").isin(days)).select("change_date", "change_id"),
-                ["change_date", "change_id"], "left_anti",
+                old.where(F.col("change_month").isin(months)).select("change_month", "change_id"),
+                ["change_month", "change_id"], "left_anti",
             )
-            new.write.mode("append").partitionBy("change_date").parquet(events_path)
-            all_ev = spark.read.parquet(events_path).where(F.col("change_date").isin(days))
-            counts = all_ev.groupBy("change_date", "new_status").agg(
+            new.repartition("change_month").write.mode("append").partitionBy("change_month").parquet(events_path)
+            all_ev = spark.read.parquet(events_path).where(F.col("change_month").isin(months))
+            counts = all_ev.groupBy("change_month", "change_date", "new_status").agg(
                 F.count(F.lit(1)).alias("events"), F.count_distinct("order_id").alias("orders")
             )
             (
-                counts.write.mode("overwrite")
+                counts.repartition("change_month").write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("change_date")
+                .partitionBy("change_month")
                 .parquet(counts_path)
             )
         finally:
@@ -266,7 +273,8 @@ def order_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     source, name = _source_of(folder, "order_status_changes")
     target = fresh_dir(spark, "status-stream")
     counts = run_status_stream(spark, source, target, name)
-    return spark.read.parquet(counts).select(
+    schema = "change_date date, new_status string, events bigint, orders bigint, change_month string"
+    return spark.read.schema(schema).parquet(counts).select(
         F.col("change_date").cast("date").alias("change_date"), "new_status",
         F.col("events").cast("bigint").alias("events"), F.col("orders").cast("bigint").alias("orders"),
     )
