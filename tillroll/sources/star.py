@@ -62,7 +62,6 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
             .option("header", True)
             .option("mode", "FAILFAST")
             .option("nullValue", CSV_NULL)
-            .option("emptyValue", '""')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("multiLine", True)
