@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import exprs as X
 from tillroll.operators import cleaning as C
 from tillroll.operators import facts
-from tillroll.operators.ranking import COUNT, POS, exact_quantiles, ntile, with_positions
+from tillroll.operators.ranking import COUNT, POS, exact_quantiles, ntile, values_at, with_positions
 from tillroll.sources.star import Star, read_star
 
 REV = "decimal(22,2)"
@@ -286,28 +286,37 @@ def _monetary(star: Star) -> DataFrame:
 
 
 def customer_value_skew(spark: SparkSession, folder: str) -> DataFrame:
-    """Median customer value, mean of the top tenth of customers, and ratio."""
+    """Median customer value, mean of the top tenth of customers, and ratio.
+
+    The top-tenth mean needs only the k-th largest value t: the k largest
+    values are those above t plus enough copies of t, so one selection and
+    one pass replace a sort over all customers.
+    """
     star = read_star(spark, folder)
-    m = _monetary(star)
-    med = exact_quantiles(m, "monetary", [0.5]).select(F.col("quantile").alias("median_value"), F.col("n"))
-    ranked = with_positions(m, [("monetary", True), ("customer_id", False)])
-    k = F.floor(F.col(COUNT) * 0.1)
-    top = ranked.agg(
-        F.max(COUNT).alias("_n"),
-        F.sum(F.when(F.col(POS) <= k, X.cents("monetary"))).alias("_top_cents"),
-    )
-    j = _one_row(med, top)
-    kk = F.floor(F.col("_n") * 0.1).cast("bigint")
-    top_mean = F.when(F.col("_n") >= 10, F.col("_top_cents") / kk / 100.0)
-    j = j.select(
-        F.col("_n").cast("bigint").alias("customers"),
-        "median_value",
-        kk.alias("top_decile_customers"),
-        top_mean.cast("double").alias("top_decile_mean"),
-    )
-    return j.withColumn(
-        "ratio",
-        F.when((F.col("median_value") != 0) & F.col("top_decile_mean").isNotNull(), F.col("top_decile_mean") / F.col("median_value")),
+    m = _monetary(star).persist()
+    try:
+        med = exact_quantiles(m, "monetary", [0.5]).first()
+        n = med["n"]
+        k = n // 10
+        cut = None
+        if n >= 10:
+            _, at = values_at(m, "monetary", lambda total: [total - k + 1])
+            cut = at[n - k + 1]
+        if cut is None:
+            top_mean = None
+        else:
+            above = m.where(F.col("monetary") > F.lit(cut)).agg(
+                F.count(F.lit(1)).alias("c"), F.sum(X.cents("monetary")).alias("s")
+            ).first()
+            cents = int(above["s"] or 0) + (k - above["c"]) * int(cut * 100)
+            top_mean = cents / k / 100.0
+    finally:
+        m.unpersist()
+    median = med["quantile"]
+    ratio = top_mean / median if (top_mean is not None and median not in (None, 0)) else None
+    return spark.createDataFrame(
+        [(n, median, k, top_mean, ratio)],
+        "customers long, median_value double, top_decile_customers long, top_decile_mean double, ratio double",
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import exprs as X
 from tillroll.operators import cleaning as C
 from tillroll.operators import facts
-from tillroll.operators.ranking import COUNT, POS, RUN, TOTAL, with_positions
+from tillroll.operators.ranking import RUN, TOTAL, with_positions, with_rank
 from tillroll.sources.star import Star, read_star
 
 REV = "decimal(22,2)"
@@ -304,31 +304,45 @@ def top_products_in_period(spark: SparkSession, folder: str, n: int = 5) -> Data
 
 def product_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Category to product drill-down of completed revenue, units and margin,
-    each row ranked among its siblings."""
+    each row ranked among its siblings.
+
+    Product rows are ranked within their category with the distributed rank
+    (a large category never sits in one task); categories and the total are
+    a handful of rows and use ordinary windows.
+    """
     star = read_star(spark, folder)
     lines = facts.with_product(completed_lines(star), star.products, ("category", "product_name"))
-    g = lines.rollup("category", "product_id").agg(
+    products = lines.groupBy("category", "product_id").agg(
         F.sum("line_total").alias("revenue"),
         F.sum("line_cost").alias("cost"),
         F.sum("quantity").cast("bigint").alias("units"),
-        F.max("product_name").alias("_name"),
-        F.grouping_id().alias("_gid"),
+        F.max("product_name").alias("product_name"),
     )
-    level = F.when(F.col("_gid") == 3, "total").when(F.col("_gid") == 1, "category").otherwise("product")
-    g = g.withColumn("level", level)
-    # Siblings: products within a category, categories under the total.  Each
-    # window partition holds one category's products, the same rows the
-    # per-category aggregate already produced.
-    parent = F.when(F.col("level") == "product", F.col("category"))
-    g = g.withColumn("_parent", parent)
-    rank = F.rank().over(Window.partitionBy("level", "_parent").orderBy(F.col("revenue").desc()))
-    return g.select(
-        "level",
-        "category",
-        "product_id",
-        F.when(F.col("level") == "product", F.col("_name")).alias("product_name"),
+    cats = products.groupBy("category").agg(
+        F.sum("revenue").alias("revenue"), F.sum("cost").alias("cost"), F.sum("units").cast("bigint").alias("units")
+    )
+    total = cats.agg(
+        F.sum("revenue").alias("revenue"), F.sum("cost").alias("cost"), F.sum("units").cast("bigint").alias("units")
+    )
+    prod_rows = with_rank(products.withColumn("_cents", X.cents("revenue")), "_cents", "product_id", by=["category"]).select(
+        F.lit("product").alias("level"), "category", "product_id", "product_name", "revenue", "cost", "units",
+        F.col("rank").cast("int").alias("rank_in_parent"),
+    )
+    cat_rows = cats.select(
+        F.lit("category").alias("level"), "category", F.lit(None).cast("bigint").alias("product_id"),
+        F.lit(None).cast("string").alias("product_name"), "revenue", "cost", "units",
+        F.rank().over(Window.orderBy(F.col("revenue").desc())).cast("int").alias("rank_in_parent"),
+    )
+    total_row = total.select(
+        F.lit("total").alias("level"), F.lit(None).cast("string").alias("category"),
+        F.lit(None).cast("bigint").alias("product_id"), F.lit(None).cast("string").alias("product_name"),
+        "revenue", "cost", "units", F.lit(1).alias("rank_in_parent"),
+    )
+    rows = prod_rows.unionByName(cat_rows).unionByName(total_row)
+    return rows.select(
+        "level", "category", "product_id", "product_name",
         F.col("revenue").cast(REV).alias("revenue"),
         "units",
         X.round_ratio(X.cents(F.col("revenue") - F.col("cost")) * 100, X.cents("revenue"), 1).alias("margin_pct"),
-        F.when(F.col("level") == "total", F.lit(1)).otherwise(rank).cast("int").alias("rank_in_parent"),
+        "rank_in_parent",
     )
