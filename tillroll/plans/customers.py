@@ -9,6 +9,7 @@ window.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -293,7 +294,7 @@ def customer_value_skew(spark: SparkSession, folder: str) -> DataFrame:
     one pass replace a sort over all customers.
     """
     star = read_star(spark, folder)
-    m = _monetary(star).persist()
+    m = _monetary(star).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         med = exact_quantiles(m, "monetary", [0.5]).first()
         n = med["n"]
@@ -324,7 +325,10 @@ def customer_value_histogram(spark: SparkSession, folder: str, bins: int = 40, c
     """Customer value capped at its 99th percentile in forty equal bins,
     empty bins included, with the uncapped median on every row."""
     star = read_star(spark, folder)
-    m = _monetary(star)
+    # Read four times below (quantiles, minimum, bins); one row per customer,
+    # written once to the shared checkpoint folder so the returned frame
+    # does not hold a cache.
+    m = _monetary(star).checkpoint(eager=True)
     q = exact_quantiles(m, "monetary", [0.5, cap])
     stats = q.agg(
         F.max(F.when(F.col("p") == 0.5, F.col("quantile"))).alias("median_value"),
