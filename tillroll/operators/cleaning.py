@@ -43,10 +43,16 @@ def fill_gender(customers: DataFrame) -> DataFrame:
     return customers.withColumn("gender", F.coalesce(F.col("gender"), F.lit("Not Specified")))
 
 
+def unique_customers(customers: DataFrame) -> DataFrame:
+    """One row per customer_id, hash-partitioned on customer_id, so joins to
+    per-customer aggregates need no further exchange of the dimension."""
+    return customers.repartition("customer_id").dropDuplicates(["customer_id"])
+
+
 def clean_customers(customers: DataFrame) -> DataFrame:
     """One row per customer with normalized city and state, email flag and gender."""
     return (
-        dedupe_by_key(customers, "customer_id")
+        unique_customers(customers)
         .transform(normalize_city)
         .transform(normalize_state)
         .transform(flag_email)

@@ -69,5 +69,5 @@ def with_product(lines: DataFrame, products: DataFrame, cols=("category",), how:
 
 
 def with_customer(df: DataFrame, customers: DataFrame, cols=("region",), how: str = "left") -> DataFrame:
-    c = C.dedupe_by_key(customers, "customer_id").select("customer_id", *cols)
+    c = C.unique_customers(customers).select("customer_id", *cols)
     return df.join(c, "customer_id", how)

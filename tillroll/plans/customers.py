@@ -225,7 +225,7 @@ def clv_by_channel(spark: SparkSession, folder: str) -> DataFrame:
     channel, ranked on the unrounded mean value."""
     star = read_star(spark, folder)
     t = customer_totals(star)
-    customers = C.dedupe_by_key(star.customers, "customer_id").select("customer_id", "acquisition_channel")
+    customers = C.unique_customers(star.customers).select("customer_id", "acquisition_channel")
     j = t.join(customers, "customer_id")
     g = j.groupBy("acquisition_channel").agg(
         F.count(F.lit(1)).alias("customers"),

@@ -48,7 +48,7 @@ def build_transactions(raw: Star) -> DataFrame:
     lines = C.clean_items(raw.items)
     orders = C.clean_orders(raw.orders, raw.stores)
     t = lines.join(orders, "order_id", "left")
-    cust = C.dedupe_by_key(raw.customers, "customer_id").select(
+    cust = C.unique_customers(raw.customers).select(
         "customer_id", "region", "acquisition_channel", "loyalty_member", "signup_date"
     )
     prod = C.clean_products(raw.products).select("product_id", "category", "brand")

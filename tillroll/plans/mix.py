@@ -42,7 +42,7 @@ def region_revenue(star: Star) -> DataFrame:
     """Completed revenue per customer region; unknown customers dropped."""
     lines = completed_lines(star)
     per_customer = lines.groupBy("customer_id").agg(F.sum("line_total").alias("revenue"))
-    customers = C.dedupe_by_key(star.customers, "customer_id").select("customer_id", "region")
+    customers = C.unique_customers(star.customers).select("customer_id", "region")
     return (
         per_customer.join(customers, "customer_id")
         .where(F.col("region").isNotNull())
@@ -128,7 +128,7 @@ def category_region_pivot(spark: SparkSession, folder: str) -> DataFrame:
     star = read_star(spark, folder)
     lines = facts.with_product(completed_lines(star), star.products, ("category",))
     per = lines.groupBy("category", "customer_id").agg(F.sum("line_total").alias("revenue"))
-    customers = C.dedupe_by_key(star.customers, "customer_id").select("customer_id", "region")
+    customers = C.unique_customers(star.customers).select("customer_id", "region")
     per = per.join(customers, "customer_id", "left")
     bucket = F.when(F.col("region").isin(*REGIONS), F.col("region")).otherwise(F.lit("Other"))
     values = [*REGIONS, "Other"]

@@ -129,7 +129,7 @@ def churn_features(star, cutoff: str = CUTOFF) -> DataFrame:
         F.count_if(done & (days_before <= 180)).alias("done_180"),
         F.count_if(done & (days_before <= 365)).alias("done_365"),
     ).where(F.col("completed") > 0)
-    cust = C.dedupe_by_key(star.customers, "customer_id").select("customer_id", "loyalty_member", "signup_date")
+    cust = C.unique_customers(star.customers).select("customer_id", "loyalty_member", "signup_date")
     g = g.join(cust, "customer_id", "left")
     return g.select(
         "customer_id",

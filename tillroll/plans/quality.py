@@ -116,7 +116,7 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What cleaning changes: rows removed, emails flagged, signs fixed,
     shipping costs imputed and genders filled."""
     star = read_star(spark, folder)
-    cust = C.dedupe_by_key(star.customers, "customer_id")
+    cust = C.unique_customers(star.customers)
     ca = cust.agg(
         F.count(F.lit(1)).alias("_customers"),
         F.count_if(~X.email_is_valid("email")).alias("emails_invalid"),
