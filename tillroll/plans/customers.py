@@ -452,3 +452,58 @@ def customer_360(spark: SparkSession, folder: str) -> DataFrame:
         X.month_label("first_order_date").alias("cohort_month"),
         "customer_segment",
     )
+
+
+def loyalty_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed customer value by loyalty membership: customers, mean value
+    and orders per customer, and each group's share of completed revenue.
+
+    Customers are those in the customer table with completed orders that
+    have lines; an unknown membership is its own group.
+    """
+    star = read_star(spark, folder)
+    t = customer_totals(star)
+    members = C.unique_customers(star.customers).select("customer_id", "loyalty_member")
+    g = t.join(members, "customer_id").groupBy("loyalty_member").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum(X.cents("monetary")).alias("_cents"),
+        F.sum("frequency").alias("_orders"),
+    )
+    total = F.sum("_cents").over(Window.partitionBy())
+    return g.select(
+        "loyalty_member",
+        "customers",
+        X.round_ratio(F.col("_cents"), F.col("customers") * 100, 2).alias("avg_customer_value"),
+        X.round_ratio(F.col("_orders"), F.col("customers"), 2).alias("avg_orders_per_customer"),
+        X.round_ratio(F.col("_cents") * 100, total, 1).alias("pct_of_revenue"),
+    )
+
+
+TENURE_BANDS = ("before signup", "0-90 days", "91-365 days", "366+ days", "unknown customer")
+
+
+def tenure_band_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue by how long the customer had been signed up when
+    ordering: orders placed before signup, the first quarter, the rest of
+    the first year, later, and orders of customers missing from the table."""
+    star = read_star(spark, folder)
+    o = facts.completed(C.unique_orders(star.orders))
+    per_order = facts.per_order_lines(C.clean_items(star.items))
+    signup = C.unique_customers(star.customers).select("customer_id", "signup_date")
+    j = o.join(per_order, "order_id").join(signup, "customer_id", "left")
+    d = F.datediff("order_date", "signup_date")
+    band = (
+        F.when(F.col("signup_date").isNull(), TENURE_BANDS[4])
+        .when(d < 0, TENURE_BANDS[0])
+        .when(d <= 90, TENURE_BANDS[1])
+        .when(d <= 365, TENURE_BANDS[2])
+        .otherwise(TENURE_BANDS[3])
+    )
+    g = j.groupBy(band.alias("tenure_band")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("lines").cast("bigint").alias("lines"), F.sum("revenue").alias("revenue")
+    )
+    total = F.sum("revenue").over(Window.partitionBy())
+    return g.select(
+        "tenure_band", "orders", "lines", F.col("revenue").cast(REV).alias("revenue"),
+        X.pct(F.col("revenue"), total, 1).alias("pct_of_revenue"),
+    )

@@ -120,3 +120,14 @@ def write_table(df: DataFrame, folder: str, name: str, fmt: str = "csv", mode: s
 def write_star(star: Star, folder: str, fmt: str = "csv") -> dict[str, str]:
     """Write the five tables, one folder each; returns table name -> path."""
     return {name: write_table(df, folder, name, fmt) for name, df in star.tables().items()}
+
+
+def register_star(spark: SparkSession, star: Star, prefix: str = "") -> list[str]:
+    """Make the five typed tables available to `spark.sql` as temporary views
+    named after the tables (with an optional prefix); returns the names."""
+    names = []
+    for name, df in star.tables().items():
+        view = f"{prefix}{name}"
+        df.createOrReplaceTempView(view)
+        names.append(view)
+    return names
