@@ -346,6 +346,11 @@ def customer_value_histogram(spark: SparkSession, folder: str, bins: int = 40, c
     v = _one_row(m, stats)
     capped = F.least(F.col("monetary").cast("double"), F.col("_cap"))
     b = F.floor((capped - F.col("_lo")) / F.col("_w")).cast("int") + 1
+    # Settle values that land on an edge by the edges themselves, as bins are
+    # defined: lo + (b - 1) * width <= v < lo + b * width.
+    low_edge = F.col("_lo") + (b - 1) * F.col("_w")
+    high_edge = F.col("_lo") + b * F.col("_w")
+    b = F.when(capped < low_edge, b - 1).when(capped >= high_edge, b + 1).otherwise(b)
     v = v.withColumn("bin", F.when(b > bins, bins).when(b < 1, 1).otherwise(b))
     counts = v.groupBy("bin").agg(F.count(F.lit(1)).alias("customers"))
     spine = m.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
