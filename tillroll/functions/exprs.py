@@ -134,3 +134,15 @@ def abs_or_null(x) -> Column:
 def safe_div(n, d) -> Column:
     """n / d as a double, NULL when d is 0 or NULL."""
     return F.try_divide(_c(n).cast("double"), F.nullif(_c(d).cast("double"), F.lit(0.0)))
+
+
+def with_scalars(df, one_row):
+    """Attach every column of a one-row DataFrame (a global aggregate) to
+    each row of `df` as a scalar subquery.
+
+    Spark evaluates the subquery once, merges subqueries over the same
+    aggregate, and inlines the values: no join and no Cartesian product.
+    """
+    for c in one_row.columns:
+        df = df.withColumn(c, one_row.select(c).scalar())
+    return df

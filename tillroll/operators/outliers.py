@@ -39,9 +39,8 @@ def iqr_bounds(df: DataFrame, col: str = "line_total", k: float = 1.5) -> DataFr
 def flag_outliers(df: DataFrame, bounds: DataFrame, col: str = "line_total", bulk_qty: int = 20) -> DataFrame:
     """Rows strictly above the upper bound with an outlier_type label; the
     lower bound is not applied."""
-    b = F.broadcast(bounds.select("upper_bound").withColumn("_one", F.lit(1)))
-    j = df.withColumn("_one", F.lit(1)).join(b, "_one").drop("_one")
-    out = j.where(F.col(col).cast("double") > F.col("upper_bound")).drop("upper_bound")
+    upper = bounds.select("upper_bound").scalar()
+    out = df.where(F.col(col).cast("double") > upper)
     return out.withColumn(
         "outlier_type", F.when(F.abs(F.col("quantity")) >= bulk_qty, BULK).otherwise(SUSPECT)
     )

@@ -26,11 +26,6 @@ RFM_AS_OF = "2025-12-31"
 SEGMENTS = ("Champions", "New / Promising", "At Risk (High Value)", "Lost / Dormant", "Needs Attention")
 
 
-def _one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach a one-row DataFrame's columns via a broadcast constant-key join."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
-
 # --- cohorts ---------------------------------------------------------------
 
 
@@ -72,7 +67,7 @@ def _cohort_cells(star: Star) -> DataFrame:
     cohorts = counts.where(F.col("offset") == 0).select("cohort", F.col("active").alias("size"))
     cells = cohorts.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(6))))
     cells = cells.join(counts, ["cohort", "offset"], "left")
-    cells = _one_row(cells, last)
+    cells = X.with_scalars(cells, last)
     return cells.withColumn("elapsed", F.col("cohort") + F.col("offset") <= F.col("last_mi"))
 
 
@@ -147,7 +142,7 @@ def customer_rfm_features_of(star: Star) -> DataFrame:
         F.date_add(F.max("order_date"), 1).alias("_snapshot")
     )
     t = customer_totals(star)
-    t = _one_row(t, snapshot)
+    t = X.with_scalars(t, snapshot)
     return t.select(
         "customer_id",
         F.datediff("_snapshot", "last_date").cast("int").alias("recency_days"),
@@ -335,7 +330,7 @@ def customer_value_histogram(spark: SparkSession, folder: str, bins: int = 40, c
         F.max(F.when(F.col("p") == cap, F.col("quantile"))).alias("_cap"),
     )
     lo = m.agg(F.min(F.col("monetary").cast("double")).alias("_min"))
-    stats = _one_row(stats, lo)
+    stats = X.with_scalars(stats, lo)
     same = F.col("_cap") == F.col("_min")
     stats = stats.select(
         "median_value",
@@ -343,7 +338,7 @@ def customer_value_histogram(spark: SparkSession, folder: str, bins: int = 40, c
         F.when(same, F.col("_min") + 0.5).otherwise(F.col("_cap")).alias("_hi"),
         "_cap",
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
-    v = _one_row(m, stats)
+    v = X.with_scalars(m, stats)
     capped = F.least(F.col("monetary").cast("double"), F.col("_cap"))
     b = F.floor((capped - F.col("_lo")) / F.col("_w")).cast("int") + 1
     # Settle values that land on an edge by the edges themselves, as bins are
@@ -354,7 +349,7 @@ def customer_value_histogram(spark: SparkSession, folder: str, bins: int = 40, c
     v = v.withColumn("bin", F.when(b > bins, bins).when(b < 1, 1).otherwise(b))
     counts = v.groupBy("bin").agg(F.count(F.lit(1)).alias("customers"))
     spine = m.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    spine = _one_row(spine, stats)
+    spine = X.with_scalars(spine, stats)
     out = spine.join(F.broadcast(counts), "bin", "left")
     return out.select(
         "bin",
@@ -375,7 +370,7 @@ def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
     totals = o.agg(F.sum("revenue").alias("_rev"), F.sum(F.col("revenue") - F.col("cost")).alias("_profit"))
     years = o.groupBy(F.year("order_date").alias("y")).agg(F.sum("revenue").alias("r"))
     latest = years.where(F.col("y") <= 2025).agg(F.max("y").alias("latest_year"))
-    ly = _one_row(years, latest)
+    ly = X.with_scalars(years, latest)
     growth = ly.agg(
         F.max(F.when(F.col("y") == F.col("latest_year"), F.col("r"))).alias("_cur"),
         F.max(F.when(F.col("y") == F.col("latest_year") - 1, F.col("r"))).alias("_prev"),
@@ -383,7 +378,7 @@ def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
     )
     active = done.where(F.col("customer_id").isNotNull()).agg(F.count_distinct("customer_id").alias("active_customers"))
     med = exact_quantiles(_monetary(star), "monetary", [0.5]).select(F.col("quantile").alias("median_customer_value"))
-    j = _one_row(_one_row(_one_row(totals, growth), active), med)
+    j = X.with_scalars(X.with_scalars(X.with_scalars(totals, growth), active), med)
     return j.select(
         F.col("_rev").cast(REV).alias("total_revenue"),
         F.col("_profit").cast("decimal(23,2)").alias("total_profit"),

@@ -123,7 +123,7 @@ def review_flat(flat: DataFrame) -> DataFrame:
     )
     f = f.withColumn("order_month", X.month_label("order_date"))
     bounds = iqr_bounds(f, "line_total").select("upper_bound")
-    f = f.withColumn("_one", F.lit(1)).join(F.broadcast(bounds.withColumn("_one", F.lit(1))), "_one")
+    f = X.with_scalars(f, bounds)
     f = f.withColumn("is_outlier", F.col("line_total") > F.col("upper_bound"))
     return f.select(
         "order_id", "order_date", "region", "category", "product_name", "quantity", "unit_price", "line_cost",
@@ -149,7 +149,7 @@ def run_flat_review(spark: SparkSession, input_dir: str, output_dir: str) -> dic
     reviewed = spark.read.parquet(reviewed_path)
     bounds = iqr_bounds(reviewed, "line_total")
     outl = reviewed.agg(F.count_if("is_outlier").alias("outliers"), F.count(F.lit(1)).alias("rows"))
-    report = bounds.select("upper_bound").withColumn("_one", F.lit(1)).join(outl.withColumn("_one", F.lit(1)), "_one")
+    report = X.with_scalars(bounds.select("upper_bound"), outl)
     report = report.select("upper_bound", "outliers", X.round_ratio(F.col("outliers") * 100, F.col("rows"), 2).alias("outlier_pct"))
     out["outlier_report"] = write_table(report, output_dir, "outlier_report", "parquet")
     for by in ("category", "order_month", "region"):
@@ -251,11 +251,7 @@ def export_star_files(spark: SparkSession, folder: str) -> DataFrame:
         written = df.agg(F.count(F.lit(1)).alias("rows_written"))
         read = back.agg(F.count(F.lit(1)).alias("rows_read"))
         bad = lost.agg(F.count(F.lit(1)).alias("mismatched_rows"))
-        one = (
-            written.withColumn("_one", F.lit(1))
-            .join(read.withColumn("_one", F.lit(1)), "_one")
-            .join(bad.withColumn("_one", F.lit(1)), "_one")
-        )
+        one = X.with_scalars(X.with_scalars(written, read), bad)
         parts.append(one.select(F.lit(name).alias("table_name"), "rows_written", "rows_read", "mismatched_rows"))
     return Q.union_all(parts)
 

@@ -100,7 +100,7 @@ def concentration_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.when(F.col("_i") == 1, F.col("revenue"))).alias("top_category_revenue"),
         F.max("_t").alias("_ct"),
     )
-    j = reg.withColumn("_one", F.lit(1)).join(cat.withColumn("_one", F.lit(1)), "_one")
+    j = X.with_scalars(reg, cat)
     return j.select(
         "top_region",
         X.pct(F.col("_r1"), F.col("_rt"), 1).alias("top_region_pct"),
@@ -211,7 +211,7 @@ def product_pareto(spark: SparkSession, folder: str) -> DataFrame:
     top = top.withColumn("product_rank", F.row_number().over(w)).withColumn(
         "_run", F.sum("revenue").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
-    top = top.withColumn("_one", F.lit(1)).join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
+    top = X.with_scalars(top, total)
     names = C.clean_products(star.products).select("product_id", "product_name")
     top = top.join(names, "product_id", "left")
     return top.select(
@@ -246,7 +246,7 @@ def pareto_core(spark: SparkSession, folder: str, threshold: float = 0.8) -> Dat
         F.sum("revenue").alias("_rev"),
     )
     catalog = star.products.agg(F.count_distinct("product_id").alias("catalog_products"))
-    j = core.withColumn("_one", F.lit(1)).join(F.broadcast(catalog.withColumn("_one", F.lit(1))), "_one")
+    j = X.with_scalars(core, catalog)
     return j.select(
         F.col("core_products").cast("bigint").alias("core_products"),
         F.col("catalog_products").cast("bigint").alias("catalog_products"),
@@ -269,7 +269,7 @@ def pareto_drift(spark: SparkSession, folder: str, threshold: float = 0.8) -> Da
     cur = flagged.select("qi", "product_id", "revenue", "is_core")
     prev = cur.select((F.col("qi") + 1).alias("qi"), "product_id", F.col("revenue").alias("prev_rev"), F.col("is_core").alias("prev_core"))
     j = cur.join(prev, ["qi", "product_id"], "full")
-    j = j.withColumn("_one", F.lit(1)).join(F.broadcast(bounds.withColumn("_one", F.lit(1))), "_one")
+    j = X.with_scalars(j, bounds)
     j = j.where((F.col("qi") > F.col("_q0")) & (F.col("qi") <= F.col("_q1")))
     now_core = F.coalesce(F.col("is_core"), F.lit(False))
     was_core = F.coalesce(F.col("prev_core"), F.lit(False))

@@ -34,7 +34,7 @@ def standardized_rfm(features: DataFrame) -> DataFrame:
     )
     names = ("recency", "frequency", "monetary")
     stats = logs.agg(*[F.avg(f"l_{n}").alias(f"m_{n}") for n in names], *[F.stddev_pop(f"l_{n}").alias(f"s_{n}") for n in names])
-    j = logs.withColumn("_one", F.lit(1)).join(F.broadcast(stats.withColumn("_one", F.lit(1))), "_one")
+    j = X.with_scalars(logs, stats)
     return j.select(
         "customer_id",
         *[

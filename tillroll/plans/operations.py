@@ -77,7 +77,7 @@ def operations_kpis(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("order_status").isin(*PROBLEM)).alias("_problem"),
     )
     t = weekday_totals(o)
-    j = a.withColumn("_one", F.lit(1)).join(t.withColumn("_one", F.lit(1)), "_one")
+    j = X.with_scalars(a, t)
     peak_sum = F.col("_d5") + F.col("_d6")
     wk_sum = F.col("_d1") + F.col("_d2") + F.col("_d3") + F.col("_d4")
     # 100 * (mean(peak) / mean(weekday) - 1) = 100 * (2 * peak - weekday) / weekday

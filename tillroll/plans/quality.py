@@ -134,7 +134,7 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     ia = C.dedupe_by_key(star.items, "order_item_id").agg(F.count_if(F.col("quantity") < 0).alias("quantities_fixed"))
     one = ca
     for df in (craw, oraw, oa, ia):
-        one = one.withColumn("_one", F.lit(1)).join(F.broadcast(df.withColumn("_one", F.lit(1))), "_one").drop("_one")
+        one = X.with_scalars(one, df)
     metrics = {
         "orders_removed": F.col("_raw_orders") - F.col("_orders"),
         "customers_removed": F.col("_raw_customers") - F.col("_customers"),
@@ -192,7 +192,7 @@ def duplicate_flat_lines(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("_pairs"), F.count_if(F.col("_n") > 1).alias("pairs_repeated")
     )
     whole = f.distinct().agg(F.count(F.lit(1)).alias("_distinct_rows"))
-    j = pa.withColumn("_one", F.lit(1)).join(F.broadcast(whole.withColumn("_one", F.lit(1))), "_one")
+    j = X.with_scalars(pa, whole)
     return j.select(
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
         (F.coalesce("rows", F.lit(0)) - F.col("_pairs")).cast("bigint").alias("surplus_rows"),
