@@ -24,6 +24,8 @@ from tillroll.sources.storage import fresh_dir
 from tillroll.streaming.status_feed import _read_or_none, _source_of
 
 DATA_END = "2025-12-31"
+# The partition column is typed so month text is never read back as a date.
+TABLE_SCHEMA = StructType([*schemas.ORDERS.fields, StructField("order_month", StringType())])
 
 
 def orders_stream(spark: SparkSession, path: str, name: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -51,8 +53,13 @@ def upsert_orders_batch(table_path: str, quarantine_path: str, end: str = DATA_E
             bad.write.mode("append").parquet(quarantine_path)
 
             good = rows.where(~future | F.col("order_date").isNull())
-            old = _read_or_none(spark, table_path)
+            old = _read_or_none(spark, table_path, TABLE_SCHEMA)
             if old is not None:
+                # Only the months this batch touches can hold its orders; the
+                # list is bounded by the calendar, and filtering on it prunes
+                # the partitions the anti-join reads.
+                months = [r[0] for r in good.select("order_month").distinct().collect()]
+                old = old.where(F.col("order_month").isin(months))
                 good = good.join(old.select("order_month", "order_id"), ["order_month", "order_id"], "left_anti")
             # A micro-batch is bounded, so one writer per month folder keeps
             # the file count at one file per month per batch.
@@ -80,9 +87,7 @@ def run_orders_ingest(spark: SparkSession, source: str, target: str, name: str |
 
 
 def read_orders_table(spark: SparkSession, table_path: str) -> DataFrame:
-    # Give the partition column its type so month text is never read as a date.
-    schema = StructType([*schemas.ORDERS.fields, StructField("order_month", StringType())])
-    t = spark.read.schema(schema).parquet(table_path)
+    t = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
     return t.select(
         *[F.col(f.name).cast(f.dataType) for f in schemas.ORDERS.fields],
         F.col("order_month").cast("string").alias("order_month"),

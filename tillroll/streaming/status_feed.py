@@ -115,7 +115,13 @@ def merge_status_feed(spark: SparkSession, orders: DataFrame, changes: DataFrame
     )
 
     old_log = _read_or_none(spark, log_path)
-    new = good if old_log is None else good.join(old_log.select("bucket", "change_id"), ["bucket", "change_id"], "left_anti")
+    if old_log is None:
+        new = good
+    else:
+        # At most `buckets` values: prune the log to the buckets in this batch.
+        touched_ids = [r[0] for r in good.select("bucket").distinct().collect()]
+        old_log = old_log.where(F.col("bucket").isin(touched_ids))
+        new = good.join(old_log.select("bucket", "change_id"), ["bucket", "change_id"], "left_anti")
     new.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(log_path)
 
     old_q = _read_or_none(spark, quarantine_path)
