@@ -2,11 +2,7 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pytest
-
-from mini_star import customer, line, order, product, store, write_star
+from mini_star import customer, line, order, product, write_star
 from tillroll.plans import cleaned, customers, mix, operations, sales
 
 

@@ -7,7 +7,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-import pytest
 
 from conftest import assert_same_rows, spark_rows
 from tillroll.sources.star import read_star, read_status_changes

@@ -52,10 +52,6 @@ def pct(part, whole, scale: int) -> Column:
     return round_ratio(cents(part) * 100, cents(whole), scale)
 
 
-def money_round(x, scale: int = 0) -> Column:
-    """Round a 2-dp decimal half away from zero to fewer places, keeping a decimal."""
-    return F.round(_c(x), scale)
-
 
 def month_label(d) -> Column:
     """'YYYY-MM' text of a date."""
@@ -73,9 +69,6 @@ def month_of_index(i) -> Column:
     return F.make_date(F.floor(i / 12).cast("int"), (i % 12 + 1).cast("int"), F.lit(1))
 
 
-def quarter_label(d) -> Column:
-    return F.concat(F.year(_c(d)).cast("string"), F.lit("-Q"), F.quarter(_c(d)).cast("string"))
-
 
 def weekday_name(d) -> Column:
     """Full English day name (Monday .. Sunday)."""
@@ -127,9 +120,6 @@ def md5_uniform(x) -> Column:
     return F.conv(h, 16, 10).cast("bigint") / F.lit(float(2 ** 32))
 
 
-def abs_or_null(x) -> Column:
-    return F.abs(_c(x))
-
 
 def safe_div(n, d) -> Column:
     """n / d as a double, NULL when d is 0 or NULL."""

@@ -45,16 +45,6 @@ def per_order_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def order_grain(star: Star, orders: DataFrame | None = None) -> DataFrame:
-    """One row per order with its lines summed: revenue, cost, lines.
-
-    Orders without lines keep NULL revenue and cost and 0 lines.  The line
-    aggregate runs before the join, so the join sees one row per order.
-    """
-    o = C.unique_orders(star.orders) if orders is None else orders
-    per_order = per_order_lines(C.clean_items(star.items))
-    return o.join(per_order, "order_id", "left").withColumn("lines", F.coalesce("lines", F.lit(0)))
-
 
 def with_product(lines: DataFrame, products: DataFrame, cols=("category",), how: str = "inner") -> DataFrame:
     """Attach product attributes by exact product_id (one product row per id).
@@ -66,8 +56,3 @@ def with_product(lines: DataFrame, products: DataFrame, cols=("category",), how:
     """
     p = C.clean_products(products).select("product_id", *cols)
     return lines.join(p, "product_id", how)
-
-
-def with_customer(df: DataFrame, customers: DataFrame, cols=("region",), how: str = "left") -> DataFrame:
-    c = C.unique_customers(customers).select("customer_id", *cols)
-    return df.join(c, "customer_id", how)
