@@ -41,7 +41,7 @@ def test_status_stream_is_batch_independent_and_restartable(spark, sf01):
         os.link(os.path.join(src, f), os.path.join(staged, f))
     path = status_feed.run_status_stream(spark, staged, target, files_per_batch=1)
     status_feed.run_status_stream(spark, staged, target, files_per_batch=1)
-    got = spark.read.parquet(path).select("change_date", "new_status", "events", "orders")
+    got = status_feed.read_status_counts(spark, path).select("change_date", "new_status", "events", "orders")
     assert_same_rows(spark_rows(got), spark_rows(whole))
 
 
@@ -70,5 +70,5 @@ def test_status_merge_in_batches_and_twice(spark, sf01):
     status_feed.merge_status_feed(spark, star.orders, b, target)
     status_feed.merge_status_feed(spark, star.orders, a, target)
     path = status_feed.merge_status_feed(spark, star.orders, changes, target)
-    got = spark.read.parquet(path).select("order_id", "order_status", "current_status", "status_changed_at", "change_count")
+    got = status_feed.read_current_orders(spark, path)
     assert_same_rows(spark_rows(got), expected)

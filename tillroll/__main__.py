@@ -74,7 +74,7 @@ def main(argv: list[str] | None = None) -> None:
         print(order_ingest.run_orders_ingest(spark, args.source, args.target))
     elif args.cmd == "query":
         out = os.path.join(args.output, args.name)
-        find_analysis(args.name)(spark, args.input).write.mode("overwrite").parquet(out)
+        find_analysis(args.name)(spark, args.input).write.parquet(out)
         print(out)
 
 

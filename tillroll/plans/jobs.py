@@ -206,26 +206,28 @@ def load_warehouse(raw: Star) -> dict[str, DataFrame]:
     return out
 
 
-def run_warehouse_load(spark: SparkSession, input_dir: str, output_dir: str) -> str:
-    """Write the five typed tables and the quarantine of rejected rows, and
-    a load summary; overwriting makes a rerun produce identical tables."""
+def run_warehouse_load(spark: SparkSession, input_dir: str, output_dir: str, mode: str = "errorifexists") -> str:
+    """Write the five typed tables, the quarantine of rejected rows and a
+    load summary.  The result depends only on the input, so a rerun (into a
+    new folder, or with mode="overwrite" into the same one) writes identical
+    tables."""
     raw = read_star(spark, input_dir)
     checked = load_warehouse(raw)
     summaries = []
     for name, df in checked.items():
         path = os.path.join(output_dir, "checked", name)
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode(mode).parquet(path)
         df = spark.read.parquet(path)
         cols = [f.name for f in schemas.STAR_TABLES[name].fields]
-        df.where(F.col("rule").isNull()).select(*cols).write.mode("overwrite").parquet(os.path.join(output_dir, "tables", name))
+        df.where(F.col("rule").isNull()).select(*cols).write.mode(mode).parquet(os.path.join(output_dir, "tables", name))
         rejected = df.where(F.col("rule").isNotNull()).select(
             F.lit(name).alias("table_name"), "rule", F.to_json(F.struct(*cols)).alias("row")
         )
-        rejected.write.mode("overwrite").parquet(os.path.join(output_dir, "quarantine", name))
+        rejected.write.mode(mode).parquet(os.path.join(output_dir, "quarantine", name))
         counts = df.agg(F.count_if(F.col("rule").isNull()).alias("loaded"), F.count_if(F.col("rule").isNotNull()).alias("rejected"))
         summaries.append(counts.selectExpr(f"'{name}' AS table_name", "stack(2, 'loaded', loaded, 'rejected', rejected) AS (outcome, rows)"))
     summary_path = os.path.join(output_dir, "load_summary")
-    Q.union_all(summaries).write.mode("overwrite").parquet(summary_path)
+    Q.union_all(summaries).write.mode(mode).parquet(summary_path)
     return summary_path
 
 
@@ -308,7 +310,7 @@ def run_dashboard_refresh(spark: SparkSession, input_dir: str, output_dir: str)
         for name, path in written
     ]
     manifest = os.path.join(output_dir, "manifest")
-    Q.union_all(parts).write.mode("overwrite").parquet(manifest)
+    Q.union_all(parts).write.parquet(manifest)
     return manifest
 
 

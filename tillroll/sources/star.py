@@ -94,8 +94,11 @@ def read_flat_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "flat_transactions")
 
 
-def write_table(df: DataFrame, folder: str, name: str, fmt: str = "csv", mode: str = "overwrite") -> str:
-    """Write one table; delimited output has a header line and no index column."""
+def write_table(df: DataFrame, folder: str, name: str, fmt: str = "csv", mode: str = "errorifexists") -> str:
+    """Write one table; delimited output has a header line and no index column.
+
+    By default an existing table at the path is an error, never replaced.
+    """
     path = table_path(folder, name, fmt)
     writer = df.write.mode(mode)
     if fmt == "csv":
@@ -117,9 +120,9 @@ def write_table(df: DataFrame, folder: str, name: str, fmt: str = "csv", mode: s
     return path
 
 
-def write_star(star: Star, folder: str, fmt: str = "csv") -> dict[str, str]:
+def write_star(star: Star, folder: str, fmt: str = "csv", mode: str = "errorifexists") -> dict[str, str]:
     """Write the five tables, one folder each; returns table name -> path."""
-    return {name: write_table(df, folder, name, fmt) for name, df in star.tables().items()}
+    return {name: write_table(df, folder, name, fmt, mode) for name, df in star.tables().items()}
 
 
 def register_star(spark: SparkSession, star: Star, prefix: str = "") -> list[str]:

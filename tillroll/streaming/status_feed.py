@@ -8,15 +8,18 @@ State lives in Parquet tables under a target folder:
   (bucket, change_id), so redelivered or replayed changes are ignored and the
   anti-join only reads the buckets the batch touches.
 * ``current_orders``: one row per order with its latest status, partitioned
-  by the same bucket and rewritten bucket by bucket with dynamic partition
-  overwrite.  A rerun recomputes the same buckets from the same log and
-  writes the same rows, so the job is idempotent and safe to restart.
+  by version and the same bucket.  A run appends a new version of every
+  bucket it touches, each bucket written whole by one task; readers take
+  the latest version of each bucket.  A rerun writes the same rows again
+  under a newer version, so the job is idempotent and safe to restart, and
+  nothing is ever deleted.
 * ``quarantine``: changes naming an unknown order or an unknown status.
 """
 
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,16 +141,35 @@ def merge_status_feed(spark: SparkSession, orders: DataFrame, changes: DataFrame
     touched = F.broadcast(touched)  # at most `buckets` rows
     o_t = o.join(touched, "bucket", "left_semi")
     log_t = log.join(touched, "bucket", "left_semi")
-    rebuilt = apply_status(o_t.drop("bucket"), latest_status(log_t)).withColumn("bucket", order_bucket(buckets=buckets))
-    (
-        rebuilt.repartition("bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(current_path)
+    rebuilt = apply_status(o_t.drop("bucket"), latest_status(log_t)).withColumns(
+        {"bucket": order_bucket(buckets=buckets), "version": F.lit(new_version())}
     )
+    rebuilt.repartition("bucket").write.mode("append").partitionBy("version", "bucket").parquet(current_path)
     return current_path
 
 
+def new_version() -> str:
+    """A version label that sorts after every earlier one."""
+    return f"{time.time_ns():020d}"
+
+
+def latest_version(df: DataFrame, *keys: str) -> DataFrame:
+    """Rows of the newest version of each key of a versioned, append-only
+    table.  Keys are hash buckets or calendar months, so the list of newest
+    versions is small and broadcast."""
+    newest = df.select(*keys, "version").distinct().groupBy(*keys).agg(F.max("version").alias("version"))
+    return df.join(F.broadcast(newest), [*keys, "version"], "left_semi")
+
+
+CURRENT_SCHEMA = "order_id bigint, order_status string, current_status string, status_changed_at timestamp, change_count bigint, version string, bucket int"
+
+
+def read_current_orders(spark: SparkSession, path: str) -> DataFrame:
+    """The current-order table: the newest version of every bucket."""
+    t = spark.read.schema(CURRENT_SCHEMA).parquet(path)
+    return latest_version(t, "bucket").drop("version", "bucket")
+
+
 def upsert_order_status(spark: SparkSession, folder: str) -> DataFrame:
     """Current status per order after merging the change feed into orders.
 
@@ -157,7 +179,7 @@ def upsert_order_status(spark: SparkSession, folder: str) -> DataFrame:
     star = read_star(spark, folder)
     target = fresh_dir(spark, "order-status")
     path = merge_status_feed(spark, star.orders, read_status_changes(spark, folder), target)
-    return spark.read.parquet(path).select("order_id", "order_status", "current_status", "status_changed_at", "change_count")
+    return read_current_orders(spark, path)
 
 
 def status_adjusted_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -213,8 +235,8 @@ def counted_events(batch: DataFrame) -> DataFrame:
 
 
 def status_counts_batch(events_path: str, counts_path: str):
-    """foreachBatch handler: add new events to the event table, then rebuild
-    the daily counts of every month the batch touches.
+    """foreachBatch handler: add new events to the event table, then write
+    a new version of the daily counts of every month the batch touches.
 
     Both tables are partitioned by month of the change, so the anti-join and
     the rebuild read only the touched months, and each write puts one file
@@ -238,13 +260,10 @@ def status_counts_batch(events_path: str, counts_path: str):
             all_ev = spark.read.parquet(events_path).where(F.col("change_month").isin(months))
             counts = all_ev.groupBy("change_month", "change_date", "new_status").agg(
                 F.count(F.lit(1)).alias("events"), F.count_distinct("order_id").alias("orders")
-            )
-            (
-                counts.repartition("change_month").write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("change_month")
-                .parquet(counts_path)
-            )
+            ).withColumn("version", F.lit(new_version()))
+            # A new version of every touched month, each month written whole
+            # by one task; readers take the newest version per month.
+            counts.repartition("change_month").write.mode("append").partitionBy("version", "change_month").parquet(counts_path)
         finally:
             ev.unpersist()
 
@@ -268,6 +287,15 @@ def run_status_stream(spark: SparkSession, source: str, target: str, name: str |
     return counts_path
 
 
+COUNTS_SCHEMA = "change_date date, new_status string, events bigint, orders bigint, version string, change_month string"
+
+
+def read_status_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Daily status counts: the newest version of every month."""
+    t = spark.read.schema(COUNTS_SCHEMA).parquet(path)
+    return latest_version(t, "change_month").drop("version")
+
+
 def _source_of(folder: str, table: str) -> tuple[str, str | None]:
     path = os.path.join(folder, f"{table}.parquet")
     return (path, None) if os.path.isdir(path) else (folder, f"{table}.parquet")
@@ -279,8 +307,7 @@ def order_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     source, name = _source_of(folder, "order_status_changes")
     target = fresh_dir(spark, "status-stream")
     counts = run_status_stream(spark, source, target, name)
-    schema = "change_date date, new_status string, events bigint, orders bigint, change_month string"
-    return spark.read.schema(schema).parquet(counts).select(
+    return read_status_counts(spark, counts).select(
         F.col("change_date").cast("date").alias("change_date"), "new_status",
         F.col("events").cast("bigint").alias("events"), F.col("orders").cast("bigint").alias("orders"),
     )
