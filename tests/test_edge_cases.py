@@ -139,3 +139,31 @@ def test_recency_uses_latest_date_of_any_status(spark):
     folder = write_star(spark, fact_orders=orders, fact_order_items=[line(1, 1), line(2, 2)])
     r = customers.customer_rfm_features(spark, folder).first()
     assert r["recency_days"] == 10 and r["frequency"] == 1
+
+
+def test_calendar_options_fill_gaps(spark):
+    months = [f"2023-{m:02d}-15" for m in range(1, 13) if m != 6] + ["2024-01-15", "2024-02-15"]
+    orders = [order(i, 1, d) for i, d in enumerate(months, start=1)]
+    folder = write_star(spark, fact_orders=orders, fact_order_items=[line(i, i) for i in range(1, len(months) + 1)])
+    got = {r["year_month"]: r for r in sales.monthly_revenue_yoy(spark, folder, calendar=True).collect()}
+    assert float(got["2023-06"]["revenue"]) == 0.0
+    assert float(got["2024-01"]["revenue_same_month_last_year"]) == 10.0
+    assert float(got["2024-02"]["revenue_same_month_last_year"]) == 10.0
+
+    folder = write_star(spark, fact_orders=[order(1, 1, "2024-01-01"), order(2, 1, "2024-01-03")],
+                        fact_order_items=[line(1, 1, price="10.00"), line(2, 2, price="20.00")])
+    got = [r["moving_avg_7day"] for r in sales.daily_moving_average(spark, folder, calendar=True).orderBy("order_date").collect()]
+    assert got == [10.0, 5.0, 10.0]
+
+
+def test_flat_review_cost_option(spark):
+    from tillroll.plans import jobs
+    from tillroll.sources import schemas
+
+    # A made-up mis-keyed return: quantity and total negated, cost negated too.
+    row = [(1, "2024-01-01", "North", "Kitchen", "Pan", -2, 10.0, -12.0, -20.0)]
+    flat = spark.createDataFrame(row, schemas.FLAT_TRANSACTIONS)
+    kept = jobs.review_flat(flat).first()
+    fixed = jobs.review_flat(flat, recompute_cost=True).first()
+    assert (kept["profit"], kept["profit_margin_pct"]) == (32.0, 160.0)
+    assert (fixed["profit"], fixed["profit_margin_pct"]) == (8.0, 40.0)

@@ -107,15 +107,23 @@ def curate_transactions(spark: SparkSession, folder: str) -> DataFrame:
 # --- flat export review ---------------------------------------------------------
 
 
-def review_flat(flat: DataFrame) -> DataFrame:
+def review_flat(flat: DataFrame, recompute_cost: bool = False) -> DataFrame:
     """Fix signs, add profit, margin and month, and flag IQR outliers on
-    every row of the flat export; no row is dropped or merged."""
+    every row of the flat export; no row is dropped or merged.
+
+    The export negates quantity and total on mis-keyed returns but leaves
+    the cost as given, so by default a negative cost stays and inflates the
+    profit; `recompute_cost=True` takes the cost's absolute value too.
+    """
     q = F.abs(F.col("quantity"))
-    f = flat.withColumns({
+    cols = {
         "quantity": q,
         "line_total": F.round(F.col("unit_price") * q, 2),
         "order_date": quality.parse_iso_date("order_date"),
-    })
+    }
+    if recompute_cost:
+        cols["line_cost"] = F.abs(F.col("line_cost"))
+    f = flat.withColumns(cols)
     f = f.withColumn("profit", F.round(F.col("line_total") - F.col("line_cost"), 2))
     f = f.withColumn(
         "profit_margin_pct",

@@ -183,7 +183,7 @@ def product_revenue(star: Star, statuses: tuple[str, ...] | None = None, extra=(
     return per.join(products, "product_id")
 
 
-def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+def top_products_per_category(spark: SparkSession, folder: str, n: int = 3) -> DataFrame:
     """Top three product names by revenue within each category, every status,
     ties included; products sharing a name are merged."""
     star = read_star(spark, folder)
@@ -191,22 +191,22 @@ def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
     g = lines.groupBy("category", "product_name").agg(
         F.sum("line_total").cast(REV).alias("total_revenue"), F.sum("quantity").cast("bigint").alias("units_sold")
     )
-    # rank() <= 3 is planned as a per-group limit before the shuffle, so each
+    # rank() <= n is planned as a per-group limit before the shuffle, so each
     # task forwards at most a few rows per category.
     r = g.withColumn(
         "revenue_rank_in_category",
         F.rank().over(Window.partitionBy("category").orderBy(F.col("total_revenue").desc())),
     )
-    return r.where(F.col("revenue_rank_in_category") <= 3)
+    return r.where(F.col("revenue_rank_in_category") <= n)
 
 
-def product_pareto(spark: SparkSession, folder: str) -> DataFrame:
+def product_pareto(spark: SparkSession, folder: str, limit: int = 50) -> DataFrame:
     """The fifty products with most revenue (all statuses), with rank and
     running share of all product revenue."""
     star = read_star(spark, folder)
     per = product_revenue(star)
     total = per.agg(F.sum("revenue").alias("_total"))
-    top = per.orderBy(F.col("revenue").desc(), F.col("product_id").asc()).limit(50)
+    top = per.orderBy(F.col("revenue").desc(), F.col("product_id").asc()).limit(limit)
     w = Window.orderBy(F.col("revenue").desc(), F.col("product_id").asc())
     top = top.withColumn("product_rank", F.row_number().over(w)).withColumn(
         "_run", F.sum("revenue").over(w.rowsBetween(Window.unboundedPreceding, 0))
