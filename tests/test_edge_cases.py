@@ -167,3 +167,13 @@ def test_flat_review_cost_option(spark):
     fixed = jobs.review_flat(flat, recompute_cost=True).first()
     assert (kept["profit"], kept["profit_margin_pct"]) == (32.0, 160.0)
     assert (fixed["profit"], fixed["profit_margin_pct"]) == (8.0, 40.0)
+
+
+def test_status_option_counts_every_status(spark):
+    orders = [order(1, 1, "2024-01-01"), order(2, 1, "2024-01-02", status="Cancelled")]
+    folder = write_star(spark, fact_orders=orders, fact_order_items=[line(1, 1), line(2, 2)])
+    done = mix.category_revenue(spark, folder).first()
+    every = mix.category_revenue(spark, folder, statuses=None).first()
+    assert float(done["revenue"]) == 10.0 and float(every["revenue"]) == 20.0
+    assert float(sales.monthly_revenue(spark, folder, statuses=None).first()["revenue"]) == 20.0
+    assert float(mix.region_share(spark, folder, statuses=None).first()["revenue"]) == 20.0

@@ -26,21 +26,29 @@ def completed_lines(star: Star) -> DataFrame:
     return facts.completed(facts.order_lines(star))
 
 
-def category_revenue_of(star: Star) -> DataFrame:
-    lines = facts.with_product(completed_lines(star), star.products, ("category",))
+def lines_with_status(star: Star, statuses: tuple[str, ...] | None) -> DataFrame:
+    """Lines of existing orders whose status is listed; None keeps every status."""
+    lines = facts.order_lines(star)
+    return lines if statuses is None else lines.where(F.col("order_status").isin(*statuses))
+
+
+def category_revenue_of(star: Star, statuses: tuple[str, ...] | None = (X.COMPLETED,)) -> DataFrame:
+    lines = facts.with_product(lines_with_status(star, statuses), star.products, ("category",))
     c = lines.groupBy("category").agg(F.sum("line_total").cast(REV).alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy())
     return c.select("category", "revenue", X.pct(F.col("revenue"), total, 1).alias("pct_of_revenue"))
 
 
-def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed revenue per product category with its share of the total."""
-    return category_revenue_of(read_star(spark, folder))
+def category_revenue(spark: SparkSession, folder: str, statuses: tuple[str, ...] | None = (X.COMPLETED,)) -> DataFrame:
+    """Completed revenue per product category with its share of the total;
+    `statuses=None` counts every status, as the notebook's chart does."""
+    return category_revenue_of(read_star(spark, folder), statuses)
 
 
-def region_revenue(star: Star) -> DataFrame:
-    """Completed revenue per customer region; unknown customers dropped."""
-    lines = completed_lines(star)
+def region_revenue(star: Star, statuses: tuple[str, ...] | None = (X.COMPLETED,)) -> DataFrame:
+    """Revenue per customer region (completed by default); unknown customers
+    dropped."""
+    lines = lines_with_status(star, statuses)
     per_customer = lines.groupBy("customer_id").agg(F.sum("line_total").alias("revenue"))
     customers = C.unique_customers(star.customers).select("customer_id", "region")
     return (
@@ -74,9 +82,10 @@ def region_pareto(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def region_share(spark: SparkSession, folder: str) -> DataFrame:
-    """Completed revenue per customer region with share and running share."""
-    r = _running_share(region_revenue(read_star(spark, folder)), "region")
+def region_share(spark: SparkSession, folder: str, statuses: tuple[str, ...] | None = (X.COMPLETED,)) -> DataFrame:
+    """Completed revenue per customer region with share and running share;
+    `statuses=None` counts every status."""
+    r = _running_share(region_revenue(read_star(spark, folder), statuses), "region")
     return r.select("region", "revenue", F.col("pct").alias("pct_of_revenue"), F.col("cumulative").alias("cumulative_pct"))
 
 
