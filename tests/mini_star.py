@@ -1,4 +1,7 @@
-"""Build a tiny star from hand-written rows and write it as Parquet."""
+"""Build a tiny star from hand-written rows and write it as Parquet.
+
+Every name, email and amount here is made up for the tests.
+"""
 
 from __future__ import annotations
 
