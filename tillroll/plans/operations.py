@@ -203,3 +203,18 @@ def monthly_business_review(spark: SparkSession, folder: str) -> DataFrame:
         X.round_ratio(mills * 100, X.cents("revenue") * 10, 2).alias("shipping_pct_of_revenue"),
         X.round_ratio(F.col("_problem") * 100, F.col("_orders"), 1).alias("problem_rate_pct"),
     )
+
+
+def store_type_monthly_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue and orders per month for physical and online stores,
+    with each store type's share of the month's revenue; orders of unknown
+    stores form the NULL store type."""
+    star = read_star(spark, folder)
+    orders = C.attach_store_type(facts.completed(C.unique_orders(star.orders)), star.stores)
+    per_order = facts.per_order_lines(C.clean_items(star.items))
+    j = orders.join(per_order, "order_id")
+    g = j.groupBy(X.month_label("order_date").alias("order_month"), "store_type").agg(
+        F.sum("revenue").cast(REV).alias("revenue"), F.count(F.lit(1)).alias("orders")
+    )
+    month_total = F.sum("revenue").over(Window.partitionBy("order_month"))
+    return g.withColumn("pct_of_month", X.pct(F.col("revenue"), month_total, 1))
