@@ -16,8 +16,9 @@ from tillroll.sources.star import Star
 def dedupe_by_key(df: DataFrame, *keys: str) -> DataFrame:
     """One row per key.  Copies of a key are identical, so any survivor is right.
 
-    This is a hash aggregate with a map-side partial step, so a hot key is
-    collapsed before the shuffle.
+    This is a grouped aggregate with a map-side partial step, so a hot key is
+    collapsed before the shuffle.  For large tables whose copies are rare,
+    `unique_orders` and `unique_customers` shuffle first instead.
     """
     return df.dropDuplicates(list(keys))
 
