@@ -177,3 +177,18 @@ def test_status_option_counts_every_status(spark):
     assert float(done["revenue"]) == 10.0 and float(every["revenue"]) == 20.0
     assert float(sales.monthly_revenue(spark, folder, statuses=None).first()["revenue"]) == 20.0
     assert float(mix.region_share(spark, folder, statuses=None).first()["revenue"]) == 20.0
+
+
+def test_product_slicer_flows_one_way(spark):
+    from tillroll.operators import measures as M
+    from tillroll.sources.star import read_star
+
+    prods = [product(1, category="A"), product(2, category="B")]
+    orders = [order(1, 1, "2024-01-01"), order(2, 1, "2024-01-02")]
+    lines = [line(1, 1, pid=1, price="100.00"), line(2, 2, pid=2, price="50.00")]
+    folder = write_star(spark, dim_products=prods, fact_orders=orders, fact_order_items=lines)
+    star = read_star(spark, folder)
+    one_way = M.evaluate_measures(star, ["order_year"], M.Slicers(categories=("A",))).first()
+    both = M.evaluate_measures(star, ["order_year"], M.Slicers(categories=("A",)), cross_filter=True).first()
+    assert one_way["avg_order_value"] == 50.0 and one_way["orders"] == 2
+    assert both["avg_order_value"] == 100.0 and both["orders"] == 1
