@@ -40,19 +40,22 @@ def build_transactions(raw: Star) -> DataFrame:
     """Every cleaned order line enriched with its order, store type, customer
     and product attributes and calendar features.
 
-    Lines whose order is missing are kept with NULL order columns.  Lines and
-    cleaned orders share their order_id partitioning, so that join is local;
-    customers and products are joined by key with the strategy left to
-    adaptive execution.
+    Lines whose order is missing are kept with NULL order columns.  Customer
+    attributes are joined at order grain, before the lines: the order table
+    is smaller and narrower than the line table, so it is the one moved to
+    meet the customers and then back onto order_id, while the lines keep
+    the single order_id partitioning they were de-duplicated with.  Product
+    attributes are joined last, with the strategy left to adaptive
+    execution.
     """
     lines = C.clean_items(raw.items)
-    orders = C.clean_orders(raw.orders, raw.stores)
-    t = lines.join(orders, "order_id", "left")
     cust = C.unique_customers(raw.customers).select(
         "customer_id", "region", "acquisition_channel", "loyalty_member", "signup_date"
     )
+    orders = C.clean_orders(raw.orders, raw.stores).join(cust, "customer_id", "left")
+    t = lines.join(orders, "order_id", "left")
     prod = C.clean_products(raw.products).select("product_id", "category", "brand")
-    t = t.join(cust, "customer_id", "left").join(prod, "product_id", "left")
+    t = t.join(prod, "product_id", "left")
     profit = (F.col("line_total") - F.col("line_cost")).cast("decimal(13,2)")
     tenure = F.datediff("order_date", "signup_date")
     t = t.withColumns({
