@@ -46,13 +46,14 @@ def per_order_lines(lines: DataFrame) -> DataFrame:
 
 
 
-def with_product(lines: DataFrame, products: DataFrame, cols=("category",), how: str = "inner") -> DataFrame:
+def with_product(rows: DataFrame, products: DataFrame, cols=("category",), how: str = "inner") -> DataFrame:
     """Attach product attributes by exact product_id (one product row per id).
 
-    The product table grows with the catalogue, so the join strategy is left
-    to the optimizer: adaptive execution broadcasts it when the measured size
-    is under the threshold and otherwise splits the hot products of a
-    sort-merge join.
+    Callers sum lines per product (and period) first, so a hot product is one
+    partial row per task before this join.  The product table grows with the
+    catalogue, so the join strategy is left to the optimizer: adaptive
+    execution broadcasts it when the measured size is under the threshold
+    and otherwise splits skewed partitions of a sort-merge join.
     """
     p = C.clean_products(products).select("product_id", *cols)
-    return lines.join(p, "product_id", how)
+    return rows.join(p, "product_id", how)

@@ -33,8 +33,9 @@ def lines_with_status(star: Star, statuses: tuple[str, ...] | None) -> DataFrame
 
 
 def category_revenue_of(star: Star, statuses: tuple[str, ...] | None = (X.COMPLETED,)) -> DataFrame:
-    lines = facts.with_product(lines_with_status(star, statuses), star.products, ("category",))
-    c = lines.groupBy("category").agg(F.sum("line_total").cast(REV).alias("revenue"))
+    per = lines_with_status(star, statuses).groupBy("product_id").agg(F.sum("line_total").alias("revenue"))
+    per = facts.with_product(per, star.products, ("category",))
+    c = per.groupBy("category").agg(F.sum("revenue").cast(REV).alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy())
     return c.select("category", "revenue", X.pct(F.col("revenue"), total, 1).alias("pct_of_revenue"))
 
@@ -123,10 +124,11 @@ def concentration_summary(spark: SparkSession, folder: str) -> DataFrame:
 def category_mix_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's share of the month's completed revenue."""
     star = read_star(spark, folder)
-    lines = facts.with_product(completed_lines(star), star.products, ("category",))
-    m = lines.groupBy(X.month_label("order_date").alias("order_month"), "category").agg(
-        F.sum("line_total").cast(REV).alias("revenue")
+    per = completed_lines(star).groupBy(X.month_label("order_date").alias("order_month"), "product_id").agg(
+        F.sum("line_total").alias("revenue")
     )
+    per = facts.with_product(per, star.products, ("category",))
+    m = per.groupBy("order_month", "category").agg(F.sum("revenue").cast(REV).alias("revenue"))
     month_total = F.sum("revenue").over(Window.partitionBy("order_month"))
     return m.select("order_month", "category", "revenue", X.pct(F.col("revenue"), month_total, 1).alias("pct_of_month"))
 
@@ -135,13 +137,17 @@ def category_region_pivot(spark: SparkSession, folder: str) -> DataFrame:
     """Completed revenue with categories in rows and customer regions in
     columns; unknown customers and other regions go to revenue_other."""
     star = read_star(spark, folder)
-    lines = facts.with_product(completed_lines(star), star.products, ("category",))
-    per = lines.groupBy("category", "customer_id").agg(F.sum("line_total").alias("revenue"))
+    # Sum per (product, customer), then per (product, region): both joins see
+    # aggregated rows, and categories are attached to one row per product and
+    # region at the end.
+    per = completed_lines(star).groupBy("product_id", "customer_id").agg(F.sum("line_total").alias("revenue"))
     customers = C.unique_customers(star.customers).select("customer_id", "region")
     per = per.join(customers, "customer_id", "left")
     bucket = F.when(F.col("region").isin(*REGIONS), F.col("region")).otherwise(F.lit("Other"))
+    per = per.groupBy("product_id", bucket.alias("_bucket")).agg(F.sum("revenue").alias("revenue"))
+    per = facts.with_product(per, star.products, ("category",))
     values = [*REGIONS, "Other"]
-    p = per.withColumn("_bucket", bucket).groupBy("category").pivot("_bucket", values).agg(F.sum("revenue").cast(REV))
+    p = per.groupBy("category").pivot("_bucket", values).agg(F.sum("revenue").cast(REV))
     total = sum((F.coalesce(F.col(v), F.lit(0)) for v in values[1:]), F.coalesce(F.col(values[0]), F.lit(0)))
     cols = [F.col(v).alias(f"revenue_{v.lower()}") for v in values]
     return p.select("category", *cols, total.cast(REV).alias("revenue_total"))
@@ -196,9 +202,12 @@ def top_products_per_category(spark: SparkSession, folder: str, n: int = 3) -> D
     """Top three product names by revenue within each category, every status,
     ties included; products sharing a name are merged."""
     star = read_star(spark, folder)
-    lines = facts.with_product(facts.order_lines(star), star.products, ("category", "product_name"))
-    g = lines.groupBy("category", "product_name").agg(
-        F.sum("line_total").cast(REV).alias("total_revenue"), F.sum("quantity").cast("bigint").alias("units_sold")
+    per = facts.order_lines(star).groupBy("product_id").agg(
+        F.sum("line_total").alias("revenue"), F.sum("quantity").alias("units")
+    )
+    per = facts.with_product(per, star.products, ("category", "product_name"))
+    g = per.groupBy("category", "product_name").agg(
+        F.sum("revenue").cast(REV).alias("total_revenue"), F.sum("units").cast("bigint").alias("units_sold")
     )
     # rank() <= n is planned as a per-group limit before the shuffle, so each
     # task forwards at most a few rows per category.
@@ -320,13 +329,12 @@ def product_matrix(spark: SparkSession, folder: str) -> DataFrame:
     a handful of rows and use ordinary windows.
     """
     star = read_star(spark, folder)
-    lines = facts.with_product(completed_lines(star), star.products, ("category", "product_name"))
-    products = lines.groupBy("category", "product_id").agg(
+    per = completed_lines(star).groupBy("product_id").agg(
         F.sum("line_total").alias("revenue"),
         F.sum("line_cost").alias("cost"),
         F.sum("quantity").cast("bigint").alias("units"),
-        F.max("product_name").alias("product_name"),
     )
+    products = facts.with_product(per, star.products, ("category", "product_name"))
     cats = products.groupBy("category").agg(
         F.sum("revenue").alias("revenue"), F.sum("cost").alias("cost"), F.sum("units").cast("bigint").alias("units")
     )
