@@ -406,9 +406,9 @@ def retention_uplift(spark: SparkSession, folder: str, lift: float = 0.05) -> Da
         F.sum("revenue").alias("_rev"),
         F.sum("cost").alias("_cost"),
     )
-    ncpm = F.col("_customers") / F.col("_months")
-    aov = F.col("_rev").cast("double") / F.col("_orders")
-    margin = (F.col("_rev") - F.col("_cost")).cast("double") / F.col("_rev").cast("double")
+    ncpm = X.safe_div(F.col("_customers"), F.col("_months"))
+    aov = X.safe_div(F.col("_rev"), F.col("_orders"))
+    margin = X.safe_div(F.col("_rev") - F.col("_cost"), F.col("_rev"))
     a = a.select(ncpm.alias("n"), aov.alias("aov"), margin.alias("margin"))
     extra = F.col("n") * lift
     rev = extra * F.col("aov")

@@ -72,6 +72,10 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds:
     Clusters are numbered by ascending centroid monetary component.
     """
     pts = standardized_rfm(features).persist()
+    if pts.limit(k).count() < k:
+        pts.unpersist()
+        # Fewer customers than clusters: no assignment can fill every cluster.
+        return features.sparkSession.createDataFrame([], "customer_id bigint, cluster int, distance double")
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features", predictionCol="cluster").fit(vec)
     assigned = model.transform(vec).select("customer_id", *FEATURES, F.col("cluster").cast("int"))
@@ -166,6 +170,9 @@ def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     }).drop("_active")
     cols = [c for c in feats.columns if c.startswith("f_")]
     data = VectorAssembler(inputCols=cols, outputCol="features").transform(labelled).checkpoint(eager=True)
+    if data.where(~F.col("in_test")).limit(1).count() == 0:
+        # Nobody to learn from: no scores.
+        return spark.createDataFrame([], "customer_id bigint, churn_probability double, churned int, in_test boolean")
     lr = LogisticRegression(featuresCol="features", labelCol="churned", maxIter=100, regParam=0.001, standardization=True)
     model = lr.fit(data.where(~F.col("in_test")).withColumn("churned", F.col("churned").cast("double")))
     scored = model.transform(data)

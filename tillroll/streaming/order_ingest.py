@@ -87,7 +87,9 @@ def run_orders_ingest(spark: SparkSession, source: str, target: str, name: str |
 
 
 def read_orders_table(spark: SparkSession, table_path: str) -> DataFrame:
-    t = spark.read.schema(TABLE_SCHEMA).parquet(table_path)
+    t = _read_or_none(spark, table_path, TABLE_SCHEMA)
+    if t is None:
+        t = spark.createDataFrame([], TABLE_SCHEMA)
     return t.select(
         *[F.col(f.name).cast(f.dataType) for f in schemas.ORDERS.fields],
         F.col("order_month").cast("string").alias("order_month"),

@@ -34,6 +34,10 @@ from tillroll.sources.storage import fresh_dir
 
 BUCKETS = 64
 LATE_AFTER_DAYS = 3
+LOG_SCHEMA = (
+    "order_id bigint, change_id bigint, new_status string, changed_at timestamp, received_at timestamp, "
+    "source string, status string, bucket int"
+)
 
 
 def canonical_status(col) -> Column:
@@ -135,7 +139,7 @@ def merge_status_feed(spark: SparkSession, orders: DataFrame, changes: DataFrame
 
     # Rebuild every bucket this batch touches (all buckets on first load) from
     # the orders and the whole log of those buckets.
-    log = spark.read.parquet(log_path)
+    log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
     first_load = _read_or_none(spark, current_path) is None
     touched = o.select("bucket").distinct() if first_load else good.select("bucket").distinct()
     touched = F.broadcast(touched)  # at most `buckets` rows
@@ -166,7 +170,9 @@ CURRENT_SCHEMA = "order_id bigint, order_status string, current_status string, s
 
 def read_current_orders(spark: SparkSession, path: str) -> DataFrame:
     """The current-order table: the newest version of every bucket."""
-    t = spark.read.schema(CURRENT_SCHEMA).parquet(path)
+    t = _read_or_none(spark, path, CURRENT_SCHEMA)
+    if t is None:
+        return spark.createDataFrame([], CURRENT_SCHEMA).drop("version", "bucket")
     return latest_version(t, "bucket").drop("version", "bucket")
 
 
@@ -291,8 +297,11 @@ COUNTS_SCHEMA = "change_date date, new_status string, events bigint, orders bigi
 
 
 def read_status_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Daily status counts: the newest version of every month."""
-    t = spark.read.schema(COUNTS_SCHEMA).parquet(path)
+    """Daily status counts: the newest version of every month (empty when
+    the stream has not written any yet)."""
+    t = _read_or_none(spark, path, COUNTS_SCHEMA)
+    if t is None:
+        return spark.createDataFrame([], COUNTS_SCHEMA).drop("version")
     return latest_version(t, "change_month").drop("version")
 
 
