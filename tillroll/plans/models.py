@@ -64,19 +64,9 @@ def _assign(points: DataFrame, centers: list[tuple[int, list[float]]]) -> DataFr
     return points.withColumn("cluster", expr_c.cast("int"))
 
 
-def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 50) -> DataFrame:
-    """Stable k-means assignment on standardized log RFM features.
-
-    Spark ML's k-means finds the clusters; a few Lloyd rounds with exact
-    member means then make sure no customer is nearer another centroid.
-    Clusters are numbered by ascending centroid monetary component.
-    """
-    pts = standardized_rfm(features).persist()
-    if pts.limit(k).count() < k:
-        pts.unpersist()
-        # Fewer customers than clusters: no assignment can fill every cluster.
-        return features.sparkSession.createDataFrame([], "customer_id bigint, cluster int, distance double")
-    vec = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(pts)
+def _lloyd(vec: DataFrame, k: int, seed: int, max_rounds: int) -> tuple[DataFrame, list]:
+    """Spark ML k-means, then Lloyd rounds with exact member means until no
+    customer changes cluster.  Returns the assignment and its centroids."""
     model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features", predictionCol="cluster").fit(vec)
     assigned = model.transform(vec).select("customer_id", *FEATURES, F.col("cluster").cast("int"))
     assigned = assigned.checkpoint(eager=True)
@@ -89,7 +79,27 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds:
         assigned = again
         if moved == 0:
             break
-    centers = _centroids(assigned)
+    return assigned, _centroids(assigned)
+
+
+def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 50, tries: int = 5) -> DataFrame:
+    """Stable k-means assignment on standardized log RFM features.
+
+    Spark ML's k-means finds the clusters; a few Lloyd rounds with exact
+    member means then make sure no customer is nearer another centroid.  If
+    a cluster ends up empty the search restarts from another seed.  Clusters
+    are numbered by ascending centroid monetary component.
+    """
+    pts = standardized_rfm(features).persist()
+    if pts.limit(k).count() < k:
+        pts.unpersist()
+        # Fewer customers than clusters: no assignment can fill every cluster.
+        return features.sparkSession.createDataFrame([], "customer_id bigint, cluster int, distance double")
+    vec = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(pts)
+    for attempt in range(tries):
+        assigned, centers = _lloyd(vec, k, seed + attempt, max_rounds)
+        if len(centers) == k:
+            break
     order = sorted(centers, key=lambda c: (c[1][2], c[0]))
     relabel = {cid: i for i, (cid, _) in enumerate(order)}
     mapping = F.create_map(*[x for cid, i in relabel.items() for x in (F.lit(cid), F.lit(i))])
