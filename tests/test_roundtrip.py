@@ -33,3 +33,39 @@ def test_csv_keeps_nulls_padding_unicode_and_scale(spark):
 
     money = spark.createDataFrame([(1, decimal.Decimal("0.10")), (2, None)], "order_id long, shipping_cost decimal(8,2)")
     assert money.schema["shipping_cost"].dataType.scale == 2
+
+
+def test_exported_csv_with_tool_conventions(spark):
+    import os
+
+    from tillroll.sources.star import read_star
+
+    folder = tempfile.mkdtemp(prefix="run-export-")
+    # Made-up rows in the style a spreadsheet or pandas export writes them.
+    files = {
+        "dim_stores.csv": "store_id,store_name,store_type,city,state,region,open_date,square_footage\n"
+                          "1000,Store A,Physical,City 1,S1,North,2020-01-01,8000.0\n"
+                          "1025,Online A,Online,,,North,2020-01-01,\n",
+        "dim_customers.csv": "customer_id,first_name,last_name,email,gender,birth_date,signup_date,city,state,region,acquisition_channel,loyalty_member\n"
+                             "1,Ann,Lee,a@b.c,F,1990-01-01,2023-01-01,nan ,NA,North,Direct,True\n"
+                             "2,Bo,Kim,NaN,None,,2023-01-02,City,S1,South,Referral,False\n",
+        "dim_products.csv": "product_id,product_name,category,subcategory,brand,unit_cost,unit_price,launch_date\n",
+        "fact_orders.csv": "order_id,customer_id,store_id,order_date,order_status,payment_method,shipping_cost,discount_amount\n"
+                           "5,1,1000,2024-01-01,Completed,Card,5.0,0.00\n",
+        "fact_order_items.csv": "order_item_id,order_id,product_id,quantity,unit_price,unit_cost,line_total,line_cost\n"
+                                "50,5,7,-2,10.00,6.00,-20.00,-12.00\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    star = read_star(spark, folder, "exported-csv")
+    stores = {r["store_id"]: r["square_footage"] for r in star.stores.collect()}
+    assert stores == {1000: 8000, 1025: None}
+    cust = {r["customer_id"]: r for r in star.customers.collect()}
+    assert cust[1]["loyalty_member"] is True and cust[2]["loyalty_member"] is False
+    assert cust[1]["state"] is None and cust[1]["city"] == "nan "
+    assert cust[2]["email"] is None and cust[2]["gender"] is None and cust[2]["birth_date"] is None
+    o = star.orders.first()
+    assert str(o["shipping_cost"]) == "5.00" and o["order_date"].isoformat() == "2024-01-01"
+    line = star.items.first()
+    assert line["quantity"] == -2 and str(line["line_total"]) == "-20.00"

@@ -1,6 +1,6 @@
 """Command-line entry point for the jobs and analyses.
 
-    spark-submit --py-files tillroll.zip -m tillroll curate INPUT OUTPUT
+    spark-submit --py-files tillroll.zip tillroll/__main__.py curate INPUT OUTPUT
     python -m tillroll query monthly_revenue_yoy INPUT OUTPUT
 
 The session comes from the submitting environment (master, memory,

@@ -51,11 +51,15 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     """Read one table with its explicit schema.
 
     Parquet tables are `<folder>/<name>.parquet` (a file or a folder of parts);
-    delimited tables are `<folder>/<name>/` folders with a header line.
+    delimited tables written by this library are `<folder>/<name>/` folders
+    with a header line; "exported-csv" reads `<folder>/<name>.csv` files from
+    other tools with `read_exported_csv`.
     """
     schema = schemas.ALL_TABLES[name]
     if fmt == "parquet":
         df = spark.read.schema(schema).parquet(table_path(folder, name))
+    elif fmt == "exported-csv":
+        return read_exported_csv(spark, os.path.join(folder, f"{name}.csv"), name)
     elif fmt == "csv":
         df = (
             spark.read.schema(schema)
@@ -74,6 +78,50 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Text that spreadsheet tools and pandas write for a missing value.
+MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "None", "null", "NULL", "<NA>")
+
+
+def _from_text(col, dtype):
+    """Cast exported text to `dtype`, NULL when it does not parse.
+
+    Booleans accept True/False in any case and 1/0; integer columns accept a
+    whole number written with a decimal point (8000.0), as exporters do for
+    integer columns holding missing values.
+    """
+    name = dtype.simpleString()
+    if name == "boolean":
+        low = F.lower(col)
+        return F.when(low.isin("true", "1", "1.0", "t", "yes"), F.lit(True)).when(
+            low.isin("false", "0", "0.0", "f", "no"), F.lit(False)
+        )
+    if name in ("int", "bigint"):
+        as_dec = col.try_cast("decimal(38,10)")
+        return F.when(as_dec == F.floor(as_dec), as_dec.cast(name))
+    return col.try_cast(dtype)
+
+
+def read_exported_csv(spark: SparkSession, path: str, name: str, missing=MISSING_TOKENS) -> DataFrame:
+    """Read a headered CSV written by another tool into the table's schema.
+
+    Every field is read as text and converted column by column, so one odd
+    value becomes NULL instead of failing the file or silently nulling a
+    whole column type.  Text columns keep their values, except the missing
+    tokens, which become NULL.
+    """
+    schema = schemas.ALL_TABLES[name]
+    raw = (
+        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+        .option("inferSchema", False).csv(path)
+    )
+    cols = []
+    for f in schema.fields:
+        text = F.col(f"`{f.name}`")
+        text = F.when(text.isin(*missing), F.lit(None)).otherwise(text)
+        cols.append((text if f.dataType.simpleString() == "string" else _from_text(text, f.dataType)).alias(f.name))
+    return raw.select(*cols)
+
+
 def read_star(spark: SparkSession, folder: str, fmt: str = "parquet") -> Star:
     """Load the five raw star tables from `folder`."""
     t = {n: read_table(spark, folder, n, fmt) for n in schemas.STAR_TABLES}
