@@ -281,10 +281,11 @@ def _monetary(star: Star) -> DataFrame:
     return customer_totals(star).select("customer_id", F.col("monetary").cast(REV).alias("monetary"))
 
 
-def customer_value_skew(spark: SparkSession, folder: str) -> DataFrame:
-    """Median customer value, mean of the top tenth of customers, and ratio.
+def customer_value_skew(spark: SparkSession, folder: str, top: float = 0.1) -> DataFrame:
+    """Median customer value, mean of the top tenth of customers (`top`),
+    and their ratio; the mean is NULL while the top group is empty.
 
-    The top-tenth mean needs only the k-th largest value t: the k largest
+    The top-group mean needs only the k-th largest value t: the k largest
     values are those above t plus enough copies of t, so one selection and
     one pass replace a sort over all customers.
     """
@@ -293,9 +294,9 @@ def customer_value_skew(spark: SparkSession, folder: str) -> DataFrame:
     try:
         med = exact_quantiles(m, "monetary", [0.5]).first()
         n = med["n"]
-        k = n // 10
+        k = int(n * top + 1e-9)
         cut = None
-        if n >= 10:
+        if k >= 1:
             _, at = values_at(m, "monetary", lambda total: [total - k + 1])
             cut = at[n - k + 1]
         if cut is None:
