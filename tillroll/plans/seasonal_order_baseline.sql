@@ -7,8 +7,8 @@ f AS (
     SELECT d.order_date, coalesce(a.n, 0) AS actual,
            (CASE WHEN month(d.order_date) IN (11, 12) THEN 2.4 WHEN month(d.order_date) = 7 THEN 0.7
                  WHEN month(d.order_date) = 1 THEN 0.8 ELSE 1.0 END)::DOUBLE
-           * (1 + 0.12 * (d.order_date - DATE '2022-01-01') / 365.25)
-           * (CASE WHEN isodow(d.order_date) IN (5, 6) THEN 1.3 ELSE 1.0 END) AS factor
+           * (1.0::DOUBLE + 0.12::DOUBLE * (d.order_date - DATE '2022-01-01')::DOUBLE / 365.25::DOUBLE)
+           * (CASE WHEN isodow(d.order_date) IN (5, 6) THEN 1.3 ELSE 1.0 END)::DOUBLE AS factor
     FROM days d LEFT JOIN a USING (order_date)
 ),
 b AS (SELECT sum(actual)::DOUBLE / sum(factor) AS base FROM f)
