@@ -508,3 +508,26 @@ def tenure_band_revenue(spark: SparkSession, folder: str) -> DataFrame:
         "tenure_band", "orders", "lines", F.col("revenue").cast(REV).alias("revenue"),
         X.pct(F.col("revenue"), total, 1).alias("pct_of_revenue"),
     )
+
+
+def repeat_purchase_cohorts(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    """Per first-purchase cohort month: customers, how many placed a second
+    completed order within 90 days of their first (the first day included),
+    and that share.
+
+    Orders are first reduced to (customer, day) counts, so the busiest
+    account is one row per day before the first-day lookup joins back.
+    """
+    star = read_star(spark, folder)
+    o = facts.completed(C.unique_orders(star.orders)).where(
+        F.col("customer_id").isNotNull() & (F.col("order_date") <= F.lit(DATA_END).cast("date"))
+    )
+    per_day = o.groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("_n"))
+    first = per_day.groupBy("customer_id").agg(F.min("order_date").alias("_first"))
+    j = per_day.join(first, "customer_id")
+    within = F.datediff("order_date", "_first") <= days
+    per_customer = j.groupBy("customer_id", "_first").agg(F.sum(F.when(within, F.col("_n"))).alias("_early"))
+    g = per_customer.groupBy(X.month_label("_first").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_early") >= 2).alias("repeat_customers")
+    )
+    return g.withColumn("repeat_pct", X.round_ratio(F.col("repeat_customers") * 100, F.col("customers"), 1))

@@ -218,3 +218,25 @@ def store_type_monthly_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
     month_total = F.sum("revenue").over(Window.partitionBy("order_month"))
     return g.withColumn("pct_of_month", X.pct(F.col("revenue"), month_total, 1))
+
+
+def store_region_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue and orders by the store's region against the
+    customer's region; unknown stores or customers form NULL regions.
+
+    Both dimensions carry a region: the store's says where the sale was
+    booked, the customer's where the buyer lives.
+    """
+    star = read_star(spark, folder)
+    stores = F.broadcast(star.stores.select("store_id", F.col("region").alias("store_region")).dropDuplicates(["store_id"]))
+    o = facts.completed(C.unique_orders(star.orders)).join(stores, "store_id", "left")
+    per_order = facts.per_order_lines(C.clean_items(star.items))
+    o = o.join(per_order, "order_id")
+    per_customer = o.groupBy("store_region", "customer_id").agg(
+        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders")
+    )
+    customers = C.unique_customers(star.customers).select("customer_id", F.col("region").alias("customer_region"))
+    j = per_customer.join(customers, "customer_id", "left")
+    return j.groupBy("store_region", "customer_region").agg(
+        F.sum("revenue").cast(REV).alias("revenue"), F.sum("orders").cast("bigint").alias("orders")
+    )
