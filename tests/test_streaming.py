@@ -72,3 +72,18 @@ def test_status_merge_in_batches_and_twice(spark, sf01):
     path = status_feed.merge_status_feed(spark, star.orders, changes, target)
     got = status_feed.read_current_orders(spark, path)
     assert_same_rows(spark_rows(got), expected)
+
+
+def test_status_merge_picks_up_new_orders(spark, sf001):
+    from pyspark.sql import functions as F
+
+    star = read_star(spark, sf001)
+    changes = read_status_changes(spark, sf001)
+    target = tempfile.mkdtemp(prefix="run-merge-")
+    early = star.orders.where(F.col("order_id") % 2 == 0).checkpoint()
+    status_feed.merge_status_feed(spark, early, changes, target)
+    # Later every order is known, and no new change arrives.
+    path = status_feed.merge_status_feed(spark, star.orders, changes.limit(0), target)
+    got = status_feed.read_current_orders(spark, path)
+    expected = status_feed.current_orders_of(star.orders, changes)
+    assert_same_rows(spark_rows(got), spark_rows(expected))

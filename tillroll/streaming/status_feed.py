@@ -13,7 +13,9 @@ State lives in Parquet tables under a target folder:
   the latest version of each bucket.  A rerun writes the same rows again
   under a newer version, so the job is idempotent and safe to restart, and
   nothing is ever deleted.
-* ``quarantine``: changes naming an unknown order or an unknown status.
+* ``quarantine``: a report of changes with an unknown status, or naming an
+  order that is unknown when the batch is merged (they stay in the log and
+  apply once the order arrives).
 """
 
 from __future__ import annotations
@@ -113,11 +115,13 @@ def merge_status_feed(spark: SparkSession, orders: DataFrame, changes: DataFrame
     o = C.unique_orders(orders).select("order_id", "order_status").withColumn("bucket", order_bucket(buckets=buckets))
 
     c = changes.withColumn("status", canonical_status("new_status"))
-    known = c.join(o.select("order_id"), "order_id", "left_semi")
+    # Every change with a known status is logged, even when its order has not
+    # arrived yet: the order picks it up when it does.  The quarantine reports
+    # unknown statuses and changes whose order is unknown at this run.
     bad = c.where(F.col("status").isNull()).unionByName(
         c.where(F.col("status").isNotNull()).join(o.select("order_id"), "order_id", "left_anti")
     ).withColumn("rule", F.when(F.col("status").isNull(), "unknown_status").otherwise("unknown_order"))
-    good = known.where(F.col("status").isNotNull()).dropDuplicates(["change_id"]).withColumn(
+    good = c.where(F.col("status").isNotNull()).dropDuplicates(["change_id"]).withColumn(
         "bucket", order_bucket(buckets=buckets)
     )
 
@@ -137,11 +141,16 @@ def merge_status_feed(spark: SparkSession, orders: DataFrame, changes: DataFrame
         bad = bad.join(old_q.select("change_id"), "change_id", "left_anti")
     bad.write.mode("append").parquet(quarantine_path)
 
-    # Rebuild every bucket this batch touches (all buckets on first load) from
-    # the orders and the whole log of those buckets.
+    # Rebuild every bucket this batch touches from the orders and the whole
+    # log of those buckets: buckets with new changes, and buckets holding
+    # orders the table does not have yet (all buckets on the first load).
     log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    first_load = _read_or_none(spark, current_path) is None
-    touched = o.select("bucket").distinct() if first_load else good.select("bucket").distinct()
+    if _read_or_none(spark, current_path) is None:
+        touched = o.select("bucket").distinct()
+    else:
+        known_ids = read_current_orders(spark, current_path).select("order_id")
+        unseen = o.join(known_ids, "order_id", "left_anti").select("bucket")
+        touched = good.select("bucket").unionByName(unseen).distinct()
     touched = F.broadcast(touched)  # at most `buckets` rows
     o_t = o.join(touched, "bucket", "left_semi")
     log_t = log.join(touched, "bucket", "left_semi")
