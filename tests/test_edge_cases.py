@@ -192,3 +192,14 @@ def test_product_slicer_flows_one_way(spark):
     both = M.evaluate_measures(star, ["order_year"], M.Slicers(categories=("A",)), cross_filter=True).first()
     assert one_way["avg_order_value"] == 50.0 and one_way["orders"] == 2
     assert both["avg_order_value"] == 100.0 and both["orders"] == 1
+
+
+def test_repeat_within_ninety_days_boundary(spark):
+    orders = [
+        order(1, 1, "2024-01-01"), order(2, 1, "2024-03-31"),   # day 90: repeat
+        order(3, 2, "2024-01-01"), order(4, 2, "2024-04-01"),   # day 91: not
+        order(5, 3, "2024-01-05"), order(6, 3, "2024-01-05"),   # two orders on the first day: repeat
+    ]
+    folder = write_star(spark, fact_orders=orders)
+    r = customers.repeat_purchase_cohorts(spark, folder).first()
+    assert (r["cohort_month"], r["customers"], r["repeat_customers"], r["repeat_pct"]) == ("2024-01", 3, 2, 66.7)
