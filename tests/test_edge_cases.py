@@ -203,3 +203,14 @@ def test_repeat_within_ninety_days_boundary(spark):
     folder = write_star(spark, fact_orders=orders)
     r = customers.repeat_purchase_cohorts(spark, folder).first()
     assert (r["cohort_month"], r["customers"], r["repeat_customers"], r["repeat_pct"]) == ("2024-01", 3, 2, 66.7)
+
+
+def test_revenue_shifted_by_months_and_years(spark):
+    orders = [order(1, 1, "2023-01-10"), order(2, 1, "2023-03-10"), order(3, 1, "2024-01-10")]
+    lines = [line(1, 1, price="10.00"), line(2, 2, price="30.00"), line(3, 3, price="20.00")]
+    folder = write_star(spark, fact_orders=orders, fact_order_items=lines)
+    months = {r["year_month"]: r for r in sales.revenue_shifted(spark, folder, periods=2, unit="month").collect()}
+    assert len(months) == 24 and float(months["2023-03"]["revenue_2_months_earlier"]) == 10.0
+    assert months["2023-03"]["change"] == 2.0
+    years = {r["year"]: r for r in sales.revenue_shifted(spark, folder, unit="year").collect()}
+    assert float(years["2024"]["revenue_previous_year"]) == 40.0 and years["2024"]["change"] == -0.5
