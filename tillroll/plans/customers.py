@@ -531,3 +531,28 @@ def repeat_purchase_cohorts(spark: SparkSession, folder: str, days: int = 90) ->
         F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_early") >= 2).alias("repeat_customers")
     )
     return g.withColumn("repeat_pct", X.round_ratio(F.col("repeat_customers") * 100, F.col("customers"), 1))
+
+
+def discount_depth_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per acquisition channel: completed orders with a known discount, the
+    share given a discount, and the mean discount of those (absolute
+    amounts, 2 dp).  Orders of unknown customers form the NULL channel."""
+    star = read_star(spark, folder)
+    o = facts.completed(C.unique_orders(star.orders)).where(F.col("discount_amount").isNotNull())
+    o = o.withColumn("discount_amount", F.abs("discount_amount"))
+    per_customer = o.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("_orders"),
+        F.count_if(F.col("discount_amount") > 0).alias("_disc"),
+        F.sum(X.cents("discount_amount")).alias("_cents"),
+    )
+    channels = C.unique_customers(star.customers).select("customer_id", "acquisition_channel")
+    g = per_customer.join(channels, "customer_id", "left").groupBy("acquisition_channel").agg(
+        F.sum("_orders").alias("orders"), F.sum("_disc").alias("discounted_orders"), F.sum("_cents").alias("_cents")
+    )
+    return g.select(
+        "acquisition_channel",
+        F.col("orders").cast("bigint").alias("orders"),
+        F.col("discounted_orders").cast("bigint").alias("discounted_orders"),
+        X.round_ratio(F.col("discounted_orders") * 100, F.col("orders"), 1).alias("discounted_pct"),
+        X.round_ratio(F.col("_cents"), F.col("discounted_orders") * 100, 2).alias("avg_discount"),
+    )
