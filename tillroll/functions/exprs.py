@@ -13,6 +13,9 @@ CANCELLED = "Cancelled"
 REFUNDED = "Refunded"
 STATUSES = (COMPLETED, CANCELLED, REFUNDED)
 
+# Last day the order history covers; later order dates are mistyped years.
+DATA_END = "2025-12-31"
+
 _EXACT = "decimal(38,0)"
 
 

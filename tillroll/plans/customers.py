@@ -20,7 +20,7 @@ from tillroll.operators.ranking import COUNT, POS, exact_quantiles, ntile, value
 from tillroll.sources.star import Star, read_star
 
 REV = "decimal(22,2)"
-DATA_END = "2025-12-31"
+DATA_END = X.DATA_END
 RFM_AS_OF = "2025-12-31"
 
 SEGMENTS = ("Champions", "New / Promising", "At Risk (High Value)", "Lost / Dormant", "Needs Attention")

@@ -18,7 +18,7 @@ from tillroll.operators.ranking import RUN, TOTAL, with_positions, with_rank
 from tillroll.sources.star import Star, read_star
 
 REV = "decimal(22,2)"
-DATA_END = "2025-12-31"
+DATA_END = X.DATA_END
 REGIONS = ("North", "South", "East", "West", "Central", "Islands")
 
 

@@ -18,7 +18,7 @@ from tillroll.sources.star import Star, read_star
 
 REV = "decimal(22,2)"
 SHIP = "decimal(22,3)"
-DATA_END = "2025-12-31"
+DATA_END = X.DATA_END
 PROBLEM = (X.CANCELLED, X.REFUNDED)
 
 

@@ -15,7 +15,7 @@ from tillroll.operators import quality as Q
 from tillroll.sources import schemas
 from tillroll.sources.star import read_flat_transactions, read_star
 
-DATA_END = "2025-12-31"
+DATA_END = X.DATA_END
 
 
 def table_volumes(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from tillroll.sources import schemas
 from tillroll.sources.storage import fresh_dir
 from tillroll.streaming.status_feed import _read_or_none, _source_of
 
-DATA_END = "2025-12-31"
+DATA_END = X.DATA_END
 # The partition column is typed so month text is never read back as a date.
 TABLE_SCHEMA = StructType([*schemas.ORDERS.fields, StructField("order_month", StringType())])
 
