@@ -16,9 +16,9 @@ from tillroll.sources.star import Star
 def dedupe_by_key(df: DataFrame, *keys: str) -> DataFrame:
     """One row per key.  Copies of a key are identical, so any survivor is right.
 
-    This is a grouped aggregate with a map-side partial step, so a hot key is
-    collapsed before the shuffle.  For large tables whose copies are rare,
-    `unique_orders` and `unique_customers` shuffle first instead.
+    This is a grouped aggregate with a map-side partial step: every task
+    collapses its own copies before the shuffle, so even a key copied into a
+    third of all rows sends at most one row per task.
     """
     return df.dropDuplicates(list(keys))
 
@@ -45,9 +45,9 @@ def fill_gender(customers: DataFrame) -> DataFrame:
 
 
 def unique_customers(customers: DataFrame) -> DataFrame:
-    """One row per customer_id, hash-partitioned on customer_id, so joins to
-    per-customer aggregates need no further exchange of the dimension."""
-    return customers.repartition("customer_id").dropDuplicates(["customer_id"])
+    """One row per customer_id.  The result is hash-partitioned on
+    customer_id, so joins to per-customer aggregates reuse it."""
+    return dedupe_by_key(customers, "customer_id")
 
 
 def clean_customers(customers: DataFrame) -> DataFrame:
@@ -76,23 +76,17 @@ def fix_line_amounts(items: DataFrame) -> DataFrame:
 def clean_items(items: DataFrame) -> DataFrame:
     """One row per order_item_id with fixed signs and recomputed amounts.
 
-    The lines are hash-partitioned on order_id first and deduplicated on
-    (order_id, order_item_id), which is the same as deduplicating on the line
-    id because copies are identical.  The later join to orders and any
-    aggregate per order reuse that partitioning instead of shuffling again.
+    Copies collapse map-side before the shuffle.  Callers then sum lines per
+    order (or per product) before joining, so the join moves one partial row
+    per order and task rather than every line.
     """
-    lines = items.repartition("order_id").dropDuplicates(["order_id", "order_item_id"])
-    return fix_line_amounts(lines)
+    return fix_line_amounts(dedupe_by_key(items, "order_item_id"))
 
 
 def unique_orders(orders: DataFrame) -> DataFrame:
-    """One row per order_id, hash-partitioned on order_id.
-
-    Copies are rare, so a map-side partial aggregate would only add a sort;
-    shuffling first lets the deduplication and the later join to lines share
-    one partitioning.
-    """
-    return orders.repartition("order_id").dropDuplicates(["order_id"])
+    """One row per order_id.  The result is hash-partitioned on order_id, so
+    joins to per-order line sums (also keyed by order_id) reuse it."""
+    return dedupe_by_key(orders, "order_id")
 
 
 def attach_store_type(orders: DataFrame, stores: DataFrame) -> DataFrame:

@@ -24,8 +24,9 @@ def order_lines(star: Star, how: str = "inner", orders: DataFrame | None = None)
     """Cleaned lines (one per id) with their order's columns.
 
     `how="inner"` keeps lines of existing orders; `"left"` keeps orphans with
-    NULL order columns.  Both sides are hash-partitioned on order_id by their
-    deduplication, so the join adds no exchange of its own.
+    NULL order columns.  Prefer `per_order_lines` when order-level sums are
+    enough: a line-level join moves every line once more on order_id (a hot
+    order is split by adaptive skew-join handling).
     """
     o = C.unique_orders(star.orders) if orders is None else orders
     lines = C.clean_items(star.items)
