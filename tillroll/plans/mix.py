@@ -363,3 +363,34 @@ def product_matrix(spark: SparkSession, folder: str) -> DataFrame:
         X.round_ratio(X.cents(F.col("revenue") - F.col("cost")) * 100, X.cents("revenue"), 1).alias("margin_pct"),
         "rank_in_parent",
     )
+
+
+def product_launch_ramp(spark: SparkSession, folder: str, months: int = 12) -> DataFrame:
+    """Completed revenue of products in their first twelve months after
+    launch, per category and month since launch, for products launched
+    within the order history (so every ramp starts at month 0).
+
+    launched_products counts the category's products launched in that span;
+    avg_revenue_per_launch divides the month's revenue by it.
+    """
+    star = read_star(spark, folder)
+    lines = completed_lines(star).where(F.col("order_date") <= F.lit(DATA_END).cast("date"))
+    per = lines.groupBy("product_id", X.month_index("order_date").alias("mi")).agg(F.sum("line_total").alias("revenue"))
+    first_mi = C.unique_orders(star.orders).agg(F.min(X.month_index("order_date")).alias("_first"))
+    products = X.with_scalars(
+        C.clean_products(star.products).where(F.col("launch_date").isNotNull()).select(
+            "product_id", "category", X.month_index("launch_date").alias("_launch")
+        ),
+        first_mi,
+    ).where((F.col("_launch") >= F.col("_first")) & (F.col("_launch") <= X.month_index(F.lit(DATA_END).cast("date"))))
+    cohort = products.groupBy("category").agg(F.count(F.lit(1)).alias("launched_products"))
+    j = per.join(products, "product_id").withColumn("months_since_launch", (F.col("mi") - F.col("_launch")).cast("int"))
+    j = j.where(F.col("months_since_launch").between(0, months - 1))
+    g = j.groupBy("category", "months_since_launch").agg(
+        F.count(F.lit(1)).alias("products_selling"), F.sum("revenue").alias("revenue")
+    ).join(cohort, "category")
+    return g.select(
+        "category", "months_since_launch", F.col("launched_products").cast("bigint").alias("launched_products"),
+        F.col("products_selling").cast("bigint").alias("products_selling"), F.col("revenue").cast(REV).alias("revenue"),
+        X.round_ratio(X.cents("revenue"), F.col("launched_products") * 100, 2).alias("avg_revenue_per_launch"),
+    )

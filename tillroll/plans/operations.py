@@ -240,3 +240,32 @@ def store_region_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return j.groupBy("store_region", "customer_region").agg(
         F.sum("revenue").cast(REV).alias("revenue"), F.sum("orders").cast("bigint").alias("orders")
     )
+
+
+def store_opening_cohorts(spark: SparkSession, folder: str, months: int = 12) -> DataFrame:
+    """Completed revenue and orders of each store in its first twelve months
+    after opening, for stores opened within the order history; months that
+    have passed without sales are 0, months not reached yet are absent."""
+    star = read_star(spark, folder)
+    o = facts.completed(C.unique_orders(star.orders)).where(F.col("order_date") <= F.lit(DATA_END).cast("date"))
+    per_order = facts.per_order_lines(C.clean_items(star.items))
+    per = o.join(per_order, "order_id", "left").groupBy("store_id", X.month_index("order_date").alias("mi")).agg(
+        F.coalesce(F.sum("revenue"), F.lit(0)).alias("revenue"), F.count(F.lit(1)).alias("orders")
+    )
+    span = C.unique_orders(star.orders).where(F.col("order_date") <= F.lit(DATA_END).cast("date")).agg(
+        F.min(X.month_index("order_date")).alias("_first"), F.max(X.month_index("order_date")).alias("_last")
+    )
+    stores = X.with_scalars(
+        star.stores.select("store_id", "store_type", X.month_index("open_date").alias("_open")), span
+    ).where((F.col("_open") >= F.col("_first")) & (F.col("_open") <= F.col("_last")))
+    cells = stores.withColumn("months_since_open", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+    cells = cells.where(F.col("_open") + F.col("months_since_open") <= F.col("_last")).withColumn(
+        "mi", F.col("_open") + F.col("months_since_open")
+    )
+    j = cells.join(per, ["store_id", "mi"], "left")
+    return j.select(
+        "store_id", "store_type", F.col("months_since_open").cast("int").alias("months_since_open"),
+        X.month_label(X.month_of_index("mi")).alias("order_month"),
+        F.coalesce("revenue", F.lit(0)).cast(REV).alias("revenue"),
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+    )
