@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tillroll.functions import exprs as X
 from tillroll.operators import cleaning as C
 from tillroll.operators import facts
-from tillroll.sources.star import Star, read_star
+from tillroll.sources.star import Star, read_star, read_status_changes
+from tillroll.streaming.status_feed import valid_changes
 
 REV = "decimal(22,2)"
 SHIP = "decimal(22,3)"
@@ -269,3 +270,43 @@ def store_opening_cohorts(spark: SparkSession, folder: str, months: int = 12) ->
         F.coalesce("revenue", F.lit(0)).cast(REV).alias("revenue"),
         F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
     )
+
+
+def refund_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payment method: orders that received a Refunded status change, and
+    the mean and exact median days from the order date to the first such
+    change (UTC date).  Changes are read as in the status merge: trimmed,
+    any case, each change_id once."""
+    star = read_star(spark, folder)
+    refunds = valid_changes(read_status_changes(spark, folder)).where(F.col("status") == X.REFUNDED)
+    first = refunds.groupBy("order_id").agg(F.min("changed_at").alias("_at"))
+    o = C.unique_orders(star.orders).select("order_id", "order_date", "payment_method").join(first, "order_id")
+    o = o.withColumn("lag_days", F.datediff(X.utc_date("_at"), "order_date"))
+    g = o.groupBy("payment_method").agg(
+        F.count(F.lit(1)).alias("refunded_orders"),
+        F.sum("lag_days").alias("_sum"),
+        # Lags are whole days, so each method's exact median holds few distinct values.
+        F.percentile("lag_days", 0.5).alias("median_lag_days"),
+    )
+    return g.select(
+        "payment_method",
+        F.col("refunded_orders").cast("bigint").alias("refunded_orders"),
+        X.round_ratio(F.col("_sum"), F.col("refunded_orders"), 2).alias("avg_lag_days"),
+        F.col("median_lag_days").cast("double").alias("median_lag_days"),
+    )
+
+
+def status_change_sources(spark: SparkSession, folder: str, late_days: int = 3) -> DataFrame:
+    """Per feed source: distinct status changes, their share of all changes,
+    and how many arrived more than three days after they happened."""
+    c = C.dedupe_by_key(read_status_changes(spark, folder), "change_id")
+    late = F.col("received_at") > F.col("changed_at") + F.expr(f"INTERVAL {late_days} DAYS")
+    g = c.groupBy("source").agg(F.count(F.lit(1)).alias("changes"), F.count_if(late).alias("late_changes"))
+    total = F.sum("changes").over(Window.partitionBy())
+    return g.select(
+        "source",
+        F.col("changes").cast("bigint").alias("changes"),
+        X.round_ratio(F.col("changes") * 100, total, 1).alias("pct_of_changes"),
+        F.col("late_changes").cast("bigint").alias("late_changes"),
+        X.round_ratio(F.col("late_changes") * 100, F.col("changes"), 1).alias("late_pct"),
+    )
