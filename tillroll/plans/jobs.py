@@ -18,7 +18,7 @@ from tillroll.functions import exprs as X
 from tillroll.operators import cleaning as C
 from tillroll.operators import quality as Q
 from tillroll.operators.outliers import flag_outliers, iqr_bounds
-from tillroll.plans import cleaned, customers, quality
+from tillroll.plans import cleaned, customers, dashboard, mix, operations, quality, sales
 from tillroll.sources import schemas
 from tillroll.sources.star import Star, read_flat_transactions, read_star, read_table, write_table
 from tillroll.sources.storage import fresh_dir
@@ -274,8 +274,6 @@ def export_star_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_datasets(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The date table, the measures and the dataset behind each visual."""
-    from tillroll.plans import dashboard, mix, operations, sales
-
     return {
         "date_dimension": cleaned.date_dimension(spark, folder),
         "kpi_measures": dashboard.kpi_measures(spark, folder),
