@@ -394,3 +394,24 @@ def product_launch_ramp(spark: SparkSession, folder: str, months: int = 12) -> D
         F.col("products_selling").cast("bigint").alias("products_selling"), F.col("revenue").cast(REV).alias("revenue"),
         X.round_ratio(X.cents("revenue"), F.col("launched_products") * 100, 2).alias("avg_revenue_per_launch"),
     )
+
+
+def margin_leakage_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brand: completed revenue at the prices paid and at list price, the
+    gap between them, and the gross margin at each (1 dp).  Lines are summed
+    per product first; list revenue is units times the product's list price."""
+    star = read_star(spark, folder)
+    per = completed_lines(star).groupBy("product_id").agg(
+        F.sum("line_total").alias("paid"), F.sum("line_cost").alias("cost"), F.sum("quantity").alias("units")
+    )
+    per = facts.with_product(per, star.products, ("brand", "unit_price"))
+    per = per.withColumn("list", (F.col("units") * F.col("unit_price")).cast("decimal(22,2)"))
+    g = per.groupBy("brand").agg(F.sum("paid").alias("paid"), F.sum("list").alias("list"), F.sum("cost").alias("cost"))
+    return g.select(
+        "brand",
+        F.col("paid").cast(REV).alias("paid_revenue"),
+        F.col("list").cast(REV).alias("list_revenue"),
+        (F.col("list") - F.col("paid")).cast(REV).alias("price_leakage"),
+        X.round_ratio(X.cents(F.col("paid") - F.col("cost")) * 100, X.cents("paid"), 1).alias("paid_margin_pct"),
+        X.round_ratio(X.cents(F.col("list") - F.col("cost")) * 100, X.cents("list"), 1).alias("list_margin_pct"),
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import exprs as X
 from tillroll.operators import cleaning as C
 from tillroll.operators import facts
+from tillroll.plans.mix import discount_tier
 from tillroll.sources.star import Star, read_star, read_status_changes
 from tillroll.streaming.status_feed import valid_changes
 
@@ -310,3 +311,14 @@ def status_change_sources(spark: SparkSession, folder: str, late_days: int = 3)
         F.col("late_changes").cast("bigint").alias("late_changes"),
         X.round_ratio(F.col("late_changes") * 100, F.col("changes"), 1).alias("late_pct"),
     )
+
+
+def cancellation_after_discount(spark: SparkSession, folder: str) -> DataFrame:
+    """Per discount tier (absolute discount; NULL left out): orders of every
+    status and the share cancelled or refunded, to see whether deeply
+    discounted orders come back more often."""
+    o = C.unique_orders(read_star(spark, folder).orders).where(F.col("discount_amount").isNotNull())
+    g = o.groupBy(discount_tier(F.abs("discount_amount")).alias("discount_tier")).agg(
+        F.count(F.lit(1)).alias("orders"), F.count_if(F.col("order_status").isin(*PROBLEM)).alias("problem_orders")
+    )
+    return g.withColumn("problem_rate_pct", X.round_ratio(F.col("problem_orders") * 100, F.col("orders"), 1))
