@@ -87,3 +87,14 @@ def test_status_merge_picks_up_new_orders(spark, sf001):
     got = status_feed.read_current_orders(spark, path)
     expected = status_feed.current_orders_of(star.orders, changes)
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_orders_ingest_quarantines_future_dates(spark, sf01):
+    from conftest import duck
+
+    src = _split(os.path.join(sf01, "fact_orders.parquet"), 3)
+    target = tempfile.mkdtemp(prefix="run-ingest-")
+    order_ingest.run_orders_ingest(spark, src, target, files_per_batch=1)
+    quarantined = spark.read.parquet(os.path.join(target, "quarantine"))
+    expected = duck(sf01, "SELECT count(DISTINCT order_id) AS n FROM fact_orders WHERE order_date > DATE '2025-12-31'")["n"][0]
+    assert quarantined.count() == quarantined.select("order_id").distinct().count() == expected
