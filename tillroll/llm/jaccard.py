@@ -26,6 +26,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,9 @@ MOST_FREQUENT = 1 << 22
 COUNTED_AT_ONCE = 1 << 22
 # Sets and shingles in one block of a cluster.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 19
+# Bits of the bitmap that marks documents whose shingles are needed: 8 MB.  A
+# crowded bitmap lets more documents pass, which costs time and changes nothing.
+MARK_BITS = 26
 # Members of the inverted matrix counted at once.
 COLUMNS = 4096
 
@@ -131,15 +135,16 @@ def _hubs(key: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def _contracted(keys: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
-    """One row (key, set a) per key, and a row (null, a, b) for each further set b with it."""
+    """One row (key, set a, null) per key, and a row (any key, a, b) for each further set b with it."""
     key, own, hub = _hubs(np.concatenate(keys), np.concatenate(ids))
     first = hub == np.arange(len(hub))
     pairs = np.unique(np.stack([own[hub], own])[:, ~first & (own != own[hub])], axis=1)
+    alone, tied = np.zeros(first.sum(), bool), np.ones(pairs.shape[1], bool)
     return pa.RecordBatch.from_arrays(
         [
-            pa.array(np.concatenate([key[first], np.zeros(pairs.shape[1], key.dtype)]), pa.int64(), mask=np.arange(first.sum() + pairs.shape[1]) >= first.sum()),
+            pa.array(np.concatenate([key[first], pairs[1]])),  # ties spread by their second set
             pa.array(np.concatenate([own[first], pairs[0]])),
-            pa.array(np.concatenate([own[first], pairs[1]])),
+            pa.array(np.concatenate([own[first], pairs[1]]), mask=np.concatenate([~alone, ~tied])),
         ],
         ["key", "a", "b"],
     )
@@ -185,25 +190,42 @@ def _keys(size: int, threshold: int, limit: int, frequent):
 
 
 def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Scan the inverted lists of a partition: each set is tied to the smallest one with the same key."""
-    held = [(b["key"].to_numpy(), b["a"].to_numpy()) for b in batches]
-    if held:
-        _, own, hub = _hubs(*map(np.concatenate, zip(*held)))
-        pairs = np.unique(np.stack([own[hub], own])[:, own != own[hub]], axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+    """Scan the inverted lists of a partition: each set is tied to the smallest one with the same key.
 
-
-def _sets(size: int):
-    """The shingles of texts by the id of their set; a text with another set than expected is left out."""
+    Rows that hold a tie already pass.
+    """
+    keys, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for batch in batches:
+        tied = batch["b"].is_valid()
+        yield batch.filter(tied).select(["a", "b"])
+        rest = batch.filter(pc.invert(tied))
+        keys.append(rest["key"].to_numpy())
+        ids.append(rest["a"].to_numpy())
+    _, own, hub = _hubs(np.concatenate(keys), np.concatenate(ids))
+    pairs = np.unique(np.stack([own[hub], own])[:, own != own[hub]], axis=1)
+    yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+
+
+def _mark(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the hashed `doc_id` of every row set."""
+    bit = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - MARK_BITS)
+    marked = ids.select(bit.alias("bit")).selectExpr("cast(bit div 64 as int) as word", "shiftleft(1L, cast(bit % 64 as int)) as bits")
+    marked = marked.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    words = np.zeros(1 << (MARK_BITS - 6), np.uint64)
+    words[marked["word"].to_numpy()] = marked["bits"].to_numpy().view(np.uint64)
+    return words
+
+
+def _sets(size: int, marks):
+    """The shingles of the documents whose bit is marked; a few others may slip in."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = marks.value
         for block in text_blocks(batches):
+            bit = block["bit"].to_numpy()
+            block = block.filter(pa.array((words[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1) == 1))
             sets = list(shingle_sets(block["text"], size))
-            rows = [i for i, (s, own) in enumerate(zip(sets, block["set_id"].to_pylist())) if set_id(s) == own]
-            yield pa.RecordBatch.from_arrays(
-                [block["cell"].take(pa.array(rows, pa.int64())), block["set_id"].take(pa.array(rows, pa.int64())), pa.array([sets[i].tobytes() for i in rows], pa.binary())],
-                ["cell", "set_id", "shingles"],
-            )
+            yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["set_id", "shingles"])
 
     return run
 
@@ -241,7 +263,7 @@ def _links(threshold: int):
 
 
 def _cells(clusters: DataFrame) -> DataFrame:
-    """Deal the sets (cluster, set_id, n, doc_id) to cells so that any two of a cluster meet in one.
+    """Deal the sets (cluster, set_id, n) to cells so that any two of a cluster meet in one.
 
     A cluster of g blocks has a cell for each two blocks; most have one block.
     """
@@ -250,7 +272,7 @@ def _cells(clusters: DataFrame) -> DataFrame:
     )
     dealt = clusters.join(stored(total, "clusters"), "cluster").withColumn("side", F.expr("pmod(xxhash64(set_id), g)"))
     return dealt.withColumn("other", F.explode(F.expr("sequence(0L, g - 1)"))).select(
-        "doc_id", "set_id", F.xxhash64("cluster", F.least("side", "other"), F.greatest("side", "other")).alias("cell")
+        "set_id", F.xxhash64("cluster", F.least("side", "other"), F.greatest("side", "other")).alias("cell")
     )
 
 
@@ -283,12 +305,13 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: int = 80) ->
     frequent = sc.broadcast((shingle[order], counts["n"].to_numpy()[order]))
 
     with_id = texts.where("doc_id is not null").select("text")
-    keys = stored(with_id.mapInArrow(_keys(size, threshold, limit, frequent), "key long, a long, b long"), "keys")
-    shared = keys.where("key is not null").select("key", "a").repartition("key").mapInArrow(_shared_keys, "a long, b long")
-    clusters = components(keys.where("key is null").select("a", "b").unionByName(shared))
+    keys = with_id.mapInArrow(_keys(size, threshold, limit, frequent), "key long, a long, b long")
+    clusters = components(keys.repartition("key").mapInArrow(_shared_keys, "a long, b long"))
 
-    cells = _cells(clusters.select(F.col("id").alias("set_id"), F.col("component").alias("cluster")).join(classes, "set_id"))
-    sets = texts.join(cells, "doc_id").select("text", "set_id", "cell").mapInArrow(_sets(size), "cell long, set_id long, shingles binary")
+    members = stored(clusters.select(F.col("id").alias("set_id"), F.col("component").alias("cluster")).join(classes, "set_id"), "clusters")
+    marks = sc.broadcast(_mark(members))
+    marked = texts.select("text", F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - MARK_BITS).alias("bit"))
+    sets = marked.mapInArrow(_sets(size, marks), "set_id long, shingles binary").join(_cells(members), "set_id")
     groups = components(sets.groupBy("cell").applyInArrow(_links(threshold), "a long, b long"))
 
     linked = classes.join(groups.withColumnRenamed("id", "set_id"), "set_id")
