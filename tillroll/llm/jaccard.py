@@ -11,8 +11,12 @@ members hold too.  That gives exact keys for finding partners:
 
 Pairs of shingles are selective but their number grows with the square of the
 size; the size where one way gets dearer than the other is the boundary.
-Rare shingles come first in the global order, so passages that many documents
-share are hardly ever keys.
+
+The global order puts shingles with a small hash first, and among them those
+that few sets have.  So tasks first find out which small-hashed shingles are
+shared.  Most texts have enough shingles of their own to fill their first places;
+these can't link with anything and are done.  Passages that many documents share
+are hardly ever keys.
 
 Sets that share a key gather in clusters.  Inside a cluster all overlaps are
 counted exactly, in blocks of bounded size, and the links that hold define the
@@ -26,18 +30,15 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components, smallest_reachable
 from tillroll.llm.tables import read_table, stored
-from tillroll.llm.words import HashIndex, Windows, split_words, text_blocks
+from tillroll.llm.words import Windows, split_words, text_blocks
 
-# The list of frequent shingles holds at most this many: each is at least this share of all.
-MOST_FREQUENT = 1 << 22
-# Shingles that a task counts at a time.
-COUNTED_AT_ONCE = 1 << 22
+# Shingles with a hash below this come first in the global order: a third of all.
+EARLY = np.uint64((1 << 64) // 3)
 # Sets and shingles in one block of a cluster.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 19
 # Bits of the bitmap that marks documents whose shingles are needed: 8 MB.  A
@@ -64,43 +65,21 @@ def set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _frequent(hashes: list[np.ndarray]) -> pa.RecordBatch:
-    """Shingles that several of these sets share, with their number."""
-    shingle, count = np.unique(np.concatenate(hashes), return_counts=True)
-    many = count >= 4
-    return _profile_rows(shingle=shingle[many].view(np.int64), n=count[many])
-
-
-_PROFILE = pa.schema([("doc_id", pa.int64()), ("set_id", pa.int64()), ("shingle", pa.int64()), ("n", pa.int64())])
-
-
-def _profile_rows(**columns) -> pa.RecordBatch:
-    rows = len(columns["n"])
-    return pa.RecordBatch.from_arrays(
-        [pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(rows, f.type) for f in _PROFILE], schema=_PROFILE
-    )
-
-
 def _profiles(size: int):
-    """Per document its set's id and size; and the shingles that are frequent in the task."""
+    """Per document its set's id, its number of shingles, and how many of these are early."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        held: list[np.ndarray] = []
         for block in text_blocks(batches):
-            ids, sizes = [], []
-            for shingles in shingle_sets(block["text"], size):
-                ids.append(set_id(shingles) if len(shingles) else None)
-                sizes.append(len(shingles))
-                if ids[-1] not in seen:
-                    seen.add(ids[-1])
-                    held.append(shingles)
-            yield _profile_rows(doc_id=block["doc_id"], set_id=ids, n=sizes)
-            if sum(map(len, held)) >= COUNTED_AT_ONCE:
-                yield _frequent(held)
-                held, seen = [], set()
-        if held:
-            yield _frequent(held)
+            sets = list(shingle_sets(block["text"], size))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    block["doc_id"],
+                    pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array([np.searchsorted(s, EARLY) for s in sets], pa.int64()),
+                ],
+                ["doc_id", "set_id", "n", "early"],
+            )
 
     return run
 
@@ -125,40 +104,25 @@ def boundary(sizes: np.ndarray, sets: np.ndarray, threshold: int, scan_cost: flo
     return min(costs, key=costs.get, default=1)
 
 
-def _hubs(key: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order by key; for each row the smallest set with that key, and whether it is the first such row."""
+def _by_key(key: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys and sets ordered by both, without repeats, and for each row the first row with its key."""
     order = np.lexsort((ids, key))
     key, ids = key[order], ids[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (ids[1:] != ids[:-1])
+    key, ids = key[new], ids[new]
     first = np.ones(len(key), bool)
     first[1:] = key[1:] != key[:-1]
     return key, ids, np.flatnonzero(first)[np.cumsum(first) - 1]
 
 
-def _contracted(keys: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
-    """One row (key, set a, null) per key, and a row (any key, a, b) for each further set b with it."""
-    key, own, hub = _hubs(np.concatenate(keys), np.concatenate(ids))
-    first = hub == np.arange(len(hub))
-    pairs = np.unique(np.stack([own[hub], own])[:, ~first & (own != own[hub])], axis=1)
-    alone, tied = np.zeros(first.sum(), bool), np.ones(pairs.shape[1], bool)
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.concatenate([key[first], pairs[1]])),  # ties spread by their second set
-            pa.array(np.concatenate([own[first], pairs[0]])),
-            pa.array(np.concatenate([own[first], pairs[1]]), mask=np.concatenate([~alone, ~tied])),
-        ],
-        ["key", "a", "b"],
-    )
-
-
-def _keys(size: int, threshold: int, limit: int, frequent):
-    """The keys of each set, contracted: a key that many sets of a task share leaves it once."""
+def _postings(size: int, threshold: int):
+    """The first shingles of each set, as rows (key, set_id)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle, count = frequent.value
-        index = HashIndex(shingle)
         seen: set[int] = set()
-        keys, ids, held = [], [], 0
         for block in text_blocks(batches):
+            keys, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for shingles in shingle_sets(block["text"], size):
                 n, out = len(shingles), _allowed(len(shingles), threshold)
                 if 100 * n < threshold * (n + 1) and not out:
@@ -167,41 +131,62 @@ def _keys(size: int, threshold: int, limit: int, frequent):
                 if own in seen:
                     continue
                 seen.add(own)
-                at, which = index.find(shingles)
-                rank = np.zeros(n, np.int64)
-                rank[at] = count[which]
-                first = shingles[np.argsort(rank, kind="stable")[: out + 2]]
-                if 100 * n >= threshold * limit:
-                    keys.append(first[: out + 1])
-                    ids.append(np.full(len(keys[-1]), own))
-                    held += len(keys[-1])
-                if n < limit:
-                    i, j = np.triu_indices(len(first), 1)
-                    keys.append(first[i] * np.uint64(3) + first[j] * np.uint64(5))
-                    ids.append(np.full(len(keys[-1]), own))
-                    held += len(keys[-1])
-            if held >= COUNTED_AT_ONCE:
-                yield _contracted([k.view(np.int64) for k in keys], ids)
-                keys, ids, held, seen = [], [], 0, set()
-        if keys:
-            yield _contracted([k.view(np.int64) for k in keys], ids)
+                keys.append(shingles[: max(np.searchsorted(shingles, EARLY), out + 2)])
+                ids.append(np.full(len(keys[-1]), own))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "set_id"])
 
     return run
 
 
-def _shared_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Scan the inverted lists of a partition: each set is tied to the smallest one with the same key.
+def _gathered(batches: Iterable[pa.RecordBatch], *columns: str) -> list[np.ndarray]:
+    held = [[b[c].to_numpy(zero_copy_only=False) for c in columns] for b in batches if b.num_rows]
+    return [np.concatenate(c) for c in zip(*held)] if held else [np.zeros(0, np.int64) for _ in columns]
 
-    Rows that hold a tie already pass.
-    """
-    keys, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for batch in batches:
-        tied = batch["b"].is_valid()
-        yield batch.filter(tied).select(["a", "b"])
-        rest = batch.filter(pc.invert(tied))
-        keys.append(rest["key"].to_numpy())
-        ids.append(rest["a"].to_numpy())
-    _, own, hub = _hubs(np.concatenate(keys), np.concatenate(ids))
+
+def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (key, set_id, holders) of a partition's shingles that more than one set has."""
+    key, own = _gathered(batches, "key", "set_id")
+    key, own, hub = _by_key(key, own)
+    holders = np.bincount(hub, minlength=len(hub))[hub]
+    many = holders > 1
+    yield pa.RecordBatch.from_arrays([pa.array(key[many]), pa.array(own[many]), pa.array(holders[many])], ["key", "set_id", "holders"])
+
+
+def _keys(threshold: int, limit: int):
+    """From each set's shared shingles the keys among its first places, as rows (key, set_id)."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, key, n, early, holders = _gathered(batches, "set_id", "key", "n", "early", "holders")
+        key = key.view(np.uint64)
+        order = np.lexsort((key, np.where(key < EARLY, holders, np.iinfo(np.int64).max), own))
+        own, key, n, early = own[order], key[order], n[order], early[order]
+        is_early = key < EARLY
+        starts = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if len(own) else np.zeros(0, np.int64)
+        keys, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for first, last in zip(starts, np.append(starts[1:], len(own))):
+            size, places = n[first], _allowed(n[first], threshold)
+            shared_early = int(is_early[first:last].sum())
+            lone = early[first] - shared_early  # these come before all shared ones
+            made = []
+            for k, wanted in ((1, 100 * size >= threshold * limit), (2, size < limit)):
+                here = np.concatenate(
+                    [key[first : first + min(shared_early, max(0, places + k - lone))], key[first + shared_early : last][: max(0, places + k - early[first])]]
+                )
+                if wanted and k == 2:
+                    i, j = np.triu_indices(len(here), 1)
+                    here = here[i] * np.uint64(3) + here[j] * np.uint64(5)
+                if wanted:
+                    made.append(here)
+            keys += made
+            ids += [np.full(len(m), own[first]) for m in made]
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "set_id"])
+
+    return run
+
+
+def _ties(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scan the inverted lists of a partition: each set is tied to the smallest one with the same key."""
+    _, own, hub = _by_key(*_gathered(batches, "key", "set_id"))
     pairs = np.unique(np.stack([own[hub], own])[:, own != own[hub]], axis=1)
     yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
@@ -290,23 +275,17 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: int = 80) ->
     """
     sc = documents.sparkSession.sparkContext
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    profile = stored(texts.mapInArrow(_profiles(size), "doc_id long, set_id long, shingle long, n long"), "profiles")
-    of_docs = profile.where("shingle is null").select("doc_id", "set_id", "n")
+    of_docs = stored(texts.mapInArrow(_profiles(size), "doc_id long, set_id long, n long, early long"), "profiles")
     classes = of_docs.where("set_id is not null and doc_id is not null").groupBy("set_id")
-    classes = stored(classes.agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n")), "sets")
-
-    by_size = classes.groupBy(F.least("n", F.lit(1024)).alias("n")).agg(F.count("*").alias("sets"), F.sum("n").alias("total")).toArrow()
-    total = sum(by_size["total"].to_pylist())
+    classes = stored(classes.agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n"), F.min("early").alias("early")), "sets")
+    by_size = classes.groupBy(F.least("n", F.lit(1024)).alias("n")).agg(F.count("*").alias("sets")).toArrow()
     limit = boundary(by_size["n"].to_numpy(), by_size["sets"].to_numpy(), threshold)
-    counts = profile.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n"))
-    counts = counts.where(F.col("n") * MOST_FREQUENT >= total).toArrow()
-    shingle = counts["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(shingle)
-    frequent = sc.broadcast((shingle[order], counts["n"].to_numpy()[order]))
-
-    with_id = texts.where("doc_id is not null").select("text")
-    keys = with_id.mapInArrow(_keys(size, threshold, limit, frequent), "key long, a long, b long")
-    clusters = components(keys.repartition("key").mapInArrow(_shared_keys, "a long, b long"))
+
+    postings = texts.where("doc_id is not null").select("text").mapInArrow(_postings(size, threshold), "key long, set_id long")
+    shared = postings.repartition("key").mapInArrow(_shared, "key long, set_id long, holders long")
+    shared = shared.join(classes.select("set_id", "n", "early"), "set_id").repartition("set_id")
+    keys = shared.mapInArrow(_keys(threshold, limit), "key long, set_id long")
+    clusters = components(keys.repartition("key").mapInArrow(_ties, "a long, b long"))
 
     members = stored(clusters.select(F.col("id").alias("set_id"), F.col("component").alias("cluster")).join(classes, "set_id"), "clusters")
     marks = sc.broadcast(_mark(members))
