@@ -43,9 +43,12 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.starts)
 
+    def hashes_of_vocabulary(self) -> np.ndarray:
+        return hash_strings(self.vocabulary)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash per word."""
-        return hash_strings(self.vocabulary)[self.codes]
+        return self.hashes_of_vocabulary()[self.codes]
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
