@@ -25,8 +25,6 @@ from tillroll.llm.words import FOLD_CASE, mixed, split_words, text_blocks, trans
 
 # Longest context in bytes.
 ORDER = 6
-# What each run's count gives up for the bytes that never followed its context.
-DISCOUNT = 0.75
 # At most this many runs of each length, and this many words, go to the tasks.
 RUNS, WORDS = 1 << 22, 1 << 20
 # Texts end with this byte; between words stands one space.
@@ -107,7 +105,7 @@ class Trie:
     def __init__(self, runs: list[tuple[np.ndarray, np.ndarray]]):
         """runs[k]: the runs of k + 1 bytes and their counts; the end of each known run is known too."""
         self.runs = [HashTable(run) for run, _ in runs]
-        self.log_count = [np.log10(count - DISCOUNT) for _, count in runs]
+        self.log_count = [np.log10(count) for _, count in runs]
         self.contexts, self.own, self.escape, self.rest, self.onward = [], [], [], [], []
         shorter = None
         for k, (run, count) in enumerate(runs):
@@ -115,16 +113,16 @@ class Trie:
             total, kinds = np.bincount(of, count, len(context)), np.bincount(of, minlength=len(context))
             table = HashTable(context)
             self.contexts.append(table)
-            self.own.append(np.log10(total))
-            self.escape.append(np.log10(DISCOUNT * kinds / total))
+            self.own.append(np.log10(total + kinds))
+            self.escape.append(np.log10(kinds / (total + kinds)))
             if shorter is not None:  # what the next shorter context has left once these bytes are excluded
                 last_total, last_kinds, last_count = shorter
                 up = self.contexts[k - 1].find(_cut(context, k - 1))
                 excluded = np.bincount(of, last_count[self.runs[k - 1].find(_cut(run, k))], len(context))
                 new = last_kinds[up] - kinds
-                rest = np.maximum(last_total[up] - excluded, 1)
+                rest = np.maximum(last_total[up] - excluded + new, 1)
                 self.rest.append(np.log10(rest))
-                self.onward.append(np.where(new > 0, np.log10(DISCOUNT * np.maximum(new, 1) / rest), 0.0))
+                self.onward.append(np.where(new > 0, np.log10(np.maximum(new, 1) / rest), 0.0))
             else:
                 self.rest.append(None)
                 self.onward.append(None)
