@@ -51,7 +51,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = links.select("a", "b").where("a is not null and b is not null and a <> b")
     stars = links.mapInArrow(_stars, "a long, b long")
-    both = stored(stars.select(F.inline(F.expr("array(struct(a, b), struct(b as a, a as b))"))).distinct(), "links")
+    both = stored(stars.distinct().select(F.inline(F.expr("array(struct(a, b), struct(b as a, a as b))"))), "links")
     labels = both.groupBy(F.col("a").alias("id")).agg(F.least("id", F.min("b")).alias("label"))
     labels = stored(labels, "labels")
     while True:
