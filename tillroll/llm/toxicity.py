@@ -26,7 +26,7 @@ NGRAMS = (3, 4, 5)
 BUCKET_BITS = 18
 DIMENSIONS = 4
 # The model is fitted on at most this many labelled texts, picked by a hash of their id.
-FITTED_TEXTS = 8000
+FITTED_TEXTS = 4000
 # Standard errors by which an n-gram's use must differ between the labels.
 SIGNIFICANT = 5
 ROUNDS, RATE, DECAY = 300, 0.05, 1e-3
@@ -97,9 +97,9 @@ def fit(labels: np.ndarray, buckets: np.ndarray, weights: np.ndarray, starts: np
     an embedding; the rest would let the model learn single texts by heart.
     """
     n, share, size = len(labels), labels.mean(), 1 << BUCKET_BITS
-    text = np.repeat(np.arange(n), np.diff(starts))
-    spread = np.sqrt(np.bincount(buckets, weights.astype(np.float64) ** 2, size) / n)
-    drift = np.abs(np.bincount(buckets, weights * (labels[text] - share), size)) / n
+    text = np.repeat(np.arange(n, dtype=np.int32), np.diff(starts))
+    spread = np.sqrt(np.bincount(buckets, weights**2, size) / n)
+    drift = np.abs(np.bincount(buckets, weights * (labels - share).astype(np.float32)[text], size)) / n
     differs = drift > SIGNIFICANT * spread * np.sqrt(share * (1 - share) / n)
     keep = differs[buckets]
     text, buckets = text[keep], buckets[keep]
