@@ -26,7 +26,7 @@ from tillroll.llm.words import FOLD_CASE, mixed, split_words, text_blocks, trans
 # Longest context in bytes.
 ORDER = 6
 # At most this many runs of each length, and this many words, go to the tasks.
-RUNS, WORDS = 1 << 22, 1 << 20
+RUNS, WORDS = 1 << 20, 1 << 20
 # Texts end with this byte; between words stands one space.
 END = 10
 _TO_SPACES = FOLD_CASE.translate(bytes(32 if 9 <= b <= 13 else b for b in range(256)))
@@ -36,7 +36,7 @@ class HashTable:
     """Places of 64-bit keys, found by vectorised linear probing."""
 
     def __init__(self, keys: np.ndarray):
-        bits = max(4, int(4 * len(keys)).bit_length())
+        bits = max(4, int(2 * len(keys)).bit_length())
         self._shift, self._last = np.uint64(64 - bits), (1 << bits) - 1
         self._keys = np.zeros(1 << bits, np.uint64)
         self._place = np.full(1 << bits, -1, np.int32)
@@ -172,11 +172,24 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _SCORED = "doc_id long, row long, n_tokens long, score double, word long, n long, n_known long, base_log double"
 
 
-def _scored(model):
+_built: dict[int, tuple] = {}
+
+
+def _tables(model) -> tuple:
+    """The lookup tables of a broadcast model, built once per worker."""
+    key = id(model.value)
+    if key not in _built:
+        levels, words = model.value
+        _built.clear()
+        _built[key] = Trie(levels), HashTable(words), model.value
+    return _built[key][:2]
+
+
+def _scored(model, log_frequent: np.ndarray, log_end: float):
     """Per document a row with its scores so far, and a row for each further word whose count is not here."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, frequent, log_frequent, log_end = model.value
+        trie, frequent = _tables(model)
         for block in text_blocks(batches):
             runs, starts = byte_runs(block["text"])
             distinct, of = np.unique(runs, return_inverse=True)
@@ -207,8 +220,8 @@ def _scored(model):
 _SCORED_NAMES = [part.split()[0] for part in _SCORED.split(", ")]
 
 
-def train(texts: DataFrame) -> tuple[Trie, DataFrame, int, int, int]:
-    """Learn from texts (text): the trie, the counts of all words (word, n), their number, the distinct ones, and the texts."""
+def train(texts: DataFrame) -> tuple[list[tuple[np.ndarray, np.ndarray]], DataFrame, int, int, int]:
+    """Learn from texts (text): the runs of a trie, the counts of all words (word, n), their number, the distinct ones, and the texts."""
     counts = stored(texts.mapInArrow(_counted, "run long, word long, n long"), "counts")
     words = stored(counts.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "words")
     runs = stored(counts.where("run is not null").groupBy("run").agg(F.sum("n").alias("n")), "runs")
@@ -220,7 +233,7 @@ def train(texts: DataFrame) -> tuple[Trie, DataFrame, int, int, int]:
         levels.append((level["run"].to_numpy().view(np.uint64), level["n"].to_numpy().astype(np.float64)))
     n, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     documents = counts.where("word is null and run is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return Trie(levels), words, n, distinct, documents
+    return levels, words, n, distinct, documents
 
 
 def language_scores(documents: DataFrame, learn_from) -> DataFrame:
@@ -234,14 +247,13 @@ def language_scores(documents: DataFrame, learn_from) -> DataFrame:
     Rows with repeated or null doc_id are scored one by one.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    trie, words, n_words, distinct, ends = train(texts.where(learn_from).select("text"))
+    levels, words, n_words, distinct, ends = train(texts.where(learn_from).select("text"))
     tokens, kinds = n_words + ends, distinct + (ends > 0)
     frequent = words.where(F.col("n") * WORDS >= tokens).toArrow()
-    table = HashTable(frequent["word"].to_numpy().view(np.uint64))
     logs = np.log10(np.append(frequent["n"].to_numpy(), 0) + 1.0)
-    model = documents.sparkSession.sparkContext.broadcast((trie, table, logs, float(np.log10(ends + 1.0))))
+    model = documents.sparkSession.sparkContext.broadcast((levels, frequent["word"].to_numpy().view(np.uint64)))
 
-    rows = stored(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_scored(model), _SCORED), "scores")
+    rows = stored(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_scored(model, logs, float(np.log10(ends + 1.0))), _SCORED), "scores")
     rare = rows.where("word is not null").select("row", "word", F.col("n").alias("times"))
     rare = rare.join(words.where(F.col("n") * WORDS < tokens), "word")
     rare = rare.groupBy("row").agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_log"))
