@@ -110,23 +110,28 @@ class Trie:
         shorter = None
         for k, (run, count) in enumerate(runs):
             context, of = np.unique(run >> np.uint64(8), return_inverse=True)
-            total, kinds = np.bincount(of, count, len(context)), np.bincount(of, minlength=len(context))
-            table = HashTable(context)
-            self.contexts.append(table)
+            kept, kinds = np.bincount(of, count, len(context)), np.bincount(of, minlength=len(context))
+            # A context was followed as often as it occurred; what the known runs leave of that goes to the escape.
+            total = kept
+            if k:
+                itself = self.runs[k - 1].find(context)
+                total = np.maximum(kept, np.where(itself >= 0, runs[k - 1][1][itself], 0))
+            self.contexts.append(HashTable(context))
             self.own.append(np.log10(total + kinds))
-            self.escape.append(np.log10(kinds / (total + kinds)))
+            self.escape.append(np.log10((total - kept + kinds) / (total + kinds)))
             if shorter is not None:  # what the next shorter context has left once these bytes are excluded
-                last_total, last_kinds, last_count = shorter
+                last_total, last_kept, last_kinds, last_count = shorter
                 up = self.contexts[k - 1].find(_cut(context, k - 1))
                 excluded = np.bincount(of, last_count[self.runs[k - 1].find(_cut(run, k))], len(context))
                 new = last_kinds[up] - kinds
                 rest = np.maximum(last_total[up] - excluded + new, 1)
+                onward = last_total[up] - last_kept[up] + new
                 self.rest.append(np.log10(rest))
-                self.onward.append(np.where(new > 0, np.log10(np.maximum(new, 1) / rest), 0.0))
+                self.onward.append(np.where(onward > 0, np.log10(np.maximum(onward, 1) / rest), 0.0))
             else:
                 self.rest.append(None)
                 self.onward.append(None)
-            shorter = total, kinds, count
+            shorter = total, kept, kinds, count
         self.kinds = len(runs[0][0])
 
     def score(self, runs: np.ndarray) -> np.ndarray:
