@@ -58,7 +58,8 @@ def word_ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     found, owner = [], []
     key = np.zeros(len(points), np.uint64)
     for n in range(1, max(NGRAMS) + 1):
-        key[: len(points) - n + 1] = key[: len(points) - n + 1] * np.uint64(0x9E3779B97F4A7C15) + points[n - 1 :]
+        whole = max(len(points) - n + 1, 0)
+        key[:whole] = key[:whole] * np.uint64(0x9E3779B97F4A7C15) + points[n - 1 :]
         if n in NGRAMS:
             at = np.flatnonzero(left >= n)
             found.append(mixed(key[at] + np.uint64(n)) >> np.uint64(64 - BUCKET_BITS))
