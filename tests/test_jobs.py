@@ -36,3 +36,12 @@ def test_curation_writes_every_output(spark, sf001):
     assert any(k.startswith("validation/") for k in out)
     for path in out.values():
         spark.read.parquet(path).limit(1).collect()
+
+
+def test_margin_ties_round_away_from_zero(spark):
+    """A profit of 7.09 on 20.00 is 35.45 percent."""
+    from tillroll.plans.jobs import review_flat
+
+    row = [(1, "2024-01-01", "North", "Toys", "Kite", 1, 20.0, 12.91, 20.0)]
+    schema = "order_id long, order_date string, region string, category string, product_name string, quantity long, unit_price double, line_cost double, line_total double"
+    assert [r.profit_margin_pct for r in review_flat(spark.createDataFrame(row, schema)).collect()] == [35.5]

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from conftest import assert_same_rows, spark_rows
 from tillroll.sources.star import read_star, read_status_changes
@@ -98,3 +99,13 @@ def test_orders_ingest_quarantines_future_dates(spark, sf01):
     quarantined = spark.read.parquet(os.path.join(target, "quarantine"))
     expected = duck(sf01, "SELECT count(DISTINCT order_id) AS n FROM fact_orders WHERE order_date > DATE '2025-12-31'")["n"][0]
     assert quarantined.count() == quarantined.select("order_id").distinct().count() == expected
+
+
+def test_streams_read_local_uris_and_report_missing_tables(spark, sf001, tmp_path):
+    plain = status_feed.order_status_stream(spark, sf001).count()
+    assert plain > 0
+    assert status_feed.order_status_stream(spark, f"file:{sf001}").count() == plain
+    spark.read.parquet(f"{sf001}/order_status_changes.parquet").repartition(3).write.parquet(f"{tmp_path}/order_status_changes.parquet")
+    assert status_feed.order_status_stream(spark, f"file:{tmp_path}").count() == plain
+    with pytest.raises(FileNotFoundError):
+        status_feed.order_status_stream(spark, f"{tmp_path}/nowhere")

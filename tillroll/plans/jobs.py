@@ -130,7 +130,7 @@ def review_flat(flat: DataFrame, recompute_cost: bool = False) -> DataFrame:
     f = f.withColumn("profit", F.round(F.col("line_total") - F.col("line_cost"), 2))
     f = f.withColumn(
         "profit_margin_pct",
-        F.when(F.col("line_total") == 0, None).otherwise(F.round(F.col("profit") / F.col("line_total") * 100, 1)),
+        X.round_ratio(X.cents("profit") * 100, X.cents("line_total"), 1),
     )
     f = f.withColumn("order_month", X.month_label("order_date"))
     bounds = iqr_bounds(f, "line_total").select("upper_bound")

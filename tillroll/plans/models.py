@@ -78,11 +78,11 @@ def _lloyd(vec: DataFrame, k: int, seed: int, max_rounds: int) -> tuple[DataFram
         ).limit(1).count()
         assigned = again
         if moved == 0:
-            break
-    return assigned, _centroids(assigned)
+            return assigned, _centroids(assigned)
+    raise RuntimeError(f"customers still change cluster after {max_rounds} rounds")
 
 
-def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 50, tries: int = 5) -> DataFrame:
+def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 1000, tries: int = 20) -> DataFrame:
     """Stable k-means assignment on standardized log RFM features.
 
     Spark ML's k-means finds the clusters; a few Lloyd rounds with exact
@@ -91,15 +91,18 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds:
     are numbered by ascending centroid monetary component.
     """
     pts = standardized_rfm(features).persist()
-    if pts.limit(k).count() < k:
+    # Fewer different customers than clusters: each gets a cluster of its own.
+    k = min(k, pts.select(*FEATURES).distinct().limit(k).count())
+    if k == 0:
         pts.unpersist()
-        # Fewer customers than clusters: no assignment can fill every cluster.
         return features.sparkSession.createDataFrame([], "customer_id bigint, cluster int, distance double")
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(pts)
     for attempt in range(tries):
         assigned, centers = _lloyd(vec, k, seed + attempt, max_rounds)
         if len(centers) == k:
             break
+    else:
+        raise RuntimeError(f"a cluster stayed empty after {tries} searches")
     order = sorted(centers, key=lambda c: (c[1][2], c[0]))
     relabel = {cid: i for i, (cid, _) in enumerate(order)}
     mapping = F.create_map(*[x for cid, i in relabel.items() for x in (F.lit(cid), F.lit(i))])
@@ -181,8 +184,8 @@ def churn_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     cols = [c for c in feats.columns if c.startswith("f_")]
     data = VectorAssembler(inputCols=cols, outputCol="features").transform(labelled).checkpoint(eager=True)
     if data.where(~F.col("in_test")).limit(1).count() == 0:
-        # Nobody to learn from: no scores.
-        return spark.createDataFrame([], "customer_id bigint, churn_probability double, churned int, in_test boolean")
+        # Nobody to learn from: either outcome is as likely.
+        return data.select("customer_id", F.lit(0.5).alias("churn_probability"), F.col("churned").cast("int").alias("churned"), "in_test")
     lr = LogisticRegression(featuresCol="features", labelCol="churned", maxIter=100, regParam=0.001, standardization=True)
     model = lr.fit(data.where(~F.col("in_test")).withColumn("churned", F.col("churned").cast("double")))
     scored = model.transform(data)

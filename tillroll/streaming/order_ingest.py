@@ -99,6 +99,6 @@ def read_orders_table(spark: SparkSession, table_path: str) -> DataFrame:
 def orders_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The keyed, month-partitioned orders table after ingesting every raw
     order row as a stream."""
-    source, name = _source_of(folder, "fact_orders")
+    source, name = _source_of(spark, folder, "fact_orders")
     target = fresh_dir(spark, "orders-ingest")
     return read_orders_table(spark, run_orders_ingest(spark, source, target, name))

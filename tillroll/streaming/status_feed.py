@@ -314,15 +314,23 @@ def read_status_counts(spark: SparkSession, path: str) -> DataFrame:
     return latest_version(t, "change_month").drop("version")
 
 
-def _source_of(folder: str, table: str) -> tuple[str, str | None]:
-    path = os.path.join(folder, f"{table}.parquet")
-    return (path, None) if os.path.isdir(path) else (folder, f"{table}.parquet")
+def _source_of(spark: SparkSession, folder: str, table: str) -> tuple[str, str | None]:
+    """The folder to stream from, and the file's name in it if the table is a single file.
+
+    The path's own file system answers, so remote folders work like local ones.
+    """
+    path = f"{folder}/{table}.parquet"
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(where):
+        raise FileNotFoundError(path)
+    return (path, None) if files.getFileStatus(where).isDirectory() else (folder, f"{table}.parquet")
 
 
 def order_status_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Daily counts of status changes per status from the feed read as a
     stream: redelivered and too-late events dropped, restartable."""
-    source, name = _source_of(folder, "order_status_changes")
+    source, name = _source_of(spark, folder, "order_status_changes")
     target = fresh_dir(spark, "status-stream")
     counts = run_status_stream(spark, source, target, name)
     return read_status_counts(spark, counts).select(
