@@ -162,7 +162,7 @@ class Trie:
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of ORDER + 1 bytes (word null) and word hashes (run null) of a task's training texts with their counts."""
-    for block in text_blocks(batches, limit=32 << 20):
+    for block in text_blocks(batches, limit=16 << 20):
         runs, starts = byte_runs(block["text"])
         run, count = np.unique(runs, return_counts=True)
         none = pa.nulls(len(run), pa.int64())
