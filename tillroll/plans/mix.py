@@ -415,3 +415,18 @@ def margin_leakage_by_brand(spark: SparkSession, folder: str) -> DataFrame:
         X.round_ratio(X.cents(F.col("paid") - F.col("cost")) * 100, X.cents("paid"), 1).alias("paid_margin_pct"),
         X.round_ratio(X.cents(F.col("list") - F.col("cost")) * 100, X.cents("list"), 1).alias("list_margin_pct"),
     )
+
+
+def payment_mix_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue by payment method within each customer region, with
+    its share of the region; a missing payment method is a group of its own.
+
+    Lines are summed per customer and method first, so an account with very
+    many orders is a few rows when it meets its region.
+    """
+    star = read_star(spark, folder)
+    per_customer = facts.completed(facts.order_lines(star)).groupBy("customer_id", "payment_method").agg(F.sum("line_total").alias("revenue"))
+    customers = C.unique_customers(star.customers).select("customer_id", "region")
+    mix = per_customer.join(customers, "customer_id").groupBy("region", "payment_method").agg(F.sum("revenue").cast(REV).alias("revenue"))
+    whole = F.sum("revenue").over(Window.partitionBy("region"))
+    return mix.select("region", "payment_method", "revenue", X.pct("revenue", whole, 1).alias("pct_of_region"))
