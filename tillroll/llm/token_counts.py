@@ -21,7 +21,7 @@ from tillroll.llm.words import split_words, text_blocks
 
 WORD_START = "▁"
 # Words whose count a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 # Bytes mapped to themselves: words keep their case.
 _AS_IS = bytes(range(256))
 
