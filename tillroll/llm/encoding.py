@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Atoms whose ids a worker remembers, and atoms encoded as one text.
-REMEMBERED, JOINED = 400_000, 2000
+REMEMBERED, JOINED = 200_000, 2000
 
 _DOUBLE_SPACE = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
