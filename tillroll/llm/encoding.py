@@ -25,7 +25,8 @@ _DOUBLE_SPACE = re.compile(r"\s\s")
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Places where the tokenizer always cuts: around a lone line end, and between a letter and punctuation.
 _CUTS = re.compile(r"(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)|(?<=[A-Za-z])(?=[.,;:!?])")
-# A space and letters: one word to the tokenizer.
+# One word to the tokenizer, with the space before it; plain letters stand for themselves in its vocabulary.
+_PLAIN_WORD = re.compile(r" ?[A-Za-z]+")
 _WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Atoms that keep their ids when line ends separate them from others.
 _JOINABLE = re.compile(r" ?\S+")
@@ -81,14 +82,20 @@ class PieceEncoder:
     def _ids(self, pieces: list[str]) -> list[bytes]:
         out = list(map(self._known.get, pieces))
         missing = [i for i, ids in enumerate(out) if ids is None]
-        atoms = [_CUTS.split(pieces[i]) for i in missing]
-        new = {a for own in atoms for a in own} - self._known.keys()
-        if len(self._known) + len(new) > REMEMBERED:
-            self._known.clear()
-            new = {a for own in atoms for a in own}
-        self._learn(list(new))
-        for i, own in zip(missing, atoms):
-            out[i] = b"".join([self._known[a] for a in own])
+        if len(self._known) + len(missing) > REMEMBERED:  # keep those that came up again
+            self._known = {p: ids for p, ids in zip(pieces, out) if ids is not None}
+        known, merge, space = self._known, self._merge, self._shown[32]
+        compound = []
+        for i in missing:
+            piece = pieces[i]
+            if _PLAIN_WORD.fullmatch(piece):
+                out[i] = known[piece] = _packed([t.id for t in merge(piece.replace(" ", space))])
+            else:
+                compound.append(i)
+        atoms = [_CUTS.split(pieces[i]) for i in compound]
+        self._learn(list({a for own in atoms for a in own} - known.keys()))
+        for i, own in zip(compound, atoms):
+            out[i] = b"".join([known[a] for a in own])
         return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,6 @@ in its shard.
 from __future__ import annotations
 
 import os
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,6 +31,8 @@ from tillroll.llm.words import text_blocks
 
 # Ids in a block whose planes are compressed together.
 BLOCK_IDS = 1 << 16
+# Text in a chunk; a longer document is a chunk of its own.
+CHUNK_BYTES = 4 << 20
 
 CHUNKS = "shard int, chunk int, start long, doc_ids array<long>, n_tokens array<long>, planes array<binary>"
 
@@ -62,7 +63,7 @@ def _chunks(tokenizer, end_id: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, start = TaskContext.get().partitionId(), 0
         encode = encoder(tokenizer.value).encode
-        for number, block in enumerate(text_blocks(batches)):
+        for number, block in enumerate(text_blocks(batches, limit=CHUNK_BYTES)):
             ids, starts = encode(block["text"])
             ids = np.insert(ids, starts[1:], end_id)
             row = [shard, number, start, block["doc_id"].to_pylist(), np.diff(starts) + 1, pack_planes(ids)]
@@ -111,12 +112,6 @@ def _documents(offsets: dict[int, int]):
     return run
 
 
-def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        crc = [zlib.crc32(ids.as_buffer()) for ids in batch["ids"]]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(crc, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"])
-
-
 def read_tokens(chunks: DataFrame) -> DataFrame:
     """The documents of a token id file: doc_id, start, n_tokens, ids.
 
@@ -137,4 +132,4 @@ def token_file_digests(spark: SparkSession, folder: str, tokenizer_path: str | N
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     chunks = stored(token_chunks(read_table(spark, folder, "documents"), path), "tokens")
-    return read_tokens(chunks).mapInArrow(_digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return read_tokens(chunks).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
