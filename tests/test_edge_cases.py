@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from mini_star import customer, line, order, product, write_star
+from mini_star import customer, day, line, order, product, write_star
 from tillroll.plans import cleaned, customers, mix, operations, sales
 
 
@@ -205,6 +205,21 @@ def test_repeat_within_ninety_days_boundary(spark):
     assert (r["cohort_month"], r["customers"], r["repeat_customers"], r["repeat_pct"]) == ("2024-01", 3, 2, 66.7)
 
 
+def test_cohorts_without_all_their_days_have_no_share(spark):
+    folder = write_star(spark, fact_orders=[order(1, 1, "2025-09-30"), order(2, 2, "2025-10-01"), order(3, 2, "2025-10-02")])
+    got = {r["cohort_month"]: (r["customers"], r["repeat_customers"], r["repeat_pct"]) for r in customers.repeat_purchase_cohorts(spark, folder).collect()}
+    assert got == {"2025-09": (1, 0, 0.0), "2025-10": (1, None, None)}
+
+
+def test_launch_ramp_divides_by_products_old_enough(spark):
+    prods = [product(i)[:-1] + (day(launch),) for i, launch in ((1, "2025-10-05"), (2, "2025-12-01"))]
+    orders = [order(1, 1, "2025-10-10"), order(2, 1, "2025-12-10")]
+    lines = [line(1, 1, pid=1, price="10.00"), line(2, 2, pid=1, price="30.00"), line(3, 2, pid=2, price="20.00")]
+    folder = write_star(spark, dim_products=prods, fact_orders=orders, fact_order_items=lines)
+    got = {r["months_since_launch"]: (r["launched_products"], r["avg_revenue_per_launch"]) for r in mix.product_launch_ramp(spark, folder).collect()}
+    assert got == {0: (2, 15.0), 2: (1, 30.0)}
+
+
 def test_revenue_shifted_by_months_and_years(spark):
     orders = [order(1, 1, "2023-01-10"), order(2, 1, "2023-03-10"), order(3, 1, "2024-01-10")]
     lines = [line(1, 1, price="10.00"), line(2, 2, price="30.00"), line(3, 3, price="20.00")]

@@ -23,6 +23,7 @@ def test_csv_keeps_nulls_padding_unicode_and_scale(spark):
     rows = [
         (1, "Zoë", "  O'Brien ", None, "F", dt.date(1990, 2, 28), dt.date(2024, 1, 1), "\tcity 3  ", "", "North", None, True),
         (2, "", 'say "hi", ok', "a@b.c", None, None, dt.date(2024, 2, 29), "nan", " s1", "South", "Direct", None),
+        (4, "\\N", "\\\\N", "\\", None, None, dt.date(2024, 3, 1), "a\\N", '\\"', "West", "\\\n", None),
         (3, "Ünïcødé", "line\nbreak", "x@y", "M", dt.date(2030, 1, 1), dt.date(2023, 5, 5), None, None, "East", "Referral", False),
     ]
     df = spark.createDataFrame(rows, schemas.CUSTOMERS)

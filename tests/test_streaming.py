@@ -109,3 +109,11 @@ def test_streams_read_local_uris_and_report_missing_tables(spark, sf001, tmp_pat
     assert status_feed.order_status_stream(spark, f"file:{tmp_path}").count() == plain
     with pytest.raises(FileNotFoundError):
         status_feed.order_status_stream(spark, f"{tmp_path}/nowhere")
+
+
+def test_versions_follow_the_table_and_not_the_clock(spark):
+    from tillroll.streaming.status_feed import next_version
+
+    first = next_version(None)
+    ahead = spark.createDataFrame([(first,), ("09999999999999999999",)], "version string")
+    assert first < "09999999999999999999" < next_version(ahead)

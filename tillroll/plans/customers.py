@@ -18,6 +18,7 @@ from tillroll.operators import cleaning as C
 from tillroll.operators import facts
 from tillroll.operators.ranking import COUNT, POS, exact_quantiles, ntile, values_at, with_positions
 from tillroll.sources.star import Star, read_star
+from tillroll.sources.storage import settled
 
 REV = "decimal(22,2)"
 DATA_END = X.DATA_END
@@ -111,7 +112,7 @@ def new_vs_returning(spark: SparkSession, folder: str) -> DataFrame:
     orders = facts.completed(C.unique_orders(star.orders)).where(F.col("customer_id").isNotNull())
     first = orders.groupBy("customer_id").agg(F.min(X.month_index("order_date")).alias("_first"))
     per_order = facts.per_order_lines(C.clean_items(star.items))
-    o = orders.join(per_order, "order_id").join(first, "customer_id")
+    o = orders.join(per_order, "order_id").join(settled(first), "customer_id")
     o = o.withColumn("order_month", X.month_label("order_date")).withColumn(
         "customer_type",
         F.when(X.month_index("order_date") == F.col("_first"), "New Customer").otherwise("Returning Customer"),
@@ -491,7 +492,7 @@ def tenure_band_revenue(spark: SparkSession, folder: str) -> DataFrame:
     o = facts.completed(C.unique_orders(star.orders))
     per_order = facts.per_order_lines(C.clean_items(star.items))
     signup = C.unique_customers(star.customers).select("customer_id", "signup_date")
-    j = o.join(per_order, "order_id").join(signup, "customer_id", "left")
+    j = o.join(per_order, "order_id").join(settled(signup), "customer_id", "left")
     d = F.datediff("order_date", "signup_date")
     band = (
         F.when(F.col("signup_date").isNull(), TENURE_BANDS[4])
@@ -513,7 +514,8 @@ def tenure_band_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_purchase_cohorts(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
     """Per first-purchase cohort month: customers, how many placed a second
     completed order within 90 days of their first (the first day included),
-    and that share.
+    and that share.  Both are NULL for a cohort whose last customers have not
+    had all those days yet.
 
     Orders are first reduced to (customer, day) counts, so the busiest
     account is one row per day before the first-day lookup joins back.
@@ -527,8 +529,9 @@ def repeat_purchase_cohorts(spark: SparkSession, folder: str, days: int = 90) ->
     j = per_day.join(first, "customer_id")
     within = F.datediff("order_date", "_first") <= days
     per_customer = j.groupBy("customer_id", "_first").agg(F.sum(F.when(within, F.col("_n"))).alias("_early"))
+    complete = F.every(F.date_add(F.last_day("_first"), days) <= F.lit(DATA_END).cast("date"))
     g = per_customer.groupBy(X.month_label("_first").alias("cohort_month")).agg(
-        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("_early") >= 2).alias("repeat_customers")
+        F.count(F.lit(1)).alias("customers"), F.when(complete, F.count_if(F.col("_early") >= 2)).alias("repeat_customers")
     )
     return g.withColumn("repeat_pct", X.round_ratio(F.col("repeat_customers") * 100, F.col("customers"), 1))
 

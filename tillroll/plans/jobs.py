@@ -21,7 +21,7 @@ from tillroll.operators.outliers import flag_outliers, iqr_bounds
 from tillroll.plans import cleaned, customers, dashboard, mix, operations, quality, sales
 from tillroll.sources import schemas
 from tillroll.sources.star import Star, read_flat_transactions, read_star, read_table, write_table
-from tillroll.sources.storage import fresh_dir
+from tillroll.sources.storage import fresh_dir, settled
 
 REFRESH_THREADS = 4
 
@@ -45,17 +45,17 @@ def build_transactions(raw: Star) -> DataFrame:
     is smaller and narrower than the line table, so it is the one moved to
     meet the customers and then back onto order_id, while the lines keep
     the single order_id partitioning they were de-duplicated with.  Product
-    attributes are joined last, with the strategy left to adaptive
-    execution.
+    attributes are joined last.  Both dimensions are settled first, so that
+    adaptive execution can split a hot product or customer.
     """
     lines = C.clean_items(raw.items)
     cust = C.unique_customers(raw.customers).select(
         "customer_id", "region", "acquisition_channel", "loyalty_member", "signup_date"
     )
-    orders = C.clean_orders(raw.orders, raw.stores).join(cust, "customer_id", "left")
+    orders = C.clean_orders(raw.orders, raw.stores).join(settled(cust), "customer_id", "left")
     t = lines.join(orders, "order_id", "left")
     prod = C.clean_products(raw.products).select("product_id", "category", "brand")
-    t = t.join(prod, "product_id", "left")
+    t = t.join(settled(prod), "product_id", "left")
     profit = (F.col("line_total") - F.col("line_cost")).cast("decimal(13,2)")
     tenure = F.datediff("order_date", "signup_date")
     t = t.withColumns({
@@ -183,7 +183,7 @@ def _first_failure(df: DataFrame, not_null: list[str], fks: list[tuple[str, Data
     rule = F.lit(None).cast("string")
     for name, parent in reversed(fks):
         flag = f"_has_{name}"
-        df = df.join(parent.select(F.col(parent.columns[0]).alias(name)).distinct().withColumn(flag, F.lit(True)), name, "left")
+        df = df.join(parent.select(F.col(parent.columns[0]).alias(name)).withColumn(flag, F.lit(True)), name, "left")
         rule = F.when(F.col(name).isNotNull() & F.col(flag).isNull(), F.lit(f"foreign_key:{name}")).otherwise(rule)
     for c in reversed(not_null):
         rule = F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")).otherwise(rule)
@@ -194,22 +194,22 @@ def load_warehouse(raw: Star) -> dict[str, DataFrame]:
     """Per table: distinct keys with a `rule` column, NULL for loaded rows.
 
     Parents are loaded before children, so a line of a rejected order is
-    rejected too.
+    rejected too.  Each table is settled, so its children don't compute it again.
     """
     t = raw.tables()
     distinct = {name: C.dedupe_by_key(df, schemas.KEYS[name]) for name, df in t.items()}
     nn = schemas.NOT_NULL
     out: dict[str, DataFrame] = {}
     for name in ("dim_customers", "dim_products", "dim_stores"):
-        out[name] = _first_failure(distinct[name], nn[name], [])
+        out[name] = settled(_first_failure(distinct[name], nn[name], []))
 
     def loaded(name: str, key: str) -> DataFrame:
         return out[name].where(F.col("rule").isNull()).select(key)
 
-    out["fact_orders"] = _first_failure(
+    out["fact_orders"] = settled(_first_failure(
         distinct["fact_orders"], nn["fact_orders"],
         [("customer_id", loaded("dim_customers", "customer_id")), ("store_id", F.broadcast(loaded("dim_stores", "store_id")))],
-    )
+    ))
     out["fact_order_items"] = _first_failure(
         distinct["fact_order_items"], nn["fact_order_items"],
         [("order_id", loaded("fact_orders", "order_id")), ("product_id", loaded("dim_products", "product_id"))],

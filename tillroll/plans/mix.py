@@ -16,6 +16,7 @@ from tillroll.operators import cleaning as C
 from tillroll.operators import facts
 from tillroll.operators.ranking import RUN, TOTAL, with_positions, with_rank
 from tillroll.sources.star import Star, read_star
+from tillroll.sources.storage import settled
 
 REV = "decimal(22,2)"
 DATA_END = X.DATA_END
@@ -172,7 +173,7 @@ def discount_tier_margin(spark: SparkSession, folder: str) -> DataFrame:
     star = read_star(spark, folder)
     orders = C.unique_orders(star.orders).withColumn("discount_amount", F.abs("discount_amount"))
     lines = facts.completed(facts.order_lines(star, orders=orders)).where(F.col("discount_amount").isNotNull())
-    lines = facts.with_product(lines, star.products, ("category",))
+    lines = lines.join(settled(C.clean_products(star.products).select("product_id", "category")), "product_id")
     per_order = lines.groupBy("order_id", "category", discount_tier(F.col("discount_amount")).alias("discount_tier")).agg(
         F.sum("line_total").alias("revenue"), F.sum("line_cost").alias("cost")
     )
@@ -370,25 +371,28 @@ def product_launch_ramp(spark: SparkSession, folder: str, months: int = 12) -> D
     launch, per category and month since launch, for products launched
     within the order history (so every ramp starts at month 0).
 
-    launched_products counts the category's products launched in that span;
-    avg_revenue_per_launch divides the month's revenue by it.
+    launched_products counts the category's products that are old enough to
+    have reached the month; avg_revenue_per_launch divides its revenue by them.
     """
     star = read_star(spark, folder)
     lines = completed_lines(star).where(F.col("order_date") <= F.lit(DATA_END).cast("date"))
     per = lines.groupBy("product_id", X.month_index("order_date").alias("mi")).agg(F.sum("line_total").alias("revenue"))
     first_mi = C.unique_orders(star.orders).agg(F.min(X.month_index("order_date")).alias("_first"))
+    last_mi = X.month_index(F.lit(DATA_END).cast("date"))
     products = X.with_scalars(
         C.clean_products(star.products).where(F.col("launch_date").isNotNull()).select(
             "product_id", "category", X.month_index("launch_date").alias("_launch")
         ),
         first_mi,
-    ).where((F.col("_launch") >= F.col("_first")) & (F.col("_launch") <= X.month_index(F.lit(DATA_END).cast("date"))))
-    cohort = products.groupBy("category").agg(F.count(F.lit(1)).alias("launched_products"))
+    ).where((F.col("_launch") >= F.col("_first")) & (F.col("_launch") <= last_mi))
+    reached = F.sequence(F.lit(0), F.least(F.lit(months - 1), (last_mi - F.col("_launch")).cast("int")))
+    cohort = products.select("category", F.explode(reached).alias("months_since_launch"))
+    cohort = cohort.groupBy("category", "months_since_launch").agg(F.count(F.lit(1)).alias("launched_products"))
     j = per.join(products, "product_id").withColumn("months_since_launch", (F.col("mi") - F.col("_launch")).cast("int"))
     j = j.where(F.col("months_since_launch").between(0, months - 1))
     g = j.groupBy("category", "months_since_launch").agg(
         F.count(F.lit(1)).alias("products_selling"), F.sum("revenue").alias("revenue")
-    ).join(cohort, "category")
+    ).join(cohort, ["category", "months_since_launch"])
     return g.select(
         "category", "months_since_launch", F.col("launched_products").cast("bigint").alias("launched_products"),
         F.col("products_selling").cast("bigint").alias("products_selling"), F.col("revenue").cast(REV).alias("revenue"),

@@ -17,6 +17,8 @@ from tillroll.sources import schemas
 
 # Token written for NULL in delimited files.  An empty string is written as a
 # quoted "" and so stays distinct from NULL; odd text such as 'nan' is kept.
+# Text that starts with a backslash is written with one more, so no text reads
+# back as NULL.
 CSV_NULL = "\\N"
 
 
@@ -47,6 +49,13 @@ def table_path(folder: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(folder, f"{name}.{fmt}") if fmt == "parquet" else os.path.join(folder, name)
 
 
+def _each_text(df: DataFrame, change) -> DataFrame:
+    """The table with `change` applied to every text column."""
+    return df.select(
+        [(change(F.col(f.name)) if f.dataType.simpleString() == "string" else F.col(f.name)).alias(f.name) for f in df.schema.fields]
+    )
+
+
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one table with its explicit schema.
 
@@ -73,6 +82,7 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
             .option("encoding", "UTF-8")
             .csv(table_path(folder, name, fmt))
         )
+        df = _each_text(df, lambda text: F.when(text.startswith("\\"), text.substr(F.lit(2), F.length(text))).otherwise(text))
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -148,6 +158,8 @@ def write_table(df: DataFrame, folder: str, name: str, fmt: str = "csv", mode: s
     By default an existing table at the path is an error, never replaced.
     """
     path = table_path(folder, name, fmt)
+    if fmt == "csv":
+        df = _each_text(df, lambda text: F.when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text))
     writer = df.write.mode(mode)
     if fmt == "csv":
         (

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -31,6 +31,16 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared folder.
+
+    Adaptive execution doesn't split the hot keys of a join whose other side was
+    just de-duplicated on the join key.  Settle that side first, and it does.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder, for one run of a job."""
     base = shared_dir(spark)

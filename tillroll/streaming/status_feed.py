@@ -21,7 +21,6 @@ State lives in Parquet tables under a target folder:
 from __future__ import annotations
 
 import os
-import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,15 +154,16 @@ def merge_status_feed(spark: SparkSession, orders: DataFrame, changes: DataFrame
     o_t = o.join(touched, "bucket", "left_semi")
     log_t = log.join(touched, "bucket", "left_semi")
     rebuilt = apply_status(o_t.drop("bucket"), latest_status(log_t)).withColumns(
-        {"bucket": order_bucket(buckets=buckets), "version": F.lit(new_version())}
+        {"bucket": order_bucket(buckets=buckets), "version": F.lit(next_version(_read_or_none(spark, current_path)))}
     )
     rebuilt.repartition("bucket").write.mode("append").partitionBy("version", "bucket").parquet(current_path)
     return current_path
 
 
-def new_version() -> str:
-    """A version label that sorts after every earlier one."""
-    return f"{time.time_ns():020d}"
+def next_version(table: DataFrame | None) -> str:
+    """A version label that sorts after all those in the table, whatever the clock says."""
+    last = None if table is None else table.agg(F.max("version")).first()[0]
+    return f"{int(last or 0) + 1:020d}"
 
 
 def latest_version(df: DataFrame, *keys: str) -> DataFrame:
@@ -275,7 +275,7 @@ def status_counts_batch(events_path: str, counts_path: str):
             all_ev = spark.read.parquet(events_path).where(F.col("change_month").isin(months))
             counts = all_ev.groupBy("change_month", "change_date", "new_status").agg(
                 F.count(F.lit(1)).alias("events"), F.count_distinct("order_id").alias("orders")
-            ).withColumn("version", F.lit(new_version()))
+            ).withColumn("version", F.lit(next_version(_read_or_none(spark, counts_path))))
             # A new version of every touched month, each month written whole
             # by one task; readers take the newest version per month.
             counts.repartition("change_month").write.mode("append").partitionBy("version", "change_month").parquet(counts_path)
