@@ -322,3 +322,37 @@ def cancellation_after_discount(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.count_if(F.col("order_status").isin(*PROBLEM)).alias("problem_orders")
     )
     return g.withColumn("problem_rate_pct", X.round_ratio(F.col("problem_orders") * 100, F.col("orders"), 1))
+
+
+def weekend_basket_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean order value and lines per order from Friday to Sunday against
+    Monday to Thursday, per store type, over completed orders with lines.
+
+    Orders of unknown stores form the NULL store type.  A part without orders
+    has NULL means, and a gap needs both means.
+    """
+    star = read_star(spark, folder)
+    orders = C.attach_store_type(facts.completed(C.unique_orders(star.orders)), star.stores)
+    j = orders.join(facts.per_order_lines(C.clean_items(star.items)), "order_id")
+    weekend = F.dayofweek("order_date").isin(1, 6, 7)
+    sums = []
+    for part, inside in (("weekend", weekend), ("weekday", ~weekend)):
+        sums += [
+            F.count_if(inside).alias(f"{part}_orders"),
+            F.sum(F.when(inside, F.col("revenue"))).cast(REV).alias(f"_{part}_revenue"),
+            F.sum(F.when(inside, F.col("lines"))).alias(f"_{part}_lines"),
+        ]
+    g = j.groupBy("store_type").agg(*sums)
+
+    def gap(weekend_total, weekday_total):
+        ours, theirs = weekend_total * F.col("weekday_orders"), weekday_total * F.col("weekend_orders")
+        return X.round_ratio((ours - theirs) * 100, theirs, 1)
+
+    value = {part: X.cents(f"_{part}_revenue") for part in ("weekend", "weekday")}
+    return g.select(
+        "store_type", "weekend_orders", "weekday_orders",
+        *[X.round_ratio(value[p], F.col(f"{p}_orders") * 100, 2).alias(f"{p}_avg_order_value") for p in value],
+        gap(value["weekend"], value["weekday"]).alias("order_value_gap_pct"),
+        *[X.round_ratio(F.col(f"_{p}_lines"), F.col(f"{p}_orders"), 2).alias(f"{p}_lines_per_order") for p in value],
+        gap(F.col("_weekend_lines"), F.col("_weekday_lines")).alias("lines_gap_pct"),
+    )
