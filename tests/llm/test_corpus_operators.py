@@ -80,6 +80,23 @@ def test_a_cluster_in_several_blocks_gives_the_same_groups(spark, monkeypatch):
     assert {r.component_id for r in jaccard.near_duplicates(documents(spark, texts)).collect()} == {0}
 
 
+def test_copies_enter_a_cell_once(spark, monkeypatch):
+    links = jaccard._links
+
+    def watched(threshold):
+        def run(group):
+            assert len(set(group["set_id"].to_pylist())) == group.num_rows
+            return links(threshold)(group)
+
+        return run
+
+    monkeypatch.setattr(jaccard, "_links", watched)
+    monkeypatch.setattr(jaccard, "MARK_BITS", 6)  # so crowded that all copies pass
+    base = " ".join("w%d" % i for i in range(60))
+    texts = [base] * 200 + [base + " end"]
+    assert {r.component_id for r in jaccard.near_duplicates(documents(spark, texts)).collect()} == {0}
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     rows = [(None, "a b c d e f", 1, "x"), (3, "a b c d e f", 1, "x"), (3, "a b c d e f", 1, "x")]
     found = jaccard.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()

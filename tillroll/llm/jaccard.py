@@ -290,7 +290,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: int = 80) ->
     members = stored(clusters.select(F.col("id").alias("set_id"), F.col("component").alias("cluster")).join(classes, "set_id"), "clusters")
     marks = sc.broadcast(_mark(members))
     marked = texts.select("text", F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - MARK_BITS).alias("bit"))
-    sets = marked.mapInArrow(_sets(size, marks), "set_id long, shingles binary").join(_cells(members), "set_id")
+    # Copies may have passed the bitmap too; a cell gets each set once.
+    sets = marked.mapInArrow(_sets(size, marks), "set_id long, shingles binary").dropDuplicates(["set_id"]).join(_cells(members), "set_id")
     groups = components(sets.groupBy("cell").applyInArrow(_links(threshold), "a long, b long"))
 
     linked = classes.join(groups.withColumnRenamed("id", "set_id"), "set_id")
