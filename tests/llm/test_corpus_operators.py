@@ -264,6 +264,21 @@ def test_language_model_adds_up_and_counts_words(spark):
     assert language_model.language_scores(spark.createDataFrame([], SCHEMA), F.lit(True)).count() == 0
 
 
+def test_rare_byte_runs_count_in_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TOGETHER", 8)
+    texts = ["on and on " * 30_000] * 10 + ["a zebra met a quagga", "the zebra met no quagga"]
+    runs, _ = language_model.byte_runs(pa.array(texts[:-1]))
+    run, n = np.unique(runs, return_counts=True)
+    levels = []
+    for k in range(language_model.ORDER + 1):
+        short, of = np.unique(run & np.uint64((1 << 8 * (k + 1)) - 1), return_inverse=True)
+        levels.append((short, np.bincount(of, n)))
+    trie = language_model.Trie(levels)
+    scores = {r.doc_id: r.score for r in language_model.language_scores(documents(spark, texts), F.col("doc_id") < 11).collect()}
+    for i in (0, 10, 11):
+        assert scores[i] == pytest.approx(trie.score(language_model.byte_runs(pa.array([texts[i]]))[0]).sum())
+
+
 def test_pieces_are_encoded_like_whole_texts(tokenizer_dir):
     from tokenizers import Tokenizer
 

@@ -4,8 +4,13 @@ The model is a trie of byte contexts with the counts of what follows them.  The
 longest known context predicts the next byte; a byte that never followed it
 costs an escape and is looked up after the next shorter context, where the bytes
 already ruled out are excluded from the total.  Counts come from all training
-texts.  The trie that goes to the tasks holds the runs of bytes that make up at
-least a fixed share of all text, so its size is bounded for any corpus.
+texts, and every run of bytes counts, however rare.
+
+The counts stay in a table.  Runs whose last NEAR context bytes are the same meet
+in one task, which builds the part of the trie that they need and scores each
+distinct run once.  Only the runs of up to NEAR bytes go to all tasks; there can't
+be more than 256 ** NEAR of them.  Texts are kept in blocks, and a block gets the
+scores of its distinct runs back.
 
 A plain word model serves as the base: frequent words, again bounded in number
 by their share, are scored in the tasks, and the rest meets its counts in a join.
@@ -17,6 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +31,10 @@ from tillroll.llm.words import FOLD_CASE, mixed, split_words, text_blocks, trans
 
 # Longest context in bytes.
 ORDER = 6
-# At most this many runs of each length, and this many words, go to the tasks.
-RUNS, WORDS = 1 << 20, 1 << 20
+# Runs with the same context of this many bytes are scored together, about so many at once.
+NEAR, TOGETHER = 3, 1 << 20
+# At most this many words go to the tasks.
+WORDS = 1 << 20
 # Texts end with this byte; between words stands one space.
 END = 10
 _TO_SPACES = FOLD_CASE.translate(bytes(32 if 9 <= b <= 13 else b for b in range(256)))
@@ -160,18 +168,77 @@ class Trie:
         return out
 
 
+_COUNTED = "block long, doc_id long, row long, text string, run long, word long, n long"
+
+
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of ORDER + 1 bytes (word null) and word hashes (run null) of a task's training texts with their counts."""
-    for block in text_blocks(batches, limit=16 << 20):
-        runs, starts = byte_runs(block["text"])
-        run, count = np.unique(runs, return_counts=True)
-        none = pa.nulls(len(run), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(run.view(np.int64)), none, pa.array(count)], ["run", "word", "n"])
-        words = split_words(block["text"])
+    """The texts in numbered blocks, and the counts that each block adds to the model.
+
+    Rows with `row` are texts.  Rows with `run` are the distinct runs of ORDER + 1
+    bytes of all texts of a block, rows with `word` the hashes of its training
+    words; n is the number in training texts.  What remains counts training texts.
+    """
+    schema = pa.schema([(name, pa.string() if name == "text" else pa.int64()) for name in _names(_COUNTED)])
+
+    def rows(size: int, **columns) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema], schema=schema)
+
+    first = TaskContext.get().partitionId() << 32
+    for number, block in enumerate(text_blocks(batches), first):
+        yield rows(block.num_rows, block=np.full(block.num_rows, number), doc_id=block["doc_id"], row=block["row"], text=block["text"])
+        learn = block["learn"].to_numpy(zero_copy_only=False).astype(bool)
+        lists = [byte_runs(block["text"].filter(pa.array(some)))[0] for some in (learn, ~learn)]
+        run, count = np.unique(lists[0], return_counts=True)
+        new = np.setdiff1d(lists[1], run)
+        run, count = np.concatenate([run, new]), np.concatenate([count, np.zeros(len(new), np.int64)])
+        yield rows(len(run), block=np.full(len(run), number), run=run.view(np.int64), n=count)
+        words = split_words(block["text"].filter(pa.array(learn)))
         every = np.bincount(words.codes, minlength=len(words.vocabulary))
         word = words.hashes_of_vocabulary()[every > 0].view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(word), pa.int64()), pa.array(word), pa.array(every[every > 0])], ["run", "word", "n"])
-        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([block.num_rows], pa.int64())], ["run", "word", "n"])
+        yield rows(len(word), word=word, n=every[every > 0])
+        yield rows(1, n=[int(learn.sum())])
+
+
+def _names(schema: str) -> list[str]:
+    return [part.split()[0] for part in schema.split(", ")]
+
+
+def _shorter(runs: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct last `length` bytes of the runs and their counts."""
+    short, of = np.unique(_cut(runs, length), return_inverse=True)
+    return short, np.bincount(of, counts, len(short))
+
+
+def _whole_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Cut runs and counts, ordered by near context, where a near context ends."""
+    runs, counts, size, limit = [], [], 0, TOGETHER
+    for batch in batches:
+        runs.append(batch["run"].to_numpy().view(np.uint64))
+        counts.append(batch["n"].to_numpy())
+        size += batch.num_rows
+        if size >= limit:
+            run, count = np.concatenate(runs), np.concatenate(counts)
+            near = _cut(run >> np.uint64(8), NEAR)
+            end = int(np.searchsorted(near, near[-1]))
+            if end:
+                yield run[:end], count[:end]
+            runs, counts, size = [run[end:]], [count[end:]], size - end
+            limit = max(TOGETHER, 2 * size)
+    if size:
+        yield np.concatenate(runs), np.concatenate(counts)
+
+
+def _run_scores(short):
+    """The score of each run (run, n); those that never occurred in training have n = 0."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for runs, counts in _whole_contexts(batches):
+            seen = counts > 0
+            longer = [_shorter(runs[seen], counts[seen], k + 1) for k in range(NEAR, ORDER + 1)]
+            score = Trie([*short.value, *longer]).score(runs)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(score)], ["run", "score"])
+
+    return run
 
 
 _SCORED = "doc_id long, row long, n_tokens long, score double, word long, n long, n_known long, base_log double"
@@ -180,65 +247,60 @@ _SCORED = "doc_id long, row long, n_tokens long, score double, word long, n long
 _built: dict[int, tuple] = {}
 
 
-def _tables(model) -> tuple:
-    """The lookup tables of a broadcast model, built once per worker."""
-    key = id(model.value)
+def _table(words) -> HashTable:
+    """The lookup table of broadcast words, built once per worker."""
+    key = id(words.value)
     if key not in _built:
-        levels, words = model.value
         _built.clear()
-        _built[key] = Trie(levels), HashTable(words), model.value
-    return _built[key][:2]
+        _built[key] = HashTable(words.value), words.value
+    return _built[key][0]
 
 
-def _scored(model, log_frequent: np.ndarray, log_end: float):
+def _scored(frequent_words, log_frequent: np.ndarray, log_end: float):
     """Per document a row with its scores so far, and a row for each further word whose count is not here."""
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, frequent = _tables(model)
-        for block in text_blocks(batches):
-            runs, starts = byte_runs(block["text"])
-            distinct, of = np.unique(runs, return_inverse=True)
-            score = np.concatenate([[0.0], np.cumsum(trie.score(distinct)[of])])
-            words = split_words(block["text"])
-            hashes = words.hashes_of_vocabulary()
-            here = frequent.find(hashes)
-            value = np.where(here >= 0, log_frequent[here], 0.0)
-            logs = np.concatenate([[0.0], np.cumsum(value[words.codes])])[words.starts]
-            known = np.concatenate([[0], np.cumsum((here >= 0)[words.codes])])[words.starts]
-            none = pa.nulls(block.num_rows, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [block["doc_id"], block["row"], pa.array(words.counts() + 1), pa.array(np.diff(score[starts])), none, none, pa.array(np.diff(known) + (log_end > 0)), pa.array(np.diff(logs) + log_end)],
-                _SCORED_NAMES,
-            )
-            rare = np.flatnonzero(here[words.codes] < 0)
-            row = np.searchsorted(words.starts, rare, side="right") - 1
-            pair, count = np.unique(row * len(hashes) + words.codes[rare], return_counts=True)
-            row, code = np.divmod(pair, max(len(hashes), 1))
-            none = pa.nulls(len(row), pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [none, block["row"].take(pa.array(row)), none, none.cast(pa.float64()), pa.array(hashes[code].view(np.int64)), pa.array(count), none, none.cast(pa.float64())], _SCORED_NAMES
-            )
+    def run(block: pa.Table, known_runs: pa.Table) -> pa.Table:
+        frequent = _table(frequent_words)
+        texts = block["text"].combine_chunks()
+        runs, starts = byte_runs(texts)
+        distinct, of = np.unique(runs, return_inverse=True)
+        order = np.argsort(known_runs["run"].to_numpy().view(np.uint64))
+        assert len(order) == len(distinct), "a block's runs must all have a score"
+        score = np.concatenate([[0.0], np.cumsum(known_runs["score"].to_numpy()[order][of])])
+        words = split_words(texts)
+        hashes = words.hashes_of_vocabulary()
+        here = frequent.find(hashes)
+        value = np.where(here >= 0, log_frequent[here], 0.0)
+        logs = np.concatenate([[0.0], np.cumsum(value[words.codes])])[words.starts]
+        known = np.concatenate([[0], np.cumsum((here >= 0)[words.codes])])[words.starts]
+        none = pa.nulls(block.num_rows, pa.int64())
+        whole = pa.table(
+            [block["doc_id"], block["row"], pa.array(words.counts() + 1), pa.array(np.diff(score[starts])), none, none, pa.array(np.diff(known) + (log_end > 0)), pa.array(np.diff(logs) + log_end)],
+            _names(_SCORED),
+        )
+        rare = np.flatnonzero(here[words.codes] < 0)
+        row = np.searchsorted(words.starts, rare, side="right") - 1
+        pair, count = np.unique(row * len(hashes) + words.codes[rare], return_counts=True)
+        row, code = np.divmod(pair, max(len(hashes), 1))
+        none = pa.nulls(len(row), pa.int64())
+        further = pa.table(
+            [none, block["row"].take(pa.array(row)), none, none.cast(pa.float64()), pa.array(hashes[code].view(np.int64)), pa.array(count), none, none.cast(pa.float64())], _names(_SCORED)
+        )
+        return pa.concat_tables([whole, further])
 
     return run
 
 
-_SCORED_NAMES = [part.split()[0] for part in _SCORED.split(", ")]
-
-
-def train(texts: DataFrame) -> tuple[list[tuple[np.ndarray, np.ndarray]], DataFrame, int, int, int]:
-    """Learn from texts (text): the runs of a trie, the counts of all words (word, n), their number, the distinct ones, and the texts."""
-    counts = stored(texts.mapInArrow(_counted, "run long, word long, n long"), "counts")
-    words = stored(counts.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    runs = stored(counts.where("run is not null").groupBy("run").agg(F.sum("n").alias("n")), "runs")
-    total = runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    levels = []
-    for k in range(ORDER + 1):
-        cut = F.col("run").bitwiseAND(F.lit((1 << (8 * (k + 1))) - 1)) if k < ORDER else F.col("run")
-        level = runs.groupBy(cut.alias("run")).agg(F.sum("n").alias("n")).where(F.col("n") * RUNS >= total).toArrow()
-        levels.append((level["run"].to_numpy().view(np.uint64), level["n"].to_numpy().astype(np.float64)))
-    n, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    documents = counts.where("word is null and run is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return levels, words, n, distinct, documents
+def scored_runs(counts: DataFrame) -> DataFrame:
+    """The score (run, score) of every distinct run in the counts of all blocks (run, n)."""
+    runs = stored(counts.groupBy("run").agg(F.sum("n").alias("n")), "runs")
+    cut = F.col("run").bitwiseAND(F.lit((1 << (8 * NEAR)) - 1))
+    short = runs.where("n > 0").groupBy(cut.alias("run")).agg(F.sum("n").alias("n")).toArrow()
+    run, n = short["run"].to_numpy().view(np.uint64), short["n"].to_numpy()
+    levels = counts.sparkSession.sparkContext.broadcast([_shorter(run, n, k + 1) for k in range(NEAR)])
+    near = F.shiftright("run", 8).bitwiseAND(F.lit((1 << (8 * NEAR)) - 1))
+    together = runs.withColumn("near", near).repartition("near").sortWithinPartitions("near").select("run", "n")
+    return together.mapInArrow(_run_scores(levels), "run long, score double")
 
 
 def language_scores(documents: DataFrame, learn_from) -> DataFrame:
@@ -252,13 +314,20 @@ def language_scores(documents: DataFrame, learn_from) -> DataFrame:
     Rows with repeated or null doc_id are scored one by one.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    levels, words, n_words, distinct, ends = train(texts.where(learn_from).select("text"))
+    texts = texts.withColumn("learn", F.coalesce(learn_from, F.lit(False))).withColumn("row", F.monotonically_increasing_id())
+    counts = stored(texts.mapInArrow(_counted, _COUNTED), "counts")
+    words = stored(counts.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "words")
+    n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    ends = counts.where("row is null and run is null and word is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     tokens, kinds = n_words + ends, distinct + (ends > 0)
     frequent = words.where(F.col("n") * WORDS >= tokens).toArrow()
     logs = np.log10(np.append(frequent["n"].to_numpy(), 0) + 1.0)
-    model = documents.sparkSession.sparkContext.broadcast((levels, frequent["word"].to_numpy().view(np.uint64)))
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent["word"].to_numpy().view(np.uint64))
 
-    rows = stored(texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(_scored(model, logs, float(np.log10(ends + 1.0))), _SCORED), "scores")
+    runs = counts.where("run is not null")
+    of_blocks = runs.select("block", "run").join(scored_runs(runs.select("run", "n")), "run").select(F.col("block").alias("of_block"), "run", "score")
+    blocks = counts.where("row is not null").select("block", "doc_id", "row", "text").groupBy("block").cogroup(of_blocks.groupBy("of_block"))
+    rows = stored(blocks.applyInArrow(_scored(frequent, logs, float(np.log10(ends + 1.0))), _SCORED), "scores")
     rare = rows.where("word is not null").select("row", "word", F.col("n").alias("times"))
     rare = rare.join(words.where(F.col("n") * WORDS < tokens), "word")
     rare = rare.groupBy("row").agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_log"))
