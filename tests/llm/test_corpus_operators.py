@@ -236,6 +236,23 @@ def test_license_texts_match_in_any_spelling(spark):
     assert found == {(0, "MIT", 0, True), (1, "MIT", 1, False), (5, "MIT", 1, True)}
 
 
+def test_common_licenses_are_known_by_text_heading_and_notice(spark, tmp_path):
+    read = lambda name: (licenses.TEXTS / f"{name}.txt").read_text()
+    bsd = read("BSD-3-Clause").replace("the University", "Example Ltd").replace("THE REGENTS", "THE COPYRIGHT HOLDERS")
+    for number in "123":
+        bsd = bsd.replace(f"\n{number}. ", "\n\n* ")
+    names = ["Apache-2.0", "BSD-2-Clause", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0"]
+    texts = {name: read(name) for name in names} | {
+        "BSD-3-Clause": "BSD 3-Clause License\n\nCopyright (c) 2021, Example Ltd\nAll rights reserved.\n\n" + bsd,
+        "MIT": "The MIT License (MIT)\n\nCopyright (c) 2021 Example Ltd\n\n" + licenses.KNOWN[0][1],
+        "CC-BY-NC-4.0": "This work is licensed under CC BY-NC 4.0.",
+    }
+    path = str(tmp_path / "documents.parquet")
+    documents(spark, [*texts.values(), "This work is not licensed."]).write.parquet(path)
+    found = licenses.document_licenses(spark, str(tmp_path)).where("whole_text").collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))
+
+
 def test_language_model_adds_up_and_counts_words(spark):
     texts = made_texts()
     scores = {r.doc_id: r for r in language_model.language_scores(documents(spark, texts), F.col("doc_id") % 3 != 0).collect()}

@@ -1,13 +1,19 @@
 """Licence texts and notices, found by the digest of their canonical form.
 
-A text's canonical form has no case, punctuation, copyright lines or spelling
-variants.  The digests of whole documents and of their single lines are joined
+A text's canonical form has no case, punctuation, copyright lines, names of
+holders or spelling variants.  The digests of whole documents and of their single lines are joined
 with the digests of known licence texts, so only complete texts match, and the
 join carries digests instead of texts.
+
+The full texts lie in license_texts/, one file per licence.  The Creative Commons
+licences other than CC0 are known by their notices only.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,16 +44,81 @@ KNOWN = [
     ("CC0-1.0", "Released under CC0 1.0."),
 ]
 
+TEXTS = Path(__file__).resolve().parent / "license_texts"
+
+# What the licences are called in headings and notices.
+NAMES = {
+    "MIT": ["MIT License", "MIT License (MIT)"],
+    "ISC": ["ISC License", "ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD License", "Zero-Clause BSD"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License", 'Apache License, Version 2.0 (the "License")'],
+    "MPL-1.1": ["Mozilla Public License, version 1.1", "Mozilla Public License 1.1"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0", "Mozilla Public License 2.0"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal", "Creative Commons CC0 1.0 Universal License"],
+}
+for _short, _long, _versions in [
+    ("GPL", "GNU General Public License", ["1.0", "2.0", "3.0"]),
+    ("LGPL", "GNU Lesser General Public License", ["2.1", "3.0"]),
+    ("LGPL", "GNU Library General Public License", ["2.0"]),
+    ("AGPL", "GNU Affero General Public License", ["3.0"]),
+    ("GFDL", "GNU Free Documentation License", ["1.2", "1.3"]),
+]:
+    for _version in _versions:
+        _number = _version.removesuffix(".0")
+        NAMES[f"{_short}-{_version}"] = [f"{_long}{v}{n}" for v in (" version ", " v", " ") for n in {_number, _version}] + [f"{_short}v{_number}", f"{_short}-{_version}"]
+for _short, _long in {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}.items():
+    for _version, _area in (("4.0", "International"), ("3.0", "Unported")):
+        _full = f"Creative Commons {_long} {_version}"
+        NAMES[f"CC-{_short}-{_version}"] = [f"CC {_short} {_version}", _full, f"{_full} License", f"{_full} {_area}", f"{_full} {_area} License"]
+
 # Spellings that count as the same, after lower-casing and removal of punctuation.
-SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "sublicense", "non infringement": "noninfringement", "organisation": "organization", "v 2 0": "version 2 0"}
+SPELLINGS = {"licence": "license", "licenced": "licensed", "sub license": "sublicense", "non infringement": "noninfringement", "organisation": "organization", "v 2 0": "version 2 0", "https": "http"}
+# Names of holders and old addresses, in which copies of one licence differ.
+HOLDERS = {
+    "neither the name of .{1,120}? nor the names of (its|their|any) contributors": "neither the name of the holder nor the names of its contributors",
+    "software is provided by .{1,120}? as is": "software is provided by the holder as is",
+    "in no event shall .{1,120}? be liable": "in no event shall the holder be liable",
+    "(51 franklin st|59 temple place|675 mass ave).{1,60}? usa ": "",
+}
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """Full texts, with the usual headings, and notices of the common licences, as rows (license, text)."""
+    full = [(name, text) for name, text in KNOWN if "\n" in text]
+    full += [(path.stem, path.read_text()) for path in sorted(TEXTS.glob("*.txt"))]
+    end = "END OF TERMS AND CONDITIONS"  # what follows tells how to apply the licence, and is often left out
+    full += [(name, text[: text.index(end) + cut]) for name, text in full if end in text for cut in (0, len(end))]
+    # Conditions are numbered or have bullets.
+    full += [(name, re.sub(r"(?m)^ *\d\. ", "* ", text)) for name, text in full if name.startswith("BSD")]
+    rows = KNOWN + full
+    for name, text in full:
+        rows += [(name, f"{the}{title}\n{text}") for title in NAMES.get(name, []) for the in ("", "The ")]
+    for name, titles in NAMES.items():
+        for verb in ("Licensed", "Released", "Distributed", "Available", *(f"This {what} is {how}" for what in ("work", "project", "software", "program", "file", "document") for how in ("licensed", "released", "distributed"))):
+            rows += [(name, f"{verb} under {the}{title}") for title in titles for the in ("", "the ", "a ", "the terms of the ")]
+        rows += [(name, f"SPDX-License-Identifier: {name}{which}") for which in ("", *(("-only", "-or-later") if name.split("-")[0] in ("GPL", "LGPL", "AGPL", "GFDL") else ()))]
+    return rows
 
 
 def canonical(text: Column) -> Column:
-    """The text in lower case without punctuation, copyright lines and spelling variants."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(copyright|\(c\)|©)[^\n]*(\d{4}|all rights reserved)[^\n]*$", " ")
+    """The text in lower case without punctuation, copyright lines, holders' names and spelling variants."""
+    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*((copyright|\(c\)|©)[^\n]*(\d{4}|yyyy|all rights reserved)[^\n]*|all rights reserved[^\p{L}\n]*)$", " ")
     text = F.regexp_replace(F.concat(F.lit(" "), text, F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
     for variant, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(f" {variant} "), F.lit(f" {usual} "))
+    for wording, usual in HOLDERS.items():
+        text = F.regexp_replace(text, wording, usual)
     return F.trim(text)
 
 
@@ -73,4 +144,4 @@ def license_matches(documents: DataFrame, known: DataFrame) -> DataFrame:
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Known licences in the whole `documents` table."""
-    return license_matches(read_table(spark, folder, "documents"), spark.createDataFrame(KNOWN, "license string, text string"))
+    return license_matches(read_table(spark, folder, "documents"), spark.createDataFrame(known_texts(), "license string, text string"))
