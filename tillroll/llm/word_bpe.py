@@ -30,7 +30,7 @@ from tillroll.llm.tables import read_table
 from tillroll.llm.words import text_blocks
 
 # Text whose distinct words make up one trie.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 8 << 20
 _NEVER = 1 << 60
 
 # Strings that the tokenizer's own steps would leave as they are, but for case, and cut as below.
@@ -39,6 +39,15 @@ _SIMPLE = re.compile(f"[{_LETTERS}!-&(-~]*")
 _WORDS = re.compile(f"[{_LETTERS}]+|[0-9]|[^{_LETTERS}0-9]+")
 
 
+def _lengths(tokens: Iterable[str]) -> dict[str, tuple[int, ...]]:
+    """The lengths that tokens with the same last three characters have, from the longest on."""
+    found: dict[str, set[int]] = {}
+    for token in tokens:
+        if len(token) > 2:
+            found.setdefault(token[-3:], {2, 1}).add(len(token))
+    return {end: tuple(sorted(lengths, reverse=True)) for end, lengths in found.items()}
+
+
 class TrieEncoder:
     """Encodes texts with a byte-level BPE tokenizer whose words end in a suffix."""
 
@@ -63,10 +72,10 @@ class TrieEncoder:
             texts[token] = text
         self._texts = pa.array(texts)
         # Tokens within and at the end of a word, by their text.
-        self._inner = {t: i for t, i in ids.items() if not t.endswith(suffix)}
-        self._final = {t[: -len(suffix)]: i for t, i in ids.items() if t.endswith(suffix)}
+        inner = {t: i for t, i in ids.items() if not t.endswith(suffix)}
+        final = {t[: -len(suffix)]: i for t, i in ids.items() if t.endswith(suffix)}
+        self._inner, self._final = (inner, _lengths(inner)), (final, _lengths(final))
         self._length = [len(t.removesuffix(suffix)) for t in texts]
-        self._longest = max(map(len, [*self._inner, *self._final]))
 
         self._count = count
         self._rank: dict[int, int] = {}  # of the merge of two tokens
@@ -94,12 +103,14 @@ class TrieEncoder:
             else:
                 return True
 
-    def _last_token(self, word: str, end: int, tokens: dict[str, int], path: list[int]) -> int:
+    def _last_token(self, word: str, end: int, vocabulary: tuple[dict, dict], path: list[int]) -> int:
         """The last token of word[:end]; `path` holds that of every shorter prefix."""
-        for begin in range(max(0, end - self._longest), end):
-            token = tokens.get(word[begin:end])
-            if token is not None and (begin == 0 or self.stable(path[begin - 1], token)):
-                return token
+        tokens, lengths = vocabulary
+        for length in lengths.get(word[end - 3 : end] if end > 2 else "", (2, 1)):
+            if length <= end:
+                token = tokens.get(word[end - length : end])
+                if token is not None and (length == end or self.stable(path[end - length - 1], token)):
+                    return token
         raise ValueError(f"the vocabulary lacks a character of {word!r}")
 
     def encode_words(self, words: Iterable[str]) -> dict[str, list[int]]:
