@@ -1,10 +1,10 @@
 """Token ids of Arrow text columns, by the tokenizers library.
 
-A byte-level BPE tokenizer never joins characters across a single space that
-stands between two other characters.  Texts are cut at such spaces and the
-pieces again at line ends and before punctuation; each distinct atom is encoded
-once, and the ids of a text are put together from them, which gives the same ids
-as encoding the text at once.
+A byte-level BPE tokenizer never joins characters across a single space or line
+end that stands between two other characters, nor a letter and the punctuation
+after it.  Texts are cut there; each distinct atom is encoded once, and the ids of
+a text are put together from them, which gives the same ids as encoding the text
+at once.
 """
 
 from __future__ import annotations
@@ -16,18 +16,16 @@ import re
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+
+from tillroll.llm.words import text_bytes, texts_from_bytes
 
 # Atoms whose ids a worker remembers, and atoms encoded as one text.
-REMEMBERED, JOINED = 200_000, 2000
-
-_DOUBLE_SPACE = re.compile(r"\s\s")
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-# Places where the tokenizer always cuts: around a lone line end, and between a letter and punctuation.
-_CUTS = re.compile(r"(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)|(?<=[A-Za-z])(?=[.,;:!?])")
-# One word to the tokenizer, with the space before it; plain letters stand for themselves in its vocabulary.
-_PLAIN_WORD = re.compile(r" ?[A-Za-z]+")
+REMEMBERED, JOINED = 150_000, 2000
+
+# One word to the tokenizer, with the space before it.
 _WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+# Bytes that end a word when they follow a letter.
+_ENDS_WORD = np.isin(np.arange(256), np.frombuffer(b".,;:!?", np.uint8))
 # Atoms that keep their ids when line ends separate them from others.
 _JOINABLE = re.compile(r" ?\S+")
 
@@ -79,47 +77,49 @@ class PieceEncoder:
         for atom, encoded in zip(rest, self._encode(rest)):
             self._known[atom] = _packed(encoded.ids)
 
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        out = list(map(self._known.get, pieces))
-        missing = [i for i, ids in enumerate(out) if ids is None]
-        if len(self._known) + len(missing) > REMEMBERED:  # keep those that came up again
-            self._known = {p: ids for p, ids in zip(pieces, out) if ids is not None}
-        known, merge, space = self._known, self._merge, self._shown[32]
-        compound = []
-        for i in missing:
-            piece = pieces[i]
-            if _PLAIN_WORD.fullmatch(piece):
-                out[i] = known[piece] = _packed([t.id for t in merge(piece.replace(" ", space))])
-            else:
-                compound.append(i)
-        atoms = [_CUTS.split(pieces[i]) for i in compound]
-        self._learn(list({a for own in atoms for a in own} - known.keys()))
-        for i, own in zip(compound, atoms):
-            out[i] = b"".join([known[a] for a in own])
+    def _ids(self, atoms: list[str]) -> list[bytes]:
+        """The ids of each atom; a worker remembers those of the last atoms that it met."""
+        known = self._known
+        self._learn([a for a in atoms if a not in known])
+        out = [known[a] for a in atoms]
+        if len(known) > REMEMBERED:
+            self._known = dict(zip(atoms, out))
         return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's ids start; null counts as empty."""
-        texts = pc.fill_null(texts.cast(pa.string()), "")
-        plain = np.array([not _DOUBLE_SPACE.search(t) for t in texts.to_pylist()], bool)
-        if plain.all():
-            lists = pc.split_pattern(texts, " ")
-        else:  # only single spaces separate
-            lists = pa.array([t.split(" ") if p else _SINGLE_SPACE.split(t) for t, p in zip(texts.to_pylist(), plain)], pa.list_(pa.string()))
-        starts = lists.offsets.to_numpy().astype(np.int64)
-        starts = starts - starts[0]
-        pieces = lists.flatten()
-        encoded = pieces.dictionary_encode()
-        codes = encoded.indices.to_numpy().astype(np.int64)
-        spaced = [" " + p for p in encoded.dictionary.to_pylist()]
-        codes[starts[:-1]] = len(spaced) + np.arange(len(texts))  # first pieces have no space before them
-        ids = self._ids(spaced + pieces.take(pa.array(starts[:-1])).to_pylist())
+        data, starts = text_bytes(texts)
+        begins = _atoms(data, starts)
+        atoms = texts_from_bytes(data, np.append(begins, len(data))).dictionary_encode()
+        codes = atoms.indices.to_numpy()
+        ids = self._ids(atoms.dictionary.to_pylist())
         size = np.array([len(i) for i in ids], np.int64) // 4
         begin = np.cumsum(size) - size
         flat = np.frombuffer(b"".join(ids), np.uint32)
         end = np.concatenate([[0], np.cumsum(size[codes])])
         at = np.repeat(begin[codes] - end[:-1], size[codes]) + np.arange(end[-1])
-        return flat[at], end[starts]
+        return flat[at], end[np.searchsorted(begins, starts)]
+
+
+def _atoms(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Where to cut the bytes of some texts: at their starts and at places where the tokenizer always cuts."""
+    # Characters that are surely no white space: visible ASCII, and the letters whose first byte is C3.
+    visible = (data > 32) & (data < 127)
+    wide = data == 0xC3
+    before = np.zeros(len(data), bool)
+    before[1:] = visible[:-1]
+    before[2:] |= wide[:-2]
+    after = np.zeros(len(data), bool)
+    after[:-1] = visible[1:] | wide[1:]
+    filled = np.diff(starts) > 0
+    before[starts[:-1][filled]] = after[starts[1:][filled] - 1] = False
+    lone = before & after
+    cut = lone & ((data == 32) | (data == 10))
+    cut[1:] |= (lone & (data == 10))[:-1]
+    letter = ((data | 32) >= 97) & ((data | 32) <= 122)
+    cut[1:] |= letter[:-1] & _ENDS_WORD[data[1:]]
+    cut[starts[:-1][filled]] = True
+    return np.flatnonzero(cut)
 
 
 @functools.lru_cache(maxsize=2)

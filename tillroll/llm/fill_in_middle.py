@@ -18,12 +18,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import read_table
-from tillroll.llm.words import text_blocks
+from tillroll.llm.words import text_blocks, text_bytes, texts_from_bytes
 
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 MARK = 3  # bytes of a mark
@@ -33,19 +32,6 @@ BATCH_BYTES, MOVED_BYTES = 4 << 20, 1 << 20
 FORMS = "doc_id long, n long, form string, prefix_chars long, middle_chars long, output string"
 
 
-def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts, and where each text begins; null is empty."""
-    texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.string()), "")])
-    _, offsets, data = texts.buffers()
-    starts = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
-    return data[starts[0] : starts[-1]], starts - starts[0]
-
-
-def _texts(data: np.ndarray, starts: np.ndarray) -> pa.Array:
-    return pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data))
-
-
 def _places(begins: np.ndarray, displaced: np.ndarray, size: int) -> Iterator[tuple[slice, np.ndarray]]:
     """The new places of `size` bytes, some at a time.
 
@@ -84,7 +70,7 @@ def _cuts(data: np.ndarray, starts: np.ndarray, draws: np.ndarray) -> tuple[np.n
 
 def _transformed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches, limit=BATCH_BYTES):
-        data, starts = _bytes(block["text"])
+        data, starts = text_bytes(block["text"])
         draws = np.stack([block[c].to_numpy(zero_copy_only=False) for c in ("first_cut", "second_cut")], axis=1)
         n, p, q = _cuts(data, starts, draws)
         form = block["form"].to_numpy(zero_copy_only=False).astype("U5")
@@ -118,7 +104,7 @@ def _transformed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 block["form"],
                 pa.array(np.where(prefix > 0, chars[:, 0], 0), mask=~changed),
                 pa.array(np.where(middle > 0, chars[:, 1], 0), mask=~changed),
-                _texts(moved, out_starts),
+                texts_from_bytes(moved, out_starts),
             ],
             ["doc_id", "n", "form", "prefix_chars", "middle_chars", "output"],
         )
@@ -149,7 +135,7 @@ def fill_in_middle(documents: DataFrame, seed: int = 42, rate: int = 50, suffix_
 def _restored(names: list[str]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "output", BATCH_BYTES):
-            data, starts = _bytes(block["output"])
+            data, starts = text_bytes(block["output"])
             form = block["form"].to_numpy(zero_copy_only=False).astype("U5")
             changed, spm = form != "plain", form == "spm"
             # Each changed text holds each mark once, in the order of its form.
@@ -170,7 +156,7 @@ def _restored(names: list[str]):
             back = np.empty(out_starts[-1], np.uint8)
             for some, places in _places(begins.ravel(), displaced.ravel(), len(back)):
                 back[some] = data[places]
-            texts = _texts(back, out_starts)
+            texts = texts_from_bytes(back, out_starts)
             yield pa.RecordBatch.from_arrays([texts if n == "restored" else block[n] for n in names], names)
 
     return run

@@ -32,7 +32,7 @@ from tillroll.llm.words import text_blocks
 # Ids in a block whose planes are compressed together.
 BLOCK_IDS = 1 << 16
 # Text in a chunk; a longer document is a chunk of its own.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 CHUNKS = "shard int, chunk int, start long, doc_ids array<long>, n_tokens array<long>, planes array<binary>"
 

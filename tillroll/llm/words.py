@@ -70,6 +70,20 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit:
             first = last
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, and where each text begins; null is empty."""
+    texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.string()), "")])
+    _, offsets, data = texts.buffers()
+    starts = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
+    return data[starts[0] : starts[-1]], starts - starts[0]
+
+
+def texts_from_bytes(data: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The texts that `text_bytes` took apart."""
+    return pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data))
+
+
 def translated(texts: pa.Array, table: bytes) -> pa.Array:
     """The texts with every byte mapped by `table`; null becomes empty."""
     texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.string()), "")])
