@@ -30,6 +30,8 @@ FITTED_TEXTS = 4000
 # Standard errors by which an n-gram's use must differ between the labels.
 SIGNIFICANT = 5
 ROUNDS, RATE, DECAY = 300, 0.05, 1e-3
+# Text and distinct words that a task scores at once.
+SCORED_BYTES, SCORED_WORDS = 4 << 20, 1 << 14
 # From this score on a text counts as toxic.
 TOXIC_FROM = 0.3
 
@@ -156,14 +158,22 @@ def train(labelled: DataFrame, most: int = FITTED_TEXTS) -> Model:
     return fit(bags["label"].to_numpy(), *flat, np.concatenate([[0], np.cumsum(size)]))
 
 
+def word_scores(vocabulary: pa.Array, ngram_scores: np.ndarray) -> np.ndarray:
+    """The mean score of each word's n-grams, worked out for some words at a time."""
+    each = [np.zeros(0)]
+    for first in range(0, len(vocabulary), SCORED_WORDS):
+        ngrams, starts = word_ngrams(vocabulary.slice(first, SCORED_WORDS))
+        total = np.concatenate([[0.0], np.cumsum(ngram_scores[ngrams])])
+        each.append(np.diff(total[starts]) / np.maximum(np.diff(starts), 1))
+    return np.concatenate(each)
+
+
 def _scored(model, names: list[str]):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ngram_scores, bias = model.value
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, limit=SCORED_BYTES):
             words = split_words(block["text"])
-            ngrams, starts = word_ngrams(words.vocabulary)
-            total = np.concatenate([[0.0], np.cumsum(ngram_scores[ngrams])])
-            each = np.diff(total[starts]) / np.maximum(np.diff(starts), 1)
+            each = word_scores(words.vocabulary, ngram_scores)
             total = np.concatenate([[0.0], np.cumsum(each[words.codes])])
             odds = bias + np.diff(total[words.starts]) / np.maximum(words.counts(), 1)
             score = pa.array(1 / (1 + np.exp(-np.clip(odds, -500, 500))))
