@@ -559,3 +559,26 @@ def discount_depth_by_channel(spark: SparkSession, folder: str) -> DataFrame:
         X.round_ratio(F.col("discounted_orders") * 100, F.col("orders"), 1).alias("discounted_pct"),
         X.round_ratio(F.col("_cents"), F.col("discounted_orders") * 100, 2).alias("avg_discount"),
     )
+
+
+def second_purchase_campaign(spark: SparkSession, folder: str, end: str = X.DATA_END) -> DataFrame:
+    """Who gets an offer a week after the first completed order, and whether the
+    customer comes back within the offer's week.
+
+    Customers with a valid address who ordered exactly once before the offer.
+    Orders are counted per customer and day first, so even the busiest account is
+    one short list of days.
+    """
+    star = read_star(spark, folder)
+    per_day = facts.completed(C.unique_orders(star.orders)).groupBy("customer_id", "order_date").agg(F.count(F.lit(1)).alias("orders"))
+    days = per_day.groupBy("customer_id").agg(
+        F.min("order_date").alias("first_order_date"), F.collect_list(F.struct("order_date", "orders")).alias("days")
+    )
+    last = F.lit(end).cast("date")
+    offer, expiry = F.date_add("first_order_date", 7), F.date_add("first_order_date", 14)
+    early = F.aggregate("days", F.lit(0).cast("bigint"), lambda n, d: n + F.when(d["order_date"] < F.col("offer_date"), d["orders"]).otherwise(0))
+    back = F.exists("days", lambda d: d["order_date"].between(F.col("offer_date"), F.least("expiry_date", last)))
+    asked = days.withColumns({"offer_date": offer, "expiry_date": expiry}).where((F.col("offer_date") <= last) & (early == 1))
+    customers = C.flag_email(C.unique_customers(star.customers)).where("email_valid").select("customer_id", "email")
+    outcome = F.when(back, "returned").when(F.col("expiry_date") <= last, "not returned").otherwise("open")
+    return asked.join(customers, "customer_id").select("customer_id", "email", "first_order_date", "offer_date", "expiry_date", outcome.alias("outcome"))

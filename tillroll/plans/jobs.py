@@ -277,6 +277,8 @@ def dashboard_datasets(spark: SparkSession, folder: str) -> dict[str, DataFrame]
     return {
         "date_dimension": cleaned.date_dimension(spark, folder),
         "kpi_measures": dashboard.kpi_measures(spark, folder),
+        "executive_measure_cube": dashboard.executive_measure_cube(spark, folder),
+        "relationships": dashboard.model_relationships(spark, folder),
         "executive_kpis": customers.executive_kpis(spark, folder),
         "revenue_margin_trend": sales.monthly_revenue_yoy(spark, folder),
         "year_overlay": sales.year_overlay(spark, folder),

@@ -434,3 +434,38 @@ def payment_mix_by_region(spark: SparkSession, folder: str) -> DataFrame:
     mix = per_customer.join(customers, "customer_id").groupBy("region", "payment_method").agg(F.sum("revenue").cast(REV).alias("revenue"))
     whole = F.sum("revenue").over(Window.partitionBy("region"))
     return mix.select("region", "payment_method", "revenue", X.pct("revenue", whole, 1).alias("pct_of_region"))
+
+
+def products_bought_together(spark: SparkSession, folder: str, min_orders: int = 5) -> DataFrame:
+    """Pairs of products that share at least `min_orders` completed orders, with
+    support, confidence both ways and lift, to choose bundles.
+
+    An order is the set of known products on its lines.  A pair can't be in more
+    orders than either of its products, so rare products leave before pairs are
+    made.  Pairs are made within an order, where even the most popular product
+    stands once, and each task adds up its own before they move.
+    """
+    star = read_star(spark, folder)
+    orders = facts.completed(C.unique_orders(star.orders)).select("order_id")
+    lines = C.dedupe_by_key(star.items, "order_item_id").select("order_id", "product_id").distinct()
+    lines = lines.join(orders, "order_id", "left_semi").join(settled(C.clean_products(star.products).select("product_id")), "product_id", "left_semi")
+    lines = settled(lines)
+    n = lines.agg(F.count_distinct("order_id").alias("n"))
+    held = settled(lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") >= min_orders))
+    often = lines.join(held, "product_id", "left_semi")
+    a = often.select("order_id", F.col("product_id").alias("product_a"))
+    b = often.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b")).groupBy("product_a", "product_b").agg(
+        F.count(F.lit(1)).alias("orders_together")
+    )
+    pairs = pairs.where(F.col("orders_together") >= min_orders)
+    for side in ("a", "b"):
+        pairs = pairs.join(held.select(F.col("product_id").alias(f"product_{side}"), F.col("held").alias(side)), f"product_{side}")
+    together = F.col("orders_together")
+    return X.with_scalars(pairs, n).select(
+        "product_a", "product_b", "orders_together",
+        (together / F.col("n")).alias("support"),
+        (together / F.col("a")).alias("confidence_a_to_b"),
+        (together / F.col("b")).alias("confidence_b_to_a"),
+        (together.cast("double") * F.col("n") / (F.col("a").cast("double") * F.col("b"))).alias("lift"),
+    )
