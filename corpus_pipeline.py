@@ -8,21 +8,25 @@ rest is dealt to batches of similar length.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.contamination import without_contaminated
 from tillroll.llm.jaccard import near_duplicates
 from tillroll.llm.lines import without_shared_lines
-from tillroll.llm.packing import length_batches
-from tillroll.llm.tables import read_table, stored
+from tillroll.llm.packing import token_batches
+from tillroll.llm.tables import read_table, stored, with_columns_of, with_packed_columns
 from tillroll.llm.toxicity import TOXIC_FROM, toxicity, trained_on_labels
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents that a classifier learnt from `labels` finds toxic."""
+    """Drop the documents that a classifier learnt from `labels` finds toxic; without labels all stay."""
     model = trained_on_labels(docs, read_table(spark, folder, "labels"))
-    return toxicity(docs, model).where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+    if not model.weights.any():
+        return docs
+    return with_columns_of(toxicity(with_packed_columns(docs), model).where(F.col("toxicity") < TOXIC_FROM), docs)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,8 +47,20 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def deal_to_batches(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Deal the documents to padded batches by their length in UTF-8 bytes."""
-    return length_batches(docs, F.octet_length("text"))
+    """Deal the documents, with all their columns, to padded batches by their tokens.
+
+    The new columns are length, padded_length and batch; each gets underscores in
+    front if the documents have a column of that name.
+    """
+    packed = token_batches(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    taken = {c.lower() for c in docs.columns}
+    names = {}
+    for new in ("length", "padded_length", "batch"):
+        name = new
+        while name in taken:
+            name = f"_{name}"
+        names[new] = name
+    return packed.select("document.*", *[F.col(new).alias(name) for new, name in names.items()])
 
 
 STAGES = [

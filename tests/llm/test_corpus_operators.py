@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tillroll.llm import components, contamination, encoding, jaccard, language_model, licenses, lines, packing, token_counts, tokens, toxicity, vectors
 from tillroll.llm.words import FOLD_CASE, split_words
@@ -206,14 +208,38 @@ def test_nearest_lattice_point_has_no_nearer_neighbour():
 
 def test_batches_keep_to_the_budget_and_pad_least(spark):
     texts = ["x" * n for n in (0, 1, 5, 5, 6, 40, 41, 60, 100, 100, 101, 5000)] + [None]
-    rows = packing.length_batches(documents(spark, texts), F.length("text"), budget=200, buckets=3).toPandas()
+    rows = packing.length_batches(documents(spark, texts), F.length("text"), budget=200, buckets=3)
+    rows = rows.select("document.*", "length", "padded_length", "batch").toPandas()
     size = rows.groupby("batch").agg(total=("padded_length", "sum"), lengths=("padded_length", "nunique"), n=("doc_id", "size"))
     assert len(rows) == len(texts) and (size.lengths == 1).all()
     assert size.total[size.n > 1].max() <= 200 and rows.padded_length.ge(rows.length).all()
-    assert packing.best_boundaries(np.array([1, 2, 9, 10]), np.array([5, 1, 1, 5]), 2).tolist() == [2, 10]
+    assert sorted(rows.text.dropna()) == sorted(t for t in texts if t is not None)
     assert packing.length_batches(spark.createDataFrame([], SCHEMA), F.length("text")).count() == 0
 
 
+def test_no_other_boundaries_pad_less():
+    draw = random.Random(4)
+    for _ in range(300):
+        lengths = sorted(draw.sample(range(1, 40), draw.randint(1, 8)))
+        counts = [draw.choice([1, 2, 5, 40]) for _ in lengths]
+        buckets = draw.randint(1, 5)
+
+        def padded(bounds):
+            return sum(n * min(b for b in bounds if b >= length) for length, n in zip(lengths, counts))
+
+        found = packing.best_boundaries(np.array(lengths), np.array(counts), buckets).tolist()
+        every = (c + (lengths[-1],) for k in range(min(buckets, len(lengths))) for c in itertools.combinations(lengths[:-1], k))
+        assert len(found) <= buckets and padded(found) == min(map(padded, every))
+
+
+def test_batches_by_tokens(spark, tokenizer_dir):
+    path = f"{tokenizer_dir}/byte_bpe_50k.json"
+    texts = made_texts(6)
+    found = packing.token_batches(documents(spark, texts), path, budget=500, buckets=4)
+    library = Tokenizer.from_file(path)
+    assert {r.document.doc_id: r.length for r in found.collect()} == {i: len(library.encode(t or "").ids) for i, t in enumerate(texts)}
+
+
 def test_toxicity_knows_unseen_spellings(spark):
     """The insults are made up for the test."""
     draw = random.Random(1)

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import read_table, stored
+from tillroll.llm.tables import read_table, stored, with_columns_of, with_packed_columns
 from tillroll.llm.words import FOLD_TO_ALNUM, HashIndex, Windows, split_words, text_blocks, window_starts
 
 # Benchmark windows sent to the tasks at once: about 120 bytes each.
@@ -148,7 +148,8 @@ def is_contaminated(one_in: int = 20):
 
 def without_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
     """The documents, with their own columns, that are not contaminated."""
-    return benchmark_hits(documents, benchmark, window).where(~is_contaminated()).select(documents.columns)
+    found = benchmark_hits(with_packed_columns(documents), benchmark, window)
+    return with_columns_of(found.where(~is_contaminated()), documents)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

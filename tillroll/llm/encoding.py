@@ -88,17 +88,25 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where each text's ids start; null counts as empty."""
-        data, starts = text_bytes(texts)
-        begins = _atoms(data, starts)
-        atoms = texts_from_bytes(data, np.append(begins, len(data))).dictionary_encode()
-        codes = atoms.indices.to_numpy()
-        ids = self._ids(atoms.dictionary.to_pylist())
-        size = np.array([len(i) for i in ids], np.int64) // 4
+        ids, size, codes, starts = self._encoded_atoms(texts)
         begin = np.cumsum(size) - size
         flat = np.frombuffer(b"".join(ids), np.uint32)
         end = np.concatenate([[0], np.cumsum(size[codes])])
         at = np.repeat(begin[codes] - end[:-1], size[codes]) + np.arange(end[-1])
-        return flat[at], end[np.searchsorted(begins, starts)]
+        return flat[at], end[starts]
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of ids of each text."""
+        _, size, codes, starts = self._encoded_atoms(texts)
+        return np.diff(np.concatenate([[0], np.cumsum(size[codes])])[starts])
+
+    def _encoded_atoms(self, texts: pa.Array) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
+        """Ids and their number for each distinct atom, the atoms in order, and where each text's begin."""
+        data, starts = text_bytes(texts)
+        begins = _atoms(data, starts)
+        atoms = texts_from_bytes(data, np.append(begins, len(data))).dictionary_encode()
+        ids = self._ids(atoms.dictionary.to_pylist())
+        return ids, np.array([len(i) for i in ids], np.int64) // 4, atoms.indices.to_numpy(), np.searchsorted(begins, starts)
 
 
 def _atoms(data: np.ndarray, starts: np.ndarray) -> np.ndarray:

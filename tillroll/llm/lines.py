@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import read_table, stored
+from tillroll.llm.tables import read_table, stored, with_columns_of, with_packed_columns
 from tillroll.llm.words import FOLD_CASE, hash_strings, text_blocks, translated
 
 KEPT = "doc_id long, n_lines long, n_dropped long, keep binary, kept_sha256 string"
@@ -139,8 +139,9 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 20, min_documents: int
 
 def without_shared_lines(documents: DataFrame, min_length: int = 20, min_documents: int = 3) -> DataFrame:
     """The documents with all their columns, their text cut to the lines that `keep_bitmaps` keeps."""
-    marked = _with_dropped_lines(documents, min_length, min_documents)
-    return marked.mapInArrow(_marked(min_length, documents.columns), documents.schema)
+    packed = with_packed_columns(documents)
+    marked = _with_dropped_lines(packed, min_length, min_documents)
+    return with_columns_of(marked.mapInArrow(_marked(min_length, packed.columns), packed.schema), documents)
 
 
 def unpack_keep(keep: bytes, n_lines: int) -> np.ndarray:

@@ -1,15 +1,16 @@
 """Batches of texts of similar length.
 
 Texts of a batch are padded to one length, so lengths are cut into buckets.
-Dynamic programming over the histogram of all lengths finds the boundaries with
-the least padding.  Inside a bucket, texts fill one batch after another up to a
-budget of padded units.  Texts are numbered within range partitions and the
+Dynamic programming over the histogram of all lengths that occur finds the
+boundaries with the least padding.  Inside a bucket, texts fill one batch after another up to a
+budget of padded tokens.  Texts are numbered within range partitions and the
 partitions' totals are added up, so no bucket has to pass through one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import os
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +18,14 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.encoding import encoder, read_tokenizer
 from tillroll.llm.tables import read_table, stored
+from tillroll.llm.words import text_blocks
 
-# Padded units in a batch, and number of buckets.
-BUDGET, BUCKETS = 1 << 20, 32
-# Lengths are counted in this many steps up to the budget, so the histogram is small for any table.
-STEPS = 4096
+# Padded tokens in a batch, and number of buckets.  The histogram has no more entries than a batch has tokens.
+BUDGET, BUCKETS = 1 << 18, 32
+# Text whose tokens are counted at once.
+COUNTED_BYTES = 2 << 20
 
 
 def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np.ndarray:
@@ -32,27 +35,40 @@ def best_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np
     the upper bound of its range.
     """
     n = len(lengths)
-    texts = np.concatenate([[0], np.cumsum(counts)]).astype(np.float64)
-    # cost[j]: padded units of the first j lengths, for the number of ranges so far.
-    cost = np.concatenate([[0.0], np.full(n, np.inf)])
-    cuts = []
-    for _ in range(min(buckets, n)):
-        new, cut = cost.copy(), np.full(n + 1, -1)
+    length = lengths.tolist()
+    texts = [0, *np.cumsum(counts).tolist()]
+    # cost[j]: padded tokens of the first j lengths, for the number of ranges so far.
+    cost = [length[j - 1] * texts[j] for j in range(n + 1)] if n else [0]
+    cuts = [[0] * (n + 1)]
+    for _ in range(1, min(buckets, n)):
+        # A last range from i on costs cost[i] - texts[i] * length besides what doesn't depend on i: a line
+        # over the length.  Lengths ascend, so the lines that are lowest somewhere leave in turn.
+        new, cut, lines, at = [0], [0], [0], 0
         for j in range(1, n + 1):
-            tried = cost[:j] + lengths[j - 1] * (texts[j] - texts[:j])
-            best = int(tried.argmin())
-            if tried[best] < new[j]:
-                new[j], cut[j] = tried[best], best
+            here = length[j - 1]
+            while at + 1 < len(lines) and cost[lines[at + 1]] - texts[lines[at + 1]] * here <= cost[lines[at]] - texts[lines[at]] * here:
+                at += 1
+            best = lines[at]
+            new.append(cost[best] + here * (texts[j] - texts[best]))
+            cut.append(best)
+            while len(lines) > at + 1 and _never_lowest(cost, texts, lines[-2], lines[-1], j):
+                lines.pop()
+            lines.append(j)
         cost = new
         cuts.append(cut)
     bounds, j = [], n
     for cut in reversed(cuts):
-        if j and cut[j] >= 0:
+        if j:
             bounds.append(lengths[j - 1])
             j = cut[j]
     return np.array(bounds[::-1], np.int64)
 
 
+def _never_lowest(cost: list[int], texts: list[int], a: int, b: int, c: int) -> bool:
+    """Whether line b lies above line a or line c at every length."""
+    return (cost[c] - cost[a]) * (texts[b] - texts[a]) <= (cost[b] - cost[a]) * (texts[c] - texts[a])
+
+
 def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number the texts of each bucket within a partition sorted by bucket."""
     part, seen = TaskContext.get().partitionId(), {}
@@ -65,26 +81,53 @@ def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(bucket), part)), pa.array(nth)], [*batch.schema.names, "part", "nth"])
 
 
+def _with_token_counts(tokenizer):
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, limit=COUNTED_BYTES):
+            yield pa.RecordBatch.from_arrays([block["document"], pa.array(encoder(tokenizer.value).count(block["text"]))], ["document", "length"])
+
+    return run
+
+
+def token_batches(documents: DataFrame, tokenizer_path: str, keep: Sequence[str] | None = None, budget: int = BUDGET, buckets: int = BUCKETS) -> DataFrame:
+    """Deal documents (doc_id, text, ...) to batches by the tokens of their whole texts.
+
+    `tokenizer_path` names the file of a byte-level BPE tokenizer.  See
+    `length_batches`; `keep` names the columns that `document` holds, by default all.
+    """
+    tokenizer = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    document = F.struct(*[F.col(f"`{c}`") for c in keep or documents.columns]).alias("document")
+    rows = documents.select(document, F.col("text").cast("string").alias("text"))
+    schema = rows.select("document", F.lit(0).cast("long").alias("length")).schema
+    return _dealt(rows.mapInArrow(_with_token_counts(tokenizer), schema), budget, buckets)
+
+
 def length_batches(documents: DataFrame, length: Column, budget: int = BUDGET, buckets: int = BUCKETS) -> DataFrame:
     """Deal documents (doc_id, ...) of a given length to batches.
 
-    Returns per input row doc_id, length, padded_length and batch.  The texts of
-    a batch share one padded_length, and their padded lengths add up to at most
-    `budget`.  A text that is longer than the budget is a batch of its own,
-    without padding.  A null length counts as 0; empty texts are padded like
-    others.  Rows without doc_id and repeated rows are dealt like all others.
+    Returns per input row document, a struct of all its columns; length;
+    padded_length; and batch.  The texts of a batch share one padded_length, and
+    their padded lengths add up to at most `budget`.  A text that is longer than
+    the budget is a batch of its own, without padding.  A null length counts as 0,
+    and empty texts are padded to 1 at least.  Rows without doc_id and repeated
+    rows are dealt like all others.
     """
-    step = max(1, budget // STEPS)
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(length.cast("long"), F.lit(0)).cast("long").alias("length"))
+    document = F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document")
+    return _dealt(documents.select(document, F.coalesce(length.cast("long"), F.lit(0)).alias("length")), budget, buckets)
+
+
+def _dealt(rows: DataFrame, budget: int, buckets: int) -> DataFrame:
+    """Rows (document, length) with their batches."""
     rows = stored(rows, "lengths")
-    rounded = F.greatest(F.ceil(F.col("length") / step), F.lit(1)) * step
-    histogram = rows.where(rounded <= budget).groupBy(rounded.alias("l")).count().orderBy("l").toArrow()
+    least = F.greatest("length", F.lit(1))
+    histogram = rows.where(least <= budget).groupBy(least.alias("l")).count().orderBy("l").toArrow()
     bounds = best_boundaries(histogram["l"].to_numpy(), histogram["count"].to_numpy(), buckets)
 
     # Texts beyond the last bound get the bucket after it.
     bucket = F.size(F.filter(F.array(*map(F.lit, bounds.tolist())).cast("array<long>"), lambda b: b < F.col("length")))
-    in_order = rows.withColumn("bucket", bucket).repartitionByRange("bucket", "length", "doc_id").sortWithinPartitions("bucket", "length", "doc_id")
-    numbered = stored(in_order.mapInArrow(_numbered, "doc_id long, length long, bucket int, part long, nth long"), "numbered")
+    in_order = rows.withColumn("bucket", bucket).repartitionByRange("bucket", "length", "document.doc_id").sortWithinPartitions("bucket", "length", "document.doc_id")
+    schema = in_order.withColumns({"part": F.lit(0).cast("long"), "nth": F.lit(0).cast("long")}).schema
+    numbered = stored(in_order.mapInArrow(_numbered, schema), "numbered")
 
     # Where each partition's texts of a bucket begin, and where each bucket's batches begin.
     totals = numbered.groupBy("bucket", "part").count().orderBy("bucket", "part").toArrow().to_pylist()
@@ -97,15 +140,19 @@ def length_batches(documents: DataFrame, length: Column, budget: int = BUDGET, b
         begins.append((row["bucket"], row["part"], before, first_batch, capacity[last], int([*bounds, 0][last])))
         before += row["count"]
     schema = "bucket int, part long, before long, first_batch long, capacity long, bound long"
-    begins = documents.sparkSession.createDataFrame(begins, schema)
+    begins = rows.sparkSession.createDataFrame(begins, schema)
     return numbered.join(F.broadcast(begins), ["bucket", "part"]).select(
-        "doc_id",
+        "document",
         "length",
         F.greatest("bound", "length").alias("padded_length"),
         (F.col("first_batch") + F.floor((F.col("before") + F.col("nth")) / F.col("capacity"))).alias("batch"),
     )
 
 
-def document_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Batches of the whole `documents` table for a byte-level model: a text's length is its UTF-8 bytes."""
-    return length_batches(read_table(spark, folder, "documents"), F.octet_length("text"))
+def document_batches(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Batches of the whole `documents` table by token counts.
+
+    The tokenizer defaults to byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return token_batches(read_table(spark, folder, "documents"), path, ["doc_id"]).select("document.doc_id", "length", "padded_length", "batch")
