@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import read_table, stored, with_columns_of, with_packed_columns
-from tillroll.llm.words import FOLD_TO_ALNUM, HashIndex, Windows, split_words, text_blocks, window_starts
+from tillroll.llm.words import FOLD_TO_ALNUM, HashIndex, Windows, split_words, text_blocks, thrifty, window_starts
 
 # Benchmark windows sent to the tasks at once: about 120 bytes each.
 SLICE_WINDOWS = 400_000
@@ -124,7 +124,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 13)
     """
     spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    windows = items.mapInArrow(_item_windows(window), "window long, words array<long>, item_id long")
+    windows = items.mapInArrow(thrifty(_item_windows(window)), "window long, words array<long>, item_id long")
     windows = stored(windows.groupBy("window", "words").agg(F.collect_set("item_id").alias("item_ids")), "windows")
     slices = max(1, math.ceil(windows.count() / SLICE_WINDOWS))
     found = documents.drop("n_words", "spans", "item_ids").withColumn("text", F.col("text").cast("string"))
@@ -132,7 +132,7 @@ def benchmark_hits(documents: DataFrame, benchmark: DataFrame, window: int = 13)
     found = found.withColumns({name: F.expr(value) for name, value in empty.items()})
     for i in range(slices):
         known = spark.sparkContext.broadcast(_Slice(windows.where(F.pmod(F.xxhash64("window"), F.lit(slices)) == i).toArrow()))
-        found = found.mapInArrow(_scan(known, found.columns), found.schema)
+        found = found.mapInArrow(thrifty(_scan(known, found.columns)), found.schema)
     return found
 
 

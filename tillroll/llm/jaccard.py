@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.components import components, smallest_reachable
 from tillroll.llm.tables import read_table, stored
-from tillroll.llm.words import Windows, split_words, text_blocks
+from tillroll.llm.words import Windows, split_words, text_blocks, thrifty
 
 # Shingles with a hash below this come first in the global order: a third of all.
 EARLY = np.uint64((1 << 64) // 3)
@@ -275,23 +275,23 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: int = 80) ->
     """
     sc = documents.sparkSession.sparkContext
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    of_docs = stored(texts.mapInArrow(_profiles(size), "doc_id long, set_id long, n long, early long"), "profiles")
+    of_docs = stored(texts.mapInArrow(thrifty(_profiles(size)), "doc_id long, set_id long, n long, early long"), "profiles")
     classes = of_docs.where("set_id is not null and doc_id is not null").groupBy("set_id")
     classes = stored(classes.agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n"), F.min("early").alias("early")), "sets")
     by_size = classes.groupBy(F.least("n", F.lit(1024)).alias("n")).agg(F.count("*").alias("sets")).toArrow()
     limit = boundary(by_size["n"].to_numpy(), by_size["sets"].to_numpy(), threshold)
 
-    postings = texts.where("doc_id is not null").select("text").mapInArrow(_postings(size, threshold), "key long, set_id long")
-    shared = postings.repartition("key").mapInArrow(_shared, "key long, set_id long, holders long")
+    postings = texts.where("doc_id is not null").select("text").mapInArrow(thrifty(_postings(size, threshold)), "key long, set_id long")
+    shared = postings.repartition("key").mapInArrow(thrifty(_shared), "key long, set_id long, holders long")
     shared = shared.join(classes.select("set_id", "n", "early"), "set_id").repartition("set_id")
-    keys = shared.mapInArrow(_keys(threshold, limit), "key long, set_id long")
-    clusters = components(keys.repartition("key").mapInArrow(_ties, "a long, b long"))
+    keys = shared.mapInArrow(thrifty(_keys(threshold, limit)), "key long, set_id long")
+    clusters = components(keys.repartition("key").mapInArrow(thrifty(_ties), "a long, b long"))
 
     members = stored(clusters.select(F.col("id").alias("set_id"), F.col("component").alias("cluster")).join(classes, "set_id"), "clusters")
     marks = sc.broadcast(_mark(members))
     marked = texts.select("text", F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - MARK_BITS).alias("bit"))
     # Copies may have passed the bitmap too; a cell gets each set once.
-    sets = marked.mapInArrow(_sets(size, marks), "set_id long, shingles binary").dropDuplicates(["set_id"]).join(_cells(members), "set_id")
+    sets = marked.mapInArrow(thrifty(_sets(size, marks)), "set_id long, shingles binary").dropDuplicates(["set_id"]).join(_cells(members), "set_id")
     groups = components(sets.groupBy("cell").applyInArrow(_links(threshold), "a long, b long"))
 
     linked = classes.join(groups.withColumnRenamed("id", "set_id"), "set_id")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import read_table, stored, with_columns_of, with_packed_columns
-from tillroll.llm.words import FOLD_CASE, hash_strings, text_blocks, translated
+from tillroll.llm.words import FOLD_CASE, hash_strings, text_blocks, thrifty, translated
 
 KEPT = "doc_id long, n_lines long, n_dropped long, keep binary, kept_sha256 string"
 
@@ -111,9 +111,9 @@ def _marked(min_length: int, names: list[str] | None):
 def _with_dropped_lines(documents: DataFrame, min_length: int, min_documents: int) -> DataFrame:
     """The documents with the hashes of the lines that each must drop, as `dropped_lines`."""
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = stored(texts.where("doc_id is not null").mapInArrow(_holders(min_length), "line long, doc_id long, documents long"), "lines")
+    rows = stored(texts.where("doc_id is not null").mapInArrow(thrifty(_holders(min_length)), "line long, doc_id long, documents long"), "lines")
     sorted_ = rows.where("documents is not null").repartitionByRange("line").sortWithinPartitions("line", F.desc("doc_id"))
-    keepers = stored(sorted_.mapInArrow(_keepers(min_documents), "line long, keeper long"), "keepers")
+    keepers = stored(sorted_.mapInArrow(thrifty(_keepers(min_documents)), "line long, keeper long"), "keepers")
     dropped = rows.where("documents is null").join(keepers, "line").where("doc_id <> keeper")
     dropped = dropped.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("dropped_lines"))
     return documents.join(dropped, F.col("doc_id").cast("long") == F.col("of"), "left").drop("of")
@@ -134,14 +134,14 @@ def keep_bitmaps(documents: DataFrame, min_length: int = 20, min_documents: int
     doc_id count as documents of their own.  Other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return _with_dropped_lines(texts, min_length, min_documents).mapInArrow(_marked(min_length, None), KEPT)
+    return _with_dropped_lines(texts, min_length, min_documents).mapInArrow(thrifty(_marked(min_length, None)), KEPT)
 
 
 def without_shared_lines(documents: DataFrame, min_length: int = 20, min_documents: int = 3) -> DataFrame:
     """The documents with all their columns, their text cut to the lines that `keep_bitmaps` keeps."""
     packed = with_packed_columns(documents)
     marked = _with_dropped_lines(packed, min_length, min_documents)
-    return with_columns_of(marked.mapInArrow(_marked(min_length, packed.columns), packed.schema), documents)
+    return with_columns_of(marked.mapInArrow(thrifty(_marked(min_length, packed.columns)), packed.schema), documents)
 
 
 def unpack_keep(keep: bytes, n_lines: int) -> np.ndarray:

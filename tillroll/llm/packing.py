@@ -14,13 +14,14 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.encoding import encoder, read_tokenizer
 from tillroll.llm.tables import read_table, stored
-from tillroll.llm.words import text_blocks
+from tillroll.llm.words import text_blocks, thrifty
 
 # Padded tokens in a batch, and number of buckets.  The histogram has no more entries than a batch has tokens.
 BUDGET, BUCKETS = 1 << 18, 32
@@ -81,9 +82,16 @@ def _numbered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(bucket), part)), pa.array(nth)], [*batch.schema.names, "part", "nth"])
 
 
+def _with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch with the column text, which may lie within the documents."""
+    if "text" in batch.schema.names:
+        return batch
+    return batch.append_column("text", pc.struct_field(batch["document"], "text"))
+
+
 def _with_token_counts(tokenizer):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, limit=COUNTED_BYTES):
+        for block in text_blocks(map(_with_text, batches), limit=COUNTED_BYTES):
             yield pa.RecordBatch.from_arrays([block["document"], pa.array(encoder(tokenizer.value).count(block["text"]))], ["document", "length"])
 
     return run
@@ -96,10 +104,12 @@ def token_batches(documents: DataFrame, tokenizer_path: str, keep: Sequence[str]
     `length_batches`; `keep` names the columns that `document` holds, by default all.
     """
     tokenizer = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
-    document = F.struct(*[F.col(f"`{c}`") for c in keep or documents.columns]).alias("document")
-    rows = documents.select(document, F.col("text").cast("string").alias("text"))
+    documents = documents.withColumn("text", F.col("text").cast("string"))
+    keep = keep or documents.columns
+    document = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("document")
+    rows = documents.select(document, *([] if "text" in keep else ["text"]))  # texts travel once
     schema = rows.select("document", F.lit(0).cast("long").alias("length")).schema
-    return _dealt(rows.mapInArrow(_with_token_counts(tokenizer), schema), budget, buckets)
+    return _dealt(rows.mapInArrow(thrifty(_with_token_counts(tokenizer)), schema), budget, buckets)
 
 
 def length_batches(documents: DataFrame, length: Column, budget: int = BUDGET, buckets: int = BUCKETS) -> DataFrame:
@@ -127,7 +137,7 @@ def _dealt(rows: DataFrame, budget: int, buckets: int) -> DataFrame:
     bucket = F.size(F.filter(F.array(*map(F.lit, bounds.tolist())).cast("array<long>"), lambda b: b < F.col("length")))
     in_order = rows.withColumn("bucket", bucket).repartitionByRange("bucket", "length", "document.doc_id").sortWithinPartitions("bucket", "length", "document.doc_id")
     schema = in_order.withColumns({"part": F.lit(0).cast("long"), "nth": F.lit(0).cast("long")}).schema
-    numbered = stored(in_order.mapInArrow(_numbered, schema), "numbered")
+    numbered = stored(in_order.mapInArrow(thrifty(_numbered), schema), "numbered")
 
     # Where each partition's texts of a bucket begin, and where each bucket's batches begin.
     totals = numbered.groupBy("bucket", "part").count().orderBy("bucket", "part").toArrow().to_pylist()

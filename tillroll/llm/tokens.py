@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.encoding import encoder, read_tokenizer
 from tillroll.llm.tables import read_table, stored
-from tillroll.llm.words import text_blocks
+from tillroll.llm.words import text_blocks, thrifty
 
 # Ids in a block whose planes are compressed together.
 BLOCK_IDS = 1 << 16
@@ -88,7 +88,7 @@ def token_chunks(documents: DataFrame, tokenizer_path: str, end_id: int = 0) ->
     tokenizer = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    return in_order.mapInArrow(_chunks(tokenizer, end_id), CHUNKS)
+    return in_order.mapInArrow(thrifty(_chunks(tokenizer, end_id)), CHUNKS)
 
 
 def _documents(offsets: dict[int, int]):
@@ -122,7 +122,7 @@ def read_tokens(chunks: DataFrame) -> DataFrame:
     totals = chunks.groupBy("shard").agg(F.sum(lengths).alias("n")).orderBy("shard").toArrow()
     n = np.array(totals["n"].to_pylist(), np.int64)
     offsets = dict(zip(totals["shard"].to_pylist(), (np.cumsum(n) - n).tolist()))
-    return chunks.mapInArrow(_documents(offsets), "doc_id long, start long, n_tokens long, ids binary")
+    return chunks.mapInArrow(thrifty(_documents(offsets)), "doc_id long, start long, n_tokens long, ids binary")
 
 
 def token_file_digests(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import read_table
-from tillroll.llm.words import mixed, split_words, text_blocks
+from tillroll.llm.words import mixed, split_words, text_blocks, thrifty
 
 NGRAMS = (3, 4, 5)
 BUCKET_BITS = 18
@@ -150,7 +150,7 @@ def train(labelled: DataFrame, most: int = FITTED_TEXTS) -> Model:
     """
     rows = labelled.where("label in (0, 1)").select("id", F.col("text").cast("string").alias("text"), F.col("label").cast("long").alias("label"))
     rows = rows.orderBy(F.xxhash64("id"), "id", "label", "text").limit(most).select("text", "label")
-    bags = rows.mapInArrow(_bags, "label long, buckets array<int>, weights array<float>").toArrow().combine_chunks()
+    bags = rows.mapInArrow(thrifty(_bags), "label long, buckets array<int>, weights array<float>").toArrow().combine_chunks()
     if not bags.num_rows:
         return Model(np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32), np.zeros((DIMENSIONS, 2)), np.zeros(2))
     size = np.array([len(b) for b in bags["buckets"]], np.int64)
@@ -190,7 +190,7 @@ def toxicity(documents: DataFrame, model: Model) -> DataFrame:
     """
     scores = documents.sparkSession.sparkContext.broadcast((model.ngram_scores().astype(np.float64), float(model.bias[1] - model.bias[0])))
     found = documents.drop("toxicity").withColumns({"text": F.col("text").cast("string"), "toxicity": F.lit(0.0)})
-    return found.mapInArrow(_scored(scores, found.columns), found.schema)
+    return found.mapInArrow(thrifty(_scored(scores, found.columns)), found.schema)
 
 
 def is_held_out():

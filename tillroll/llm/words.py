@@ -8,6 +8,7 @@ count as empty.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -84,6 +85,25 @@ def texts_from_bytes(data: np.ndarray, starts: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(data))
 
 
+def thrifty(run):
+    """Make a task function return the memory that it no longer needs when a task ends.
+
+    Spark keeps Python workers for later tasks.  Without this, idle ones hold on to
+    the most that any of their tasks ever took.
+    """
+
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep freed memory
+            if trim:
+                trim(0)
+
+    return task
+
+
 def translated(texts: pa.Array, table: bytes) -> pa.Array:
     """The texts with every byte mapped by `table`; null becomes empty."""
     texts = pa.concat_arrays([pc.fill_null(texts.cast(pa.string()), "")])
