@@ -62,7 +62,8 @@ class PieceEncoder:
         joinable, rest = [], []
         for atom in atoms:
             if _WORD.fullmatch(atom):
-                merged = self._merge(atom.encode().decode("latin-1").translate(self._shown))
+                spelt = atom.replace(" ", self._shown[32]) if atom.isascii() else atom.encode().decode("latin-1").translate(self._shown)
+                merged = self._merge(spelt)
                 self._known[atom] = _packed([t.id for t in merged])
             else:
                 (joinable if _JOINABLE.fullmatch(atom) else rest).append(atom)
