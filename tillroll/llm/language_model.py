@@ -6,11 +6,12 @@ costs an escape and is looked up after the next shorter context, where the bytes
 already ruled out are excluded from the total.  Counts come from all training
 texts, and every run of bytes counts, however rare.
 
-The counts stay in a table.  Runs whose last NEAR context bytes are the same meet
-in one task, which builds the part of the trie that they need and scores each
-distinct run once.  Only the runs of up to NEAR bytes go to all tasks; there can't
-be more than 256 ** NEAR of them.  Texts are kept in blocks, and a block gets the
-scores of its distinct runs back.
+The counts stay in a table.  Each block of texts packs its distinct runs and their
+counts into PARTS compressed rows, so that runs with the same last NEAR context
+bytes are in the same part.  The rows of a part meet in one task, which adds them
+up, builds the piece of the trie that they need and scores each distinct run once.
+Only the runs of up to NEAR bytes go to all tasks; there can't be more than
+256 ** NEAR of them.  Each block gets the scores of its runs back in their order.
 
 A plain word model serves as the base: frequent words, again bounded in number
 by their share, are scored in the tasks, and the rest meets its counts in a join.
@@ -22,17 +23,20 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.tables import read_table, stored
-from tillroll.llm.words import FOLD_CASE, mixed, split_words, text_blocks, translated
+from tillroll.llm.words import FOLD_CASE, mixed, split_words, text_blocks, thrifty, translated
 
 # Longest context in bytes.
 ORDER = 6
 # Runs with the same context of this many bytes are scored together, about so many at once.
 NEAR, TOGETHER = 3, 1 << 20
+# Parts into which the runs of a block are dealt by that context, a power of two.
+PARTS = 4096
 # At most this many words go to the tasks.
 WORDS = 1 << 20
 # Texts end with this byte; between words stands one space.
@@ -168,30 +172,67 @@ class Trie:
         return out
 
 
-_COUNTED = "block long, doc_id long, row long, text string, run long, word long, n long"
+def _near_first(runs: np.ndarray) -> np.ndarray:
+    """The runs with their NEAR context bytes in front, so that sorting brings equal ones together."""
+    last, near, far = _cut(runs, 1), _cut(runs >> np.uint64(8), NEAR), runs >> np.uint64(8 * (NEAR + 1))
+    return near << np.uint64(8 * (ORDER - NEAR + 1)) | far << np.uint64(8) | last
+
+
+def _as_runs(keys: np.ndarray) -> np.ndarray:
+    """Undo `_near_first`."""
+    last, far, near = _cut(keys, 1), _cut(keys >> np.uint64(8), ORDER - NEAR), keys >> np.uint64(8 * (ORDER - NEAR + 1))
+    return far << np.uint64(8 * (NEAR + 1)) | near << np.uint64(8) | last
+
+
+def _by_part(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts keys by part and keeps it otherwise, and where each part starts."""
+    part = (mixed(keys >> np.uint64(8 * (ORDER - NEAR + 1))) % np.uint64(PARTS)).astype(np.uint16)
+    return np.argsort(part, kind="stable"), np.cumsum(np.append(0, np.bincount(part, minlength=PARTS)))
+
+
+def _planes(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One row per byte of the keys and counts: bytes of one place resemble each other."""
+    return np.vstack([keys.view(np.uint8).reshape(-1, 8).T[: ORDER + 1], counts.astype(np.uint32).view(np.uint8).reshape(-1, 4).T])
+
+
+def _from_planes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(data, np.uint8).reshape(ORDER + 5, -1)
+    keys = np.zeros((planes.shape[1], 8), np.uint8)
+    keys[:, : ORDER + 1] = planes[: ORDER + 1].T
+    return keys.view(np.uint64).ravel(), np.ascontiguousarray(planes[ORDER + 1 :].T).view(np.uint32).ravel().astype(np.int64)
+
+
+_COUNTED = "block long, doc_id long, row long, text string, part long, runs binary, run long, word long, n long"
 
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts in numbered blocks, and the counts that each block adds to the model.
 
-    Rows with `row` are texts.  Rows with `run` are the distinct runs of ORDER + 1
-    bytes of all texts of a block, rows with `word` the hashes of its training
-    words; n is the number in training texts.  What remains counts training texts.
+    Rows with `row` are texts.  Rows with `part` hold the distinct runs of ORDER + 1
+    bytes of all texts of a block with their numbers in training texts.  Rows with
+    `run` are the distinct runs of NEAR bytes of its training texts, rows with `word`
+    the hashes of their words, and n is their number.  What remains counts training texts.
     """
-    schema = pa.schema([(name, pa.string() if name == "text" else pa.int64()) for name in _names(_COUNTED)])
+    types = {"text": pa.string(), "runs": pa.binary()}
+    schema = pa.schema([(name, types.get(name, pa.int64())) for name in _names(_COUNTED)])
 
     def rows(size: int, **columns) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema], schema=schema)
 
+    pack = zstandard.ZstdCompressor(level=3).compress
     first = TaskContext.get().partitionId() << 32
     for number, block in enumerate(text_blocks(batches), first):
         yield rows(block.num_rows, block=np.full(block.num_rows, number), doc_id=block["doc_id"], row=block["row"], text=block["text"])
         learn = block["learn"].to_numpy(zero_copy_only=False).astype(bool)
-        lists = [byte_runs(block["text"].filter(pa.array(some)))[0] for some in (learn, ~learn)]
-        run, count = np.unique(lists[0], return_counts=True)
-        new = np.setdiff1d(lists[1], run)
-        run, count = np.concatenate([run, new]), np.concatenate([count, np.zeros(len(new), np.int64)])
-        yield rows(len(run), block=np.full(len(run), number), run=run.view(np.int64), n=count)
+        learnt, others = (_near_first(byte_runs(block["text"].filter(pa.array(some)))[0]) for some in (learn, ~learn))
+        keys, of = np.unique(np.concatenate([learnt, others]), return_inverse=True)
+        count = np.bincount(of[: len(learnt)], minlength=len(keys))
+        short, n = _shorter(_as_runs(keys[count > 0]), count[count > 0], NEAR)
+        yield rows(len(short), run=short.view(np.int64), n=n.astype(np.int64))
+        order, starts = _by_part(keys)
+        planes = _planes(keys[order], count[order])
+        parts = np.flatnonzero(np.diff(starts))
+        yield rows(len(parts), block=np.full(len(parts), number), part=parts, runs=[pack(planes[:, starts[p] : starts[p + 1]].tobytes()) for p in parts])
         words = split_words(block["text"].filter(pa.array(learn)))
         every = np.bincount(words.codes, minlength=len(words.vocabulary))
         word = words.hashes_of_vocabulary()[every > 0].view(np.int64)
@@ -209,34 +250,51 @@ def _shorter(runs: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndar
     return short, np.bincount(of, counts, len(short))
 
 
-def _whole_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Cut runs and counts, ordered by near context, where a near context ends."""
-    runs, counts, size, limit = [], [], 0, TOGETHER
+def _added_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of several lists and their total counts."""
+    keys, of = np.unique(np.concatenate([k for k, _ in counted]), return_inverse=True)
+    return keys, np.bincount(of, np.concatenate([n for _, n in counted]), len(keys)).astype(np.int64)
+
+
+def _whole_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[dict], np.ndarray, np.ndarray]]:
+    """Rows ordered by part, cut where a part ends, with the distinct keys of these rows and their total counts.
+
+    The rows stay compressed and their counts are added up on the way, so a part
+    takes memory for its distinct runs, not for each block's.
+    """
+    unpack = zstandard.ZstdDecompressor().decompress
+    held, counted, size, limit = [], [], 0, TOGETHER
     for batch in batches:
-        runs.append(batch["run"].to_numpy().view(np.uint64))
-        counts.append(batch["n"].to_numpy())
-        size += batch.num_rows
-        if size >= limit:
-            run, count = np.concatenate(runs), np.concatenate(counts)
-            near = _cut(run >> np.uint64(8), NEAR)
-            end = int(np.searchsorted(near, near[-1]))
-            if end:
-                yield run[:end], count[:end]
-            runs, counts, size = [run[end:]], [count[end:]], size - end
-            limit = max(TOGETHER, 2 * size)
-    if size:
-        yield np.concatenate(runs), np.concatenate(counts)
+        for row in batch.to_pylist():
+            if size >= limit:
+                if row["part"] != held[-1]["part"]:
+                    yield held, *_added_up(counted)
+                    held, counted, size, limit = [], [], 0, TOGETHER
+                else:
+                    counted = [_added_up(counted)]
+                    size = len(counted[0][0])
+                    limit = max(TOGETHER, 2 * size)
+            held.append(row)
+            counted.append(_from_planes(unpack(row["runs"])))
+            size += len(counted[-1][0])
+    if held:
+        yield held, *_added_up(counted)
 
 
 def _run_scores(short):
-    """The score of each run (run, n); those that never occurred in training have n = 0."""
+    """The scores of each row's runs, in their order; runs that never occurred in training have the count 0."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs, counts in _whole_contexts(batches):
-            seen = counts > 0
+        pack, unpack = zstandard.ZstdCompressor(level=3).compress, zstandard.ZstdDecompressor().decompress
+        for held, keys, counts in _whole_parts(batches):
+            runs, seen = _as_runs(keys), counts > 0
             longer = [_shorter(runs[seen], counts[seen], k + 1) for k in range(NEAR, ORDER + 1)]
             score = Trie([*short.value, *longer]).score(runs)
-            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(score)], ["run", "score"])
+            for at in range(0, len(held), 1000):
+                some = held[at : at + 1000]
+                packed = [pack(score[np.searchsorted(keys, _from_planes(unpack(row["runs"]))[0])].tobytes()) for row in some]
+                columns = [pa.array([row[name] for row in some], pa.int64()) for name in ("block", "part")]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(packed, pa.binary())], ["block", "part", "scores"])
 
     return run
 
@@ -263,10 +321,11 @@ def _scored(frequent_words, log_frequent: np.ndarray, log_end: float):
         frequent = _table(frequent_words)
         texts = block["text"].combine_chunks()
         runs, starts = byte_runs(texts)
-        distinct, of = np.unique(runs, return_inverse=True)
-        order = np.argsort(known_runs["run"].to_numpy().view(np.uint64))
-        assert len(order) == len(distinct), "a block's runs must all have a score"
-        score = np.concatenate([[0.0], np.cumsum(known_runs["score"].to_numpy()[order][of])])
+        keys, of = np.unique(_near_first(runs), return_inverse=True)
+        unpack = zstandard.ZstdDecompressor().decompress
+        of_keys = np.empty(len(keys))
+        of_keys[_by_part(keys)[0]] = np.frombuffer(b"".join(unpack(s) for s in known_runs.sort_by("part")["scores"].to_pylist()))
+        score = np.concatenate([[0.0], np.cumsum(of_keys[of])])
         words = split_words(texts)
         hashes = words.hashes_of_vocabulary()
         here = frequent.find(hashes)
@@ -291,16 +350,13 @@ def _scored(frequent_words, log_frequent: np.ndarray, log_end: float):
     return run
 
 
-def scored_runs(counts: DataFrame) -> DataFrame:
-    """The score (run, score) of every distinct run in the counts of all blocks (run, n)."""
-    runs = stored(counts.groupBy("run").agg(F.sum("n").alias("n")), "runs")
-    cut = F.col("run").bitwiseAND(F.lit((1 << (8 * NEAR)) - 1))
-    short = runs.where("n > 0").groupBy(cut.alias("run")).agg(F.sum("n").alias("n")).toArrow()
+def _scored_runs(counts: DataFrame) -> DataFrame:
+    """The scores (of_block, part, scores) of the runs of each block and part."""
+    short = counts.where("run is not null").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
     run, n = short["run"].to_numpy().view(np.uint64), short["n"].to_numpy()
     levels = counts.sparkSession.sparkContext.broadcast([_shorter(run, n, k + 1) for k in range(NEAR)])
-    near = F.shiftright("run", 8).bitwiseAND(F.lit((1 << (8 * NEAR)) - 1))
-    together = runs.withColumn("near", near).repartition("near").sortWithinPartitions("near").select("run", "n")
-    return together.mapInArrow(_run_scores(levels), "run long, score double")
+    together = counts.where("part is not null").select("block", "part", "runs").repartition("part").sortWithinPartitions("part")
+    return together.mapInArrow(thrifty(_run_scores(levels)), "block long, part long, scores binary").withColumnRenamed("block", "of_block")
 
 
 def language_scores(documents: DataFrame, learn_from) -> DataFrame:
@@ -315,18 +371,17 @@ def language_scores(documents: DataFrame, learn_from) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.withColumn("learn", F.coalesce(learn_from, F.lit(False))).withColumn("row", F.monotonically_increasing_id())
-    counts = stored(texts.mapInArrow(_counted, _COUNTED), "counts")
+    counts = stored(texts.mapInArrow(thrifty(_counted), _COUNTED), "counts")
     words = stored(counts.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "words")
     n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    ends = counts.where("row is null and run is null and word is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    ends = counts.where("row is null and part is null and run is null and word is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     tokens, kinds = n_words + ends, distinct + (ends > 0)
     frequent = words.where(F.col("n") * WORDS >= tokens).toArrow()
     logs = np.log10(np.append(frequent["n"].to_numpy(), 0) + 1.0)
     frequent = documents.sparkSession.sparkContext.broadcast(frequent["word"].to_numpy().view(np.uint64))
 
-    runs = counts.where("run is not null")
-    of_blocks = runs.select("block", "run").join(scored_runs(runs.select("run", "n")), "run").select(F.col("block").alias("of_block"), "run", "score")
-    blocks = counts.where("row is not null").select("block", "doc_id", "row", "text").groupBy("block").cogroup(of_blocks.groupBy("of_block"))
+    texts = counts.where("row is not null").select("block", "doc_id", "row", "text")
+    blocks = texts.groupBy("block").cogroup(_scored_runs(counts).groupBy("of_block"))
     rows = stored(blocks.applyInArrow(_scored(frequent, logs, float(np.log10(ends + 1.0))), _SCORED), "scores")
     rare = rows.where("word is not null").select("row", "word", F.col("n").alias("times"))
     rare = rare.join(words.where(F.col("n") * WORDS < tokens), "word")
