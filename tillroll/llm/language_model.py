@@ -35,6 +35,8 @@ from tillroll.llm.words import FOLD_CASE, mixed, split_words, text_blocks, thrif
 ORDER = 6
 # Runs with the same context of this many bytes are scored together, about so many at once.
 NEAR, TOGETHER = 3, 1 << 20
+# Bytes of text whose runs are counted at once.
+BLOCK = 8 << 20
 # Parts into which the runs of a block are dealt by that context, a power of two.
 PARTS = 4096
 # At most this many words go to the tasks.
@@ -99,7 +101,7 @@ def byte_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     keep[first[raw[first] == 32]] = False  # nor at the start
     starts = np.cumsum(np.append(0, keep))[starts]
     raw = raw[keep]
-    place = np.arange(len(raw)) - np.repeat(starts[:-1], np.diff(starts))
+    place = np.minimum(np.arange(len(raw), dtype=np.int32) - np.repeat(starts[:-1].astype(np.int32), np.diff(starts)), ORDER).astype(np.uint8)
     runs = raw.astype(np.uint64)
     for back in range(1, ORDER + 1):
         runs[back:] |= np.where(place[back:] >= back, raw[:-back], 0).astype(np.uint64) << np.uint64(8 * back)
@@ -202,18 +204,25 @@ def _from_planes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return keys.view(np.uint64).ravel(), np.ascontiguousarray(planes[ORDER + 1 :].T).view(np.uint32).ravel().astype(np.int64)
 
 
-_COUNTED = "block long, doc_id long, row long, text string, part long, runs binary, run long, word long, n long"
+def _compressed(block: pa.RecordBatch) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, block.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(block)
+    return sink.getvalue().to_pybytes()
+
+
+_COUNTED = "block long, texts binary, part long, runs binary, run long, word long, n long"
 
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts in numbered blocks, and the counts that each block adds to the model.
 
-    Rows with `row` are texts.  Rows with `part` hold the distinct runs of ORDER + 1
+    Rows with `texts` hold the rows of a block.  Rows with `part` hold the distinct runs of ORDER + 1
     bytes of all texts of a block with their numbers in training texts.  Rows with
     `run` are the distinct runs of NEAR bytes of its training texts, rows with `word`
     the hashes of their words, and n is their number.  What remains counts training texts.
     """
-    types = {"text": pa.string(), "runs": pa.binary()}
+    types = {"texts": pa.binary(), "runs": pa.binary()}
     schema = pa.schema([(name, types.get(name, pa.int64())) for name in _names(_COUNTED)])
 
     def rows(size: int, **columns) -> pa.RecordBatch:
@@ -221,12 +230,15 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     pack = zstandard.ZstdCompressor(level=3).compress
     first = TaskContext.get().partitionId() << 32
-    for number, block in enumerate(text_blocks(batches), first):
-        yield rows(block.num_rows, block=np.full(block.num_rows, number), doc_id=block["doc_id"], row=block["row"], text=block["text"])
+    for number, block in enumerate(text_blocks(batches, limit=BLOCK), first):
+        yield rows(1, block=[number], texts=[_compressed(block)])
         learn = block["learn"].to_numpy(zero_copy_only=False).astype(bool)
         learnt, others = (_near_first(byte_runs(block["text"].filter(pa.array(some)))[0]) for some in (learn, ~learn))
-        keys, of = np.unique(np.concatenate([learnt, others]), return_inverse=True)
-        count = np.bincount(of[: len(learnt)], minlength=len(keys))
+        every = np.concatenate([learnt << np.uint64(1) | np.uint64(1), others << np.uint64(1)])  # the lowest bit tells training runs
+        every.sort()
+        ahead = np.flatnonzero(np.append(True, every[1:] >> np.uint64(1) != every[:-1] >> np.uint64(1)))
+        keys, count = every[ahead] >> np.uint64(1), np.add.reduceat(every & np.uint64(1), ahead).astype(np.int64)
+        del learnt, others, every
         short, n = _shorter(_as_runs(keys[count > 0]), count[count > 0], NEAR)
         yield rows(len(short), run=short.view(np.int64), n=n.astype(np.int64))
         order, starts = _by_part(keys)
@@ -282,14 +294,14 @@ def _whole_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[dict]
 
 
 def _run_scores(short):
-    """The scores of each row's runs, in their order; runs that never occurred in training have the count 0."""
+    """The scores of each row's runs, in their order and single precision; runs that never occurred in training have the count 0."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack, unpack = zstandard.ZstdCompressor(level=3).compress, zstandard.ZstdDecompressor().decompress
         for held, keys, counts in _whole_parts(batches):
             runs, seen = _as_runs(keys), counts > 0
             longer = [_shorter(runs[seen], counts[seen], k + 1) for k in range(NEAR, ORDER + 1)]
-            score = Trie([*short.value, *longer]).score(runs)
+            score = Trie([*short.value, *longer]).score(runs).astype(np.float32)
             for at in range(0, len(held), 1000):
                 some = held[at : at + 1000]
                 packed = [pack(score[np.searchsorted(keys, _from_planes(unpack(row["runs"]))[0])].tobytes()) for row in some]
@@ -319,13 +331,15 @@ def _scored(frequent_words, log_frequent: np.ndarray, log_end: float):
 
     def run(block: pa.Table, known_runs: pa.Table) -> pa.Table:
         frequent = _table(frequent_words)
+        block = pa.ipc.open_stream(block["texts"][0].as_buffer()).read_all()
         texts = block["text"].combine_chunks()
         runs, starts = byte_runs(texts)
         keys, of = np.unique(_near_first(runs), return_inverse=True)
         unpack = zstandard.ZstdDecompressor().decompress
         of_keys = np.empty(len(keys))
-        of_keys[_by_part(keys)[0]] = np.frombuffer(b"".join(unpack(s) for s in known_runs.sort_by("part")["scores"].to_pylist()))
-        score = np.concatenate([[0.0], np.cumsum(of_keys[of])])
+        of_keys[_by_part(keys)[0]] = np.frombuffer(b"".join(unpack(s) for s in known_runs.sort_by("part")["scores"].to_pylist()), np.float32)
+        score = np.add.reduceat(of_keys[of], starts[:-1])  # no text is without its END
+        del runs, of
         words = split_words(texts)
         hashes = words.hashes_of_vocabulary()
         here = frequent.find(hashes)
@@ -334,7 +348,7 @@ def _scored(frequent_words, log_frequent: np.ndarray, log_end: float):
         known = np.concatenate([[0], np.cumsum((here >= 0)[words.codes])])[words.starts]
         none = pa.nulls(block.num_rows, pa.int64())
         whole = pa.table(
-            [block["doc_id"], block["row"], pa.array(words.counts() + 1), pa.array(np.diff(score[starts])), none, none, pa.array(np.diff(known) + (log_end > 0)), pa.array(np.diff(logs) + log_end)],
+            [block["doc_id"], block["row"], pa.array(words.counts() + 1), pa.array(score), none, none, pa.array(np.diff(known) + (log_end > 0)), pa.array(np.diff(logs) + log_end)],
             _names(_SCORED),
         )
         rare = np.flatnonzero(here[words.codes] < 0)
@@ -374,13 +388,13 @@ def language_scores(documents: DataFrame, learn_from) -> DataFrame:
     counts = stored(texts.mapInArrow(thrifty(_counted), _COUNTED), "counts")
     words = stored(counts.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "words")
     n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    ends = counts.where("row is null and part is null and run is null and word is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    ends = counts.where("texts is null and part is null and run is null and word is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     tokens, kinds = n_words + ends, distinct + (ends > 0)
     frequent = words.where(F.col("n") * WORDS >= tokens).toArrow()
     logs = np.log10(np.append(frequent["n"].to_numpy(), 0) + 1.0)
     frequent = documents.sparkSession.sparkContext.broadcast(frequent["word"].to_numpy().view(np.uint64))
 
-    texts = counts.where("row is not null").select("block", "doc_id", "row", "text")
+    texts = counts.where("texts is not null").select("block", "texts")
     blocks = texts.groupBy("block").cogroup(_scored_runs(counts).groupBy("of_block"))
     rows = stored(blocks.applyInArrow(_scored(frequent, logs, float(np.log10(ends + 1.0))), _SCORED), "scores")
     rare = rows.where("word is not null").select("row", "word", F.col("n").alias("times"))
