@@ -317,9 +317,10 @@ def test_rare_byte_runs_count_in_a_large_corpus(spark, monkeypatch):
         short, of = np.unique(run & np.uint64((1 << 8 * (k + 1)) - 1), return_inverse=True)
         levels.append((short, np.bincount(of, n)))
     trie = language_model.Trie(levels)
-    scores = {r.doc_id: r.score for r in language_model.language_scores(documents(spark, texts), F.col("doc_id") < 11).collect()}
+    scores = {r.doc_id: r for r in language_model.language_scores(documents(spark, texts), F.col("doc_id") < 11).collect()}
+    assert (scores[10].n_known, scores[11].n_known) == (6, 4)  # "the" and "no" never occurred in training
     for i in (0, 10, 11):
-        assert scores[i] == pytest.approx(trie.score(language_model.byte_runs(pa.array([texts[i]]))[0]).sum())
+        assert scores[i].score == pytest.approx(trie.score(language_model.byte_runs(pa.array([texts[i]]))[0]).sum())
 
 
 def test_pieces_are_encoded_like_whole_texts(tokenizer_dir):

@@ -13,8 +13,8 @@ up, builds the piece of the trie that they need and scores each distinct run onc
 Only the runs of up to NEAR bytes go to all tasks; there can't be more than
 256 ** NEAR of them.  Each block gets the scores of its runs back in their order.
 
-A plain word model serves as the base: frequent words, again bounded in number
-by their share, are scored in the tasks, and the rest meets its counts in a join.
+A plain word model serves as the base.  The words of a block travel like its runs:
+packed by hash into PARTS further rows, whose total counts come back in their order.
 """
 
 from __future__ import annotations
@@ -37,10 +37,9 @@ ORDER = 6
 NEAR, TOGETHER = 3, 1 << 20
 # Bytes of text whose runs are counted at once.
 BLOCK = 8 << 20
-# Parts into which the runs of a block are dealt by that context, a power of two.
+# Parts into which the runs of a block are dealt by that context, a power of two.  Its words are dealt into as many
+# more, numbered from PARTS on.
 PARTS = 4096
-# At most this many words go to the tasks.
-WORDS = 1 << 20
 # Texts end with this byte; between words stands one space.
 END = 10
 _TO_SPACES = FOLD_CASE.translate(bytes(32 if 9 <= b <= 13 else b for b in range(256)))
@@ -186,22 +185,26 @@ def _as_runs(keys: np.ndarray) -> np.ndarray:
     return far << np.uint64(8 * (NEAR + 1)) | near << np.uint64(8) | last
 
 
-def _by_part(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts keys by part and keeps it otherwise, and where each part starts."""
-    part = (mixed(keys >> np.uint64(8 * (ORDER - NEAR + 1))) % np.uint64(PARTS)).astype(np.uint16)
+def _near(keys: np.ndarray) -> np.ndarray:
+    """The context bytes that `_near_first` put in front."""
+    return keys >> np.uint64(8 * (ORDER - NEAR + 1))
+
+
+def _by_part(together: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts by part and keeps it otherwise, and where each part starts; equal values share a part."""
+    part = (mixed(together) % np.uint64(PARTS)).astype(np.uint16)
     return np.argsort(part, kind="stable"), np.cumsum(np.append(0, np.bincount(part, minlength=PARTS)))
 
 
 def _planes(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """One row per byte of the keys and counts: bytes of one place resemble each other."""
-    return np.vstack([keys.view(np.uint8).reshape(-1, 8).T[: ORDER + 1], counts.astype(np.uint32).view(np.uint8).reshape(-1, 4).T])
+    return np.vstack([keys.view(np.uint8).reshape(-1, 8).T, counts.astype(np.uint32).view(np.uint8).reshape(-1, 4).T])
 
 
 def _from_planes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(data, np.uint8).reshape(ORDER + 5, -1)
-    keys = np.zeros((planes.shape[1], 8), np.uint8)
-    keys[:, : ORDER + 1] = planes[: ORDER + 1].T
-    return keys.view(np.uint64).ravel(), np.ascontiguousarray(planes[ORDER + 1 :].T).view(np.uint32).ravel().astype(np.int64)
+    planes = np.frombuffer(data, np.uint8).reshape(12, -1)
+    keys, counts = np.ascontiguousarray(planes[:8].T), np.ascontiguousarray(planes[8:].T)
+    return keys.view(np.uint64).ravel(), counts.view(np.uint32).ravel().astype(np.int64)
 
 
 def _compressed(block: pa.RecordBatch) -> bytes:
@@ -211,24 +214,30 @@ def _compressed(block: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-_COUNTED = "block long, texts binary, part long, runs binary, run long, word long, n long"
+_COUNTED = "block long, texts binary, part long, counted binary, run long, n long"
 
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts in numbered blocks, and the counts that each block adds to the model.
 
-    Rows with `texts` hold the rows of a block.  Rows with `part` hold the distinct runs of ORDER + 1
-    bytes of all texts of a block with their numbers in training texts.  Rows with
-    `run` are the distinct runs of NEAR bytes of its training texts, rows with `word`
-    the hashes of their words, and n is their number.  What remains counts training texts.
+    Rows with `texts` hold the rows of a block.  Rows with `part` hold the distinct runs of
+    ORDER + 1 bytes, or the hashes of the distinct words, of all texts of a block with their
+    numbers in training texts.  Rows with `run` are the distinct runs of NEAR bytes of its
+    training texts, and n is their number.
     """
-    types = {"texts": pa.binary(), "runs": pa.binary()}
+    types = {"texts": pa.binary(), "counted": pa.binary()}
     schema = pa.schema([(name, types.get(name, pa.int64())) for name in _names(_COUNTED)])
+    pack = zstandard.ZstdCompressor(level=3).compress
 
     def rows(size: int, **columns) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema], schema=schema)
 
-    pack = zstandard.ZstdCompressor(level=3).compress
+    def parts(number: int, first: int, together: np.ndarray, keys: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+        order, starts = _by_part(together)
+        planes, some = _planes(keys[order], count[order]), np.flatnonzero(np.diff(starts))
+        packed = [pack(planes[:, starts[p] : starts[p + 1]].tobytes()) for p in some]
+        return rows(len(some), block=np.full(len(some), number), part=some + first, counted=packed)
+
     first = TaskContext.get().partitionId() << 32
     for number, block in enumerate(text_blocks(batches, limit=BLOCK), first):
         yield rows(1, block=[number], texts=[_compressed(block)])
@@ -241,15 +250,11 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         del learnt, others, every
         short, n = _shorter(_as_runs(keys[count > 0]), count[count > 0], NEAR)
         yield rows(len(short), run=short.view(np.int64), n=n.astype(np.int64))
-        order, starts = _by_part(keys)
-        planes = _planes(keys[order], count[order])
-        parts = np.flatnonzero(np.diff(starts))
-        yield rows(len(parts), block=np.full(len(parts), number), part=parts, runs=[pack(planes[:, starts[p] : starts[p + 1]].tobytes()) for p in parts])
-        words = split_words(block["text"].filter(pa.array(learn)))
-        every = np.bincount(words.codes, minlength=len(words.vocabulary))
-        word = words.hashes_of_vocabulary()[every > 0].view(np.int64)
-        yield rows(len(word), word=word, n=every[every > 0])
-        yield rows(1, n=[int(learn.sum())])
+        yield parts(number, 0, _near(keys), keys, count)
+        del keys, count
+        words = split_words(block["text"])
+        hashes = words.hashes_of_vocabulary()
+        yield parts(number, PARTS, hashes, hashes, np.bincount(words.codes[np.repeat(learn, words.counts())], minlength=len(hashes)))
 
 
 def _names(schema: str) -> list[str]:
@@ -271,6 +276,8 @@ def _added_up(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
 def _whole_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[dict], np.ndarray, np.ndarray]]:
     """Rows ordered by part, cut where a part ends, with the distinct keys of these rows and their total counts.
 
+    Runs and words are never together.
+
     The rows stay compressed and their counts are added up on the way, so a part
     takes memory for its distinct runs, not for each block's.
     """
@@ -278,7 +285,8 @@ def _whole_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[dict]
     held, counted, size, limit = [], [], 0, TOGETHER
     for batch in batches:
         for row in batch.to_pylist():
-            if size >= limit:
+            words_begin = held and held[-1]["part"] < PARTS <= row["part"]
+            if size >= limit or words_begin:
                 if row["part"] != held[-1]["part"]:
                     yield held, *_added_up(counted)
                     held, counted, size, limit = [], [], 0, TOGETHER
@@ -287,90 +295,77 @@ def _whole_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[dict]
                     size = len(counted[0][0])
                     limit = max(TOGETHER, 2 * size)
             held.append(row)
-            counted.append(_from_planes(unpack(row["runs"])))
+            counted.append(_from_planes(unpack(row["counted"])))
             size += len(counted[-1][0])
     if held:
         yield held, *_added_up(counted)
 
 
-def _run_scores(short):
-    """The scores of each row's runs, in their order and single precision; runs that never occurred in training have the count 0."""
+def _looked_up(short):
+    """What each row asks for, in its order: the scores of its runs in single precision, or the total counts of its words.
+
+    Runs and words that never occurred in training have the count 0.  `kinds` adds up to the number of distinct training words.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pack, unpack = zstandard.ZstdCompressor(level=3).compress, zstandard.ZstdDecompressor().decompress
         for held, keys, counts in _whole_parts(batches):
-            runs, seen = _as_runs(keys), counts > 0
-            longer = [_shorter(runs[seen], counts[seen], k + 1) for k in range(NEAR, ORDER + 1)]
-            score = Trie([*short.value, *longer]).score(runs).astype(np.float32)
+            seen, kinds = counts > 0, np.zeros(len(held), np.int64)
+            if held[0]["part"] < PARTS:
+                runs = _as_runs(keys)
+                longer = [_shorter(runs[seen], counts[seen], k + 1) for k in range(NEAR, ORDER + 1)]
+                found = Trie([*short.value, *longer]).score(runs).astype(np.float32)
+            else:
+                found, kinds[0] = counts, seen.sum()
             for at in range(0, len(held), 1000):
                 some = held[at : at + 1000]
-                packed = [pack(score[np.searchsorted(keys, _from_planes(unpack(row["runs"]))[0])].tobytes()) for row in some]
+                packed = [pack(found[np.searchsorted(keys, _from_planes(unpack(row["counted"]))[0])].tobytes()) for row in some]
                 columns = [pa.array([row[name] for row in some], pa.int64()) for name in ("block", "part")]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(packed, pa.binary())], ["block", "part", "scores"])
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(packed, pa.binary()), pa.array(kinds[at : at + 1000])], _names(_FOUND))
 
     return run
 
 
-_SCORED = "doc_id long, row long, n_tokens long, score double, word long, n long, n_known long, base_log double"
-
+_FOUND = "of_block long, part long, found binary, kinds long"
+_SCORED = "doc_id long, learn boolean, n_tokens long, n_known long, base_log double, score double, kinds long"
 
-_built: dict[int, tuple] = {}
 
-
-def _table(words) -> HashTable:
-    """The lookup table of broadcast words, built once per worker."""
-    key = id(words.value)
-    if key not in _built:
-        _built.clear()
-        _built[key] = HashTable(words.value), words.value
-    return _built[key][0]
-
-
-def _scored(frequent_words, log_frequent: np.ndarray, log_end: float):
-    """Per document a row with its scores so far, and a row for each further word whose count is not here."""
-
-    def run(block: pa.Table, known_runs: pa.Table) -> pa.Table:
-        frequent = _table(frequent_words)
-        block = pa.ipc.open_stream(block["texts"][0].as_buffer()).read_all()
-        texts = block["text"].combine_chunks()
-        runs, starts = byte_runs(texts)
-        keys, of = np.unique(_near_first(runs), return_inverse=True)
-        unpack = zstandard.ZstdDecompressor().decompress
-        of_keys = np.empty(len(keys))
-        of_keys[_by_part(keys)[0]] = np.frombuffer(b"".join(unpack(s) for s in known_runs.sort_by("part")["scores"].to_pylist()), np.float32)
-        score = np.add.reduceat(of_keys[of], starts[:-1])  # no text is without its END
-        del runs, of
-        words = split_words(texts)
-        hashes = words.hashes_of_vocabulary()
-        here = frequent.find(hashes)
-        value = np.where(here >= 0, log_frequent[here], 0.0)
-        logs = np.concatenate([[0.0], np.cumsum(value[words.codes])])[words.starts]
-        known = np.concatenate([[0], np.cumsum((here >= 0)[words.codes])])[words.starts]
-        none = pa.nulls(block.num_rows, pa.int64())
-        whole = pa.table(
-            [block["doc_id"], block["row"], pa.array(words.counts() + 1), pa.array(score), none, none, pa.array(np.diff(known) + (log_end > 0)), pa.array(np.diff(logs) + log_end)],
-            _names(_SCORED),
-        )
-        rare = np.flatnonzero(here[words.codes] < 0)
-        row = np.searchsorted(words.starts, rare, side="right") - 1
-        pair, count = np.unique(row * len(hashes) + words.codes[rare], return_counts=True)
-        row, code = np.divmod(pair, max(len(hashes), 1))
-        none = pa.nulls(len(row), pa.int64())
-        further = pa.table(
-            [none, block["row"].take(pa.array(row)), none, none.cast(pa.float64()), pa.array(hashes[code].view(np.int64)), pa.array(count), none, none.cast(pa.float64())], _names(_SCORED)
-        )
-        return pa.concat_tables([whole, further])
-
-    return run
-
-
-def _scored_runs(counts: DataFrame) -> DataFrame:
-    """The scores (of_block, part, scores) of the runs of each block and part."""
+def _scored(block: pa.Table, found: pa.Table) -> pa.Table:
+    """The documents of a block with the sums over their runs and words; the end of each text is left out of n_known and base_log."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    found = found.sort_by("part")
+    runs_end = int((found["part"].to_numpy() < PARTS).sum())
+
+    def in_order(rows: pa.Table, together: np.ndarray, kind: type) -> np.ndarray:
+        values = np.empty(len(together), kind)
+        values[_by_part(together)[0]] = np.frombuffer(b"".join(unpack(f) for f in rows["found"].to_pylist()), kind)
+        return values
+
+    def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return np.diff(np.append(0, np.cumsum(values))[starts])
+
+    block = pa.ipc.open_stream(block["texts"][0].as_buffer()).read_all()
+    texts = block["text"].combine_chunks()
+    runs, starts = byte_runs(texts)
+    keys, of = np.unique(_near_first(runs), return_inverse=True)
+    score = np.add.reduceat(in_order(found.slice(0, runs_end), _near(keys), np.float32).astype(float)[of], starts[:-1])  # no text is without its END
+    del runs, of, keys
+    words = split_words(texts)
+    count = in_order(found.slice(runs_end), words.hashes_of_vocabulary(), np.int64)
+    known, logs = sums((count > 0)[words.codes], words.starts), sums(np.log10(count + 1.0)[words.codes], words.starts)
+    kinds = np.zeros(len(texts), np.int64)
+    kinds[0] = found["kinds"].to_numpy().sum()
+    columns = [block["doc_id"], block["learn"], *map(pa.array, (words.counts() + 1, known, logs, score, kinds))]
+    return pa.table(columns, _names(_SCORED))
+
+
+def _found(counts: DataFrame) -> DataFrame:
+    """The scores of the runs and the counts of the words of each block and part."""
     short = counts.where("run is not null").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
     run, n = short["run"].to_numpy().view(np.uint64), short["n"].to_numpy()
     levels = counts.sparkSession.sparkContext.broadcast([_shorter(run, n, k + 1) for k in range(NEAR)])
-    together = counts.where("part is not null").select("block", "part", "runs").repartition("part").sortWithinPartitions("part")
-    return together.mapInArrow(thrifty(_run_scores(levels)), "block long, part long, scores binary").withColumnRenamed("block", "of_block")
+    together = counts.where("part is not null").select("block", "part", "counted").repartition("part").sortWithinPartitions("part")
+    return together.mapInArrow(thrifty(_looked_up(levels)), _FOUND)
 
 
 def language_scores(documents: DataFrame, learn_from) -> DataFrame:
@@ -384,29 +379,23 @@ def language_scores(documents: DataFrame, learn_from) -> DataFrame:
     Rows with repeated or null doc_id are scored one by one.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    texts = texts.withColumn("learn", F.coalesce(learn_from, F.lit(False))).withColumn("row", F.monotonically_increasing_id())
+    texts = texts.withColumn("learn", F.coalesce(learn_from, F.lit(False)))
     counts = stored(texts.mapInArrow(thrifty(_counted), _COUNTED), "counts")
-    words = stored(counts.where("word is not null").groupBy("word").agg(F.sum("n").alias("n")), "words")
-    n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    ends = counts.where("texts is null and part is null and run is null and word is null").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    tokens, kinds = n_words + ends, distinct + (ends > 0)
-    frequent = words.where(F.col("n") * WORDS >= tokens).toArrow()
-    logs = np.log10(np.append(frequent["n"].to_numpy(), 0) + 1.0)
-    frequent = documents.sparkSession.sparkContext.broadcast(frequent["word"].to_numpy().view(np.uint64))
-
     texts = counts.where("texts is not null").select("block", "texts")
-    blocks = texts.groupBy("block").cogroup(_scored_runs(counts).groupBy("of_block"))
-    rows = stored(blocks.applyInArrow(_scored(frequent, logs, float(np.log10(ends + 1.0))), _SCORED), "scores")
-    rare = rows.where("word is not null").select("row", "word", F.col("n").alias("times"))
-    rare = rare.join(words.where(F.col("n") * WORDS < tokens), "word")
-    rare = rare.groupBy("row").agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_log"))
-    each = float(np.log10(tokens + kinds + 1.0))
-    return rows.where("word is null").join(rare, "row", "left").select(
+    blocks = texts.groupBy("block").cogroup(_found(counts).groupBy("of_block"))
+    rows = stored(blocks.applyInArrow(_scored, _SCORED), "scores")
+
+    tokens, kinds, ends = rows.agg(
+        F.coalesce(F.sum(F.when(F.col("learn"), F.col("n_tokens"))), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0)), F.count_if("learn")
+    ).first()
+    end_known = int(ends > 0)
+    log_end, each = float(np.log10(ends + 1.0)), float(np.log10(tokens + kinds + end_known + 1.0))
+    return rows.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        (F.col("n_known") + end_known).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base_log") + F.coalesce("more_log", F.lit(0.0)) - F.col("n_tokens") * each).alias("base_score"),
+        (F.col("base_log") + log_end - F.col("n_tokens") * each).alias("base_score"),
         "score",
     )
 
