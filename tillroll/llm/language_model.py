@@ -6,7 +6,7 @@ costs an escape and is looked up after the next shorter context, where the bytes
 already ruled out are excluded from the total.  Counts come from all training
 texts, and every run of bytes counts, however rare.
 
-The counts stay in a table.  Each block of texts packs its distinct runs and their
+The counts stay distributed.  Each block of texts packs its distinct runs and their
 counts into PARTS compressed rows, so that runs with the same last NEAR context
 bytes are in the same part.  The rows of a part meet in one task, which adds them
 up, builds the piece of the trie that they need and scores each distinct run once.
@@ -79,8 +79,8 @@ class HashTable:
         return found
 
 
-def byte_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte of the texts, itself and the ORDER bytes before it as one number; and each text's start.
+def byte_runs(texts: pa.Array, before: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte of the texts, itself and the `before` bytes ahead of it as one number; and each text's start.
 
     The byte is the lowest one.  Words stand one space apart, and END closes a text.
     """
@@ -100,9 +100,9 @@ def byte_runs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     keep[first[raw[first] == 32]] = False  # nor at the start
     starts = np.cumsum(np.append(0, keep))[starts]
     raw = raw[keep]
-    place = np.minimum(np.arange(len(raw), dtype=np.int32) - np.repeat(starts[:-1].astype(np.int32), np.diff(starts)), ORDER).astype(np.uint8)
+    place = np.minimum(np.arange(len(raw), dtype=np.int32) - np.repeat(starts[:-1].astype(np.int32), np.diff(starts)), before).astype(np.uint8)
     runs = raw.astype(np.uint64)
-    for back in range(1, ORDER + 1):
+    for back in range(1, before + 1):
         runs[back:] |= np.where(place[back:] >= back, raw[:-back], 0).astype(np.uint64) << np.uint64(8 * back)
     return runs, starts
 
@@ -214,45 +214,54 @@ def _compressed(block: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-_COUNTED = "block long, texts binary, part long, counted binary, run long, n long"
+def _unpacked(block: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(block.as_buffer()).read_all()
+
+
+_BLOCKS = "block long, texts binary, run long, n long"
+_COUNTED = "block long, part long, counted binary"
+
+
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts in numbered blocks, and further rows with the distinct runs of NEAR bytes of a block's training texts and their numbers."""
+    first = TaskContext.get().partitionId() << 32
+    for number, block in enumerate(text_blocks(batches, limit=BLOCK), first):
+        runs, _ = byte_runs(block["text"].filter(block["learn"]), NEAR - 1)
+        count = np.bincount(runs.astype(np.int64))
+        run = np.flatnonzero(count)
+        none = pa.nulls(1, pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([_compressed(block)], pa.binary()), none, none], _names(_BLOCKS))
+        none = pa.nulls(len(run), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, pa.nulls(len(run), pa.binary()), pa.array(run), pa.array(count[run])], _names(_BLOCKS))
 
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The texts in numbered blocks, and the counts that each block adds to the model.
+    """The counts that each block adds to the model.
 
-    Rows with `texts` hold the rows of a block.  Rows with `part` hold the distinct runs of
-    ORDER + 1 bytes, or the hashes of the distinct words, of all texts of a block with their
-    numbers in training texts.  Rows with `run` are the distinct runs of NEAR bytes of its
-    training texts, and n is their number.
+    A row holds the distinct runs of ORDER + 1 bytes, or the hashes of the distinct words, of
+    all texts of a block that belong to one part, with their numbers in training texts.
     """
-    types = {"texts": pa.binary(), "counted": pa.binary()}
-    schema = pa.schema([(name, types.get(name, pa.int64())) for name in _names(_COUNTED)])
     pack = zstandard.ZstdCompressor(level=3).compress
 
-    def rows(size: int, **columns) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) if f.name in columns else pa.nulls(size, f.type) for f in schema], schema=schema)
-
     def parts(number: int, first: int, together: np.ndarray, keys: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
         order, starts = _by_part(together)
         planes, some = _planes(keys[order], count[order]), np.flatnonzero(np.diff(starts))
         packed = [pack(planes[:, starts[p] : starts[p + 1]].tobytes()) for p in some]
-        return rows(len(some), block=np.full(len(some), number), part=some + first, counted=packed)
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(some), number)), pa.array(some + first), pa.array(packed, pa.binary())], _names(_COUNTED))
 
-    first = TaskContext.get().partitionId() << 32
-    for number, block in enumerate(text_blocks(batches, limit=BLOCK), first):
-        yield rows(1, block=[number], texts=[_compressed(block)])
-        learn = block["learn"].to_numpy(zero_copy_only=False).astype(bool)
-        learnt, others = (_near_first(byte_runs(block["text"].filter(pa.array(some)))[0]) for some in (learn, ~learn))
+    for number, texts in ((b["block"][i].as_py(), b["texts"][i]) for b in batches for i in range(b.num_rows)):
+        block = _unpacked(texts)
+        learn = block["learn"].to_numpy().astype(bool)
+        learnt, others = (_near_first(byte_runs(block["text"].filter(pa.array(some)).combine_chunks())[0]) for some in (learn, ~learn))
         every = np.concatenate([learnt << np.uint64(1) | np.uint64(1), others << np.uint64(1)])  # the lowest bit tells training runs
+        del learnt, others
         every.sort()
         ahead = np.flatnonzero(np.append(True, every[1:] >> np.uint64(1) != every[:-1] >> np.uint64(1)))
         keys, count = every[ahead] >> np.uint64(1), np.add.reduceat(every & np.uint64(1), ahead).astype(np.int64)
-        del learnt, others, every
-        short, n = _shorter(_as_runs(keys[count > 0]), count[count > 0], NEAR)
-        yield rows(len(short), run=short.view(np.int64), n=n.astype(np.int64))
+        del every
         yield parts(number, 0, _near(keys), keys, count)
         del keys, count
-        words = split_words(block["text"])
+        words = split_words(block["text"].combine_chunks())
         hashes = words.hashes_of_vocabulary()
         yield parts(number, PARTS, hashes, hashes, np.bincount(words.codes[np.repeat(learn, words.counts())], minlength=len(hashes)))
 
@@ -344,7 +353,7 @@ def _scored(block: pa.Table, found: pa.Table) -> pa.Table:
     def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return np.diff(np.append(0, np.cumsum(values))[starts])
 
-    block = pa.ipc.open_stream(block["texts"][0].as_buffer()).read_all()
+    block = _unpacked(block["texts"][0])
     texts = block["text"].combine_chunks()
     runs, starts = byte_runs(texts)
     keys, of = np.unique(_near_first(runs), return_inverse=True)
@@ -359,12 +368,13 @@ def _scored(block: pa.Table, found: pa.Table) -> pa.Table:
     return pa.table(columns, _names(_SCORED))
 
 
-def _found(counts: DataFrame) -> DataFrame:
+def _found(blocks: DataFrame) -> DataFrame:
     """The scores of the runs and the counts of the words of each block and part."""
-    short = counts.where("run is not null").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
+    short = blocks.where("run is not null").groupBy("run").agg(F.sum("n").alias("n")).toArrow()
     run, n = short["run"].to_numpy().view(np.uint64), short["n"].to_numpy()
-    levels = counts.sparkSession.sparkContext.broadcast([_shorter(run, n, k + 1) for k in range(NEAR)])
-    together = counts.where("part is not null").select("block", "part", "counted").repartition("part").sortWithinPartitions("part")
+    levels = blocks.sparkSession.sparkContext.broadcast([_shorter(run, n, k + 1) for k in range(NEAR)])
+    counted = blocks.where("texts is not null").select("block", "texts").mapInArrow(thrifty(_counted), _COUNTED)
+    together = counted.repartition("part").sortWithinPartitions("part")
     return together.mapInArrow(thrifty(_looked_up(levels)), _FOUND)
 
 
@@ -380,10 +390,9 @@ def language_scores(documents: DataFrame, learn_from) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.withColumn("learn", F.coalesce(learn_from, F.lit(False)))
-    counts = stored(texts.mapInArrow(thrifty(_counted), _COUNTED), "counts")
-    texts = counts.where("texts is not null").select("block", "texts")
-    blocks = texts.groupBy("block").cogroup(_found(counts).groupBy("of_block"))
-    rows = stored(blocks.applyInArrow(_scored, _SCORED), "scores")
+    blocks = stored(texts.mapInArrow(thrifty(_blocks), _BLOCKS), "blocks")
+    texts = blocks.where("texts is not null").select("block", "texts")
+    rows = stored(texts.groupBy("block").cogroup(_found(blocks).groupBy("of_block")).applyInArrow(_scored, _SCORED), "scores")
 
     tokens, kinds, ends = rows.agg(
         F.coalesce(F.sum(F.when(F.col("learn"), F.col("n_tokens"))), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0)), F.count_if("learn")
