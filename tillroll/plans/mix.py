@@ -61,6 +61,28 @@ def region_revenue(star: Star, statuses: tuple[str, ...] | None = (X.COMPLETED,)
     )
 
 
+def revenue_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed revenue per standardized city, and what its best-selling
+    single spelling would show alone in a report on uncleaned cities.
+
+    Customers without a known city form one group.
+    """
+    star = read_star(spark, folder)
+    per_customer = completed_lines(star).groupBy("customer_id").agg(F.sum("line_total").alias("revenue"))
+    customers = C.unique_customers(star.customers).select("customer_id", "city", F.col("city").alias("stored_city"))
+    per_spelling = (
+        per_customer.join(C.normalize_city(customers), "customer_id")
+        .groupBy("city", "stored_city")
+        .agg(F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue"))
+    )
+    return per_spelling.groupBy("city").agg(
+        F.sum("customers").alias("customers"),
+        F.sum("revenue").cast(REV).alias("revenue"),
+        F.count(F.lit(1)).alias("spellings"),
+        F.max("revenue").cast(REV).alias("top_spelling_revenue"),
+    )
+
+
 def _running_share(df: DataFrame, label: str) -> DataFrame:
     """Rank, share and running share over a handful of rows (regions)."""
     order = Window.orderBy(F.col("revenue").desc(), F.col(label).asc())
@@ -321,6 +343,26 @@ def top_products_in_period(spark: SparkSession, folder: str, n: int = 5) -> Data
     )
 
 
+ALL_TIME = "All time"
+
+
+def top_products_every_period(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Top products by completed revenue in every month and over all time, so
+    that the visual can switch its period without a new scan.
+
+    The periods are added up from sums per month and product.  Each task keeps
+    only the first `n` products of a period before the ranking shuffle.
+    """
+    star = read_star(spark, folder)
+    lines = completed_lines(star).where(F.col("order_date") <= F.lit(DATA_END).cast("date"))
+    monthly = lines.groupBy(X.month_label("order_date").alias("month"), "product_id").agg(F.sum("line_total").alias("revenue"))
+    periods = monthly.select(F.explode(F.array(F.col("month"), F.lit(ALL_TIME))).alias("period"), "product_id", "revenue")
+    per = facts.with_product(periods.groupBy("period", "product_id").agg(F.sum("revenue").cast(REV).alias("revenue")), star.products, ("product_name",))
+    w = Window.partitionBy("period").orderBy(F.col("revenue").desc(), F.col("product_id").asc())
+    ranked = per.withColumn("product_rank", F.row_number().over(w)).where(F.col("product_rank") <= n)
+    return ranked.select("period", "product_rank", "product_id", "product_name", "revenue")
+
+
 def product_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Category to product drill-down of completed revenue, units and margin,
     each row ranked among its siblings.

@@ -151,6 +151,63 @@ def cleaning_audit(spark: SparkSession, folder: str) -> DataFrame:
     return wide.selectExpr(f"stack({len(metrics)}, {pairs}) as (metric, value)")
 
 
+CLEANING_STEPS = ("uncleaned", "repeated_orders", "repeated_lines", "sign_errors", "recomputed_amounts")
+
+
+def cleaning_revenue_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each cleaning step moves completed revenue and profit.
+
+    Every step applies on top of the ones before, and the last one gives the
+    headline figures.  Copies are counted rather than kept, so one scan and one
+    join of per-order sums serve all steps.
+    """
+    star = read_star(spark, folder)
+    stored = ("order_id", "quantity", "unit_price", "unit_cost", "line_total", "line_cost")
+    lines = star.items.groupBy("order_item_id").agg(F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in stored])
+    lines = lines.withColumns({"wrong_sign": F.col("quantity") < 0, "stored_total": F.col("line_total"), "stored_cost": F.col("line_cost")})
+    lines = C.fix_line_amounts(lines)
+
+    def fixed_sign(amount: str):
+        return F.when(F.col("wrong_sign"), F.col(f"line_{amount}")).otherwise(F.col(f"stored_{amount}"))
+
+    one = F.lit(1)
+    # Per step: the weight of a line, its revenue and its cost.
+    amounts = [
+        (F.col("copies"), F.col("stored_total"), F.col("stored_cost")),
+        (one, F.col("stored_total"), F.col("stored_cost")),
+        (one, fixed_sign("total"), fixed_sign("cost")),
+        (one, F.col("line_total"), F.col("line_cost")),
+    ]
+    sums = []
+    for k, (weight, total, cost) in enumerate(amounts):
+        sums += [F.sum(weight).alias(f"lines_{k}"), F.sum(weight * total).cast("decimal(22,2)").alias(f"revenue_{k}")]
+        sums += [F.sum(weight * (total - cost)).cast("decimal(23,2)").alias(f"profit_{k}")]
+    per_order = lines.groupBy("order_id").agg(*sums)
+    orders = star.orders.where(F.col("order_status") == X.COMPLETED).groupBy("order_id").agg(F.count(one).alias("order_copies"))
+
+    figures = (("lines", "bigint"), ("revenue", "decimal(22,2)"), ("profit", "decimal(23,2)"))
+    steps = [(F.col("order_copies"), 0), *[(one, k) for k in range(len(amounts))]]
+    totals = per_order.join(orders, "order_id").agg(
+        *[
+            F.coalesce(F.sum(times * F.col(f"{name}_{k}")), F.lit(0)).cast(kind).alias(f"{name}{step}")
+            for step, (times, k) in enumerate(steps)
+            for name, kind in figures
+        ]
+    )
+
+    def change(name: str, step: int):
+        return (F.col(f"{name}{step}") - F.col(f"{name}{max(step - 1, 0)}")).cast("decimal(23,2)").alias(f"{name}_change")
+
+    rows = [
+        F.struct(
+            F.lit(i + 1).alias("step_number"), F.lit(step).alias("step"), *[F.col(f"{name}{i}").alias(name) for name, _ in figures],
+            change("revenue", i), change("profit", i),
+        )
+        for i, step in enumerate(CLEANING_STEPS)
+    ]
+    return totals.select(F.inline(F.array(*rows)))
+
+
 def monthly_data_health(spark: SparkSession, folder: str) -> DataFrame:
     """Per order month: orders, duplicate order rows, negative-quantity lines
     and orders missing a shipping cost."""
