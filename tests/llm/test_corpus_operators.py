@@ -99,6 +99,25 @@ def test_copies_enter_a_cell_once(spark, monkeypatch):
     assert {r.component_id for r in jaccard.near_duplicates(documents(spark, texts)).collect()} == {0}
 
 
+def test_texts_chained_by_common_lines_leave_their_cluster(spark, monkeypatch):
+    # Every text shares a line with the next one, which is far from enough to link; the last two differ in a word.
+    line = lambda k: " ".join(f"w{k}x{i}" for i in range(12))
+    texts = [f"{line(k)}\n{line(k + 1)}" for k in range(60)]
+    texts.append(texts[-1] + " more")
+    compared = []
+    cells = jaccard._cells
+
+    def watched(clusters):
+        compared.append(clusters.groupBy("cluster").count().agg({"count": "max"}).first()[0])
+        return cells(clusters)
+
+    monkeypatch.setattr(jaccard, "BLOCK_SETS", 8)
+    monkeypatch.setattr(jaccard, "_cells", watched)
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(documents(spark, texts)).collect()}
+    assert found == {k: min(k, 59) for k in range(61)}
+    assert compared[0] < 30
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     rows = [(None, "a b c d e f", 1, "x"), (3, "a b c d e f", 1, "x"), (3, "a b c d e f", 1, "x")]
     found = jaccard.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()

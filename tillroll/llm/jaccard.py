@@ -18,24 +18,32 @@ shared.  Most texts have enough shingles of their own to fill their first places
 these can't link with anything and are done.  Passages that many documents share
 are hardly ever keys.
 
-Sets that share a key gather in clusters.  Inside a cluster all overlaps are
-counted exactly, in blocks of bounded size, and the links that hold define the
-groups.  Equal sets count once, so thousands of copies cost as much as one.
+Sets that share a key gather in clusters.  Short texts made of common lines can
+chain into a cluster that grows with the whole collection though few of them
+link.  A cluster of more than one block is therefore divided once more, with all
+shingles ordered by how many of these sets hold them and keys of up to four.
+Inside a cluster all overlaps are counted exactly, in blocks of bounded size, and
+the links that hold define the groups.  Equal sets count once, so thousands of
+copies cost as much as one.
 """
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import itertools
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components, smallest_reachable
 from tillroll.llm.tables import read_table, stored
-from tillroll.llm.words import Windows, split_words, text_blocks, thrifty
+from tillroll.llm.words import Windows, mixed, split_words, text_blocks, thrifty
 
 # Shingles with a hash below this come first in the global order: a third of all.
 EARLY = np.uint64((1 << 64) // 3)
@@ -44,6 +52,10 @@ BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 19
 # Bits of the bitmap that marks documents whose shingles are needed: 8 MB.  A
 # crowded bitmap lets more documents pass, which costs time and changes nothing.
 MARK_BITS = 26
+# Shingles in one key, and keys of one kind per set, when a large cluster is divided.
+LONGEST_KEY, KEYS_PER_SET = 4, 512
+# Rows of keys that a task holds before it passes them on.
+KEY_ROWS = 1 << 18
 # Members of the inverted matrix counted at once.
 COLUMNS = 4096
 
@@ -247,15 +259,95 @@ def _links(threshold: int):
     return run
 
 
+def _blocks(clusters: DataFrame) -> DataFrame:
+    """The number of blocks g that each cluster of sets (cluster, set_id, n) fills."""
+    total = clusters.groupBy("cluster").agg(
+        F.expr(f"cast(greatest(ceil(count(*) / {BLOCK_SETS}), ceil(sum(n) / {BLOCK_SHINGLES})) as long)").alias("g")
+    )
+    return stored(total, "clusters")
+
+
+def key_length(size: int, threshold: int) -> int:
+    """How many shingles make a key for links whose larger set has `size` members."""
+    out = _allowed(size, threshold)
+    common = max(1, -(-threshold * size // 100))  # linked sets share at least as many
+    fitting = (k for k in range(min(LONGEST_KEY, common), 1, -1) if math.comb(out + k, k) <= KEYS_PER_SET)
+    return next(fitting, 1)
+
+
+@functools.cache
+def _key_lengths(size: int, threshold: int) -> set[int]:
+    """The key lengths of all links in which a set of `size` members is the smaller or the equal one."""
+    return {key_length(larger, threshold) for larger in range(size, 100 * size // threshold + 1)}
+
+
+@functools.cache
+def _choices(n: int, k: int) -> np.ndarray:
+    return np.array(list(itertools.combinations(range(n), k)), np.int64).reshape(-1, k)
+
+
+def _long_keys(threshold: int):
+    """From each set's shared shingles, rarest first, the keys of several shingles, as rows (key, set_id)."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, key, n, holders = _gathered(batches, "set_id", "key", "n", "holders")
+        order = np.lexsort((key, holders, own))
+        own, key, n = own[order], mixed(key[order].view(np.uint64)), n[order]
+        starts = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if len(own) else np.zeros(0, np.int64)
+        keys, ids, rows = [], [], 0
+        for first, last in zip(starts, np.append(starts[1:], len(own))):
+            size = int(n[first])
+            lone = size - (last - first)  # these come before all shared ones
+            for k in _key_lengths(size, threshold):
+                here = key[first:last][: max(0, _allowed(size, threshold) + k - lone)]
+                made = np.full(math.comb(len(here), k), k, np.uint64)
+                for column in _choices(len(here), k).T:
+                    made = mixed(made + here[column])
+                keys.append(made)
+                ids.append(np.full(len(made), own[first]))
+                rows += len(made)
+            if rows and (rows >= KEY_ROWS or last == len(own)):
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "set_id"])
+                keys, ids, rows = [], [], 0
+
+    return run
+
+
+def _members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of stored sets, as rows (key, set_id)."""
+    for block in text_blocks(batches, "shingles"):
+        sizes = pc.binary_length(block["shingles"]).to_numpy() // 8
+        held = np.frombuffer(b"".join(block["shingles"].to_pylist()), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(np.repeat(block["set_id"].to_numpy(), sizes))], ["key", "set_id"])
+
+
+def divided(clusters: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
+    """The clusters (cluster, set_id, n), those of several blocks divided into smaller ones.
+
+    Sets that link stay together.  Sets that turn out to link with nothing are left out.
+    """
+    blocks = _blocks(clusters)
+    clusters = clusters.select("cluster", "set_id", "n")
+    large = clusters.join(blocks.where("g > 1"), "cluster", "left_semi").select("set_id", "n")
+    if large.isEmpty():
+        return clusters
+    large = stored(large, "large")
+    held = sets.join(large, "set_id", "left_semi").select("set_id", "shingles").mapInArrow(thrifty(_members), "key long, set_id long")
+    shared = held.repartition("key").mapInArrow(thrifty(_shared), "key long, set_id long, holders long")
+    keys = shared.join(large, "set_id").repartition("set_id").mapInArrow(thrifty(_long_keys(threshold)), "key long, set_id long")
+    parts = components(keys.repartition("key").mapInArrow(thrifty(_ties), "a long, b long"))
+    parts = parts.select(F.col("component").alias("cluster"), F.col("id").alias("set_id")).join(large, "set_id")
+    small = clusters.join(blocks.where("g = 1"), "cluster", "left_semi")
+    # A part and an untouched cluster never have the same number: both are named after one of their sets.
+    return stored(small.unionByName(parts), "divided")
+
+
 def _cells(clusters: DataFrame) -> DataFrame:
     """Deal the sets (cluster, set_id, n) to cells so that any two of a cluster meet in one.
 
     A cluster of g blocks has a cell for each two blocks; most have one block.
     """
-    total = clusters.groupBy("cluster").agg(
-        F.expr(f"cast(greatest(ceil(count(*) / {BLOCK_SETS}), ceil(sum(n) / {BLOCK_SHINGLES})) as long)").alias("g")
-    )
-    dealt = clusters.join(stored(total, "clusters"), "cluster").withColumn("side", F.expr("pmod(xxhash64(set_id), g)"))
+    dealt = clusters.join(_blocks(clusters), "cluster").withColumn("side", F.expr("pmod(xxhash64(set_id), g)"))
     return dealt.withColumn("other", F.explode(F.expr("sequence(0L, g - 1)"))).select(
         "set_id", F.xxhash64("cluster", F.least("side", "other"), F.greatest("side", "other")).alias("cell")
     )
@@ -291,7 +383,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: int = 80) ->
     marks = sc.broadcast(_mark(members))
     marked = texts.select("text", F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - MARK_BITS).alias("bit"))
     # Copies may have passed the bitmap too; a cell gets each set once.
-    sets = marked.mapInArrow(thrifty(_sets(size, marks)), "set_id long, shingles binary").dropDuplicates(["set_id"]).join(_cells(members), "set_id")
+    sets = marked.mapInArrow(thrifty(_sets(size, marks)), "set_id long, shingles binary").dropDuplicates(["set_id"])
+    sets = stored(sets.join(members.select("set_id"), "set_id", "left_semi"), "shingles")
+    sets = sets.join(_cells(divided(members, sets, threshold)), "set_id")
     groups = components(sets.groupBy("cell").applyInArrow(_links(threshold), "a long, b long"))
 
     linked = classes.join(groups.withColumnRenamed("id", "set_id"), "set_id")
