@@ -115,3 +115,11 @@ def test_several_tasks_write_a_large_part(spark):
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
     assert len(table.read().inputFiles()) > 1
     assert table.read().count() == 200_000
+
+
+def test_no_streaming_state_holds_the_rows(spark):
+    folder = write_star(spark, fact_orders=[order(1, 1, "2024-05-01")], fact_order_items=[line(1, 1)])
+    target = tempfile.mkdtemp(prefix="run-sales-")
+    store_sales.run_store_sales(spark, *[(f"{folder}/{t}.parquet", None) for t in ("fact_orders", "fact_order_items")], target)
+    assert os.path.exists(f"{target}/_checkpoint/commits")
+    assert not os.path.exists(f"{target}/_checkpoint/state")

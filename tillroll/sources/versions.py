@@ -98,6 +98,10 @@ class VersionedTable:
         folders = [c.folder for c in self._until(until)]
         return self._rows(folders).select(*self._columns) if folders else self._none()
 
+    def read_version(self, name: str) -> DataFrame:
+        """The rows that the version `name` wrote."""
+        return self._rows([self._until(name)[-1].folder]).select(*self._columns)
+
     def _until(self, name: str | None) -> list:
         commits = self.commits()
         if name is None:

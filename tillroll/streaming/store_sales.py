@@ -1,15 +1,14 @@
 """Daily sales per store, kept current from two streams.
 
 Orders and order lines arrive on their own, in any order and sometimes twice.
-Both streams drop repeated keys and meet in a stream-to-stream join, whose state
-keeps each row until its partner comes, however late that is; every pair leaves
-the join once.  The state grows with the rows seen, so let a cluster keep it in
-the RocksDB state store (`spark.sql.streaming.stateStore.providerClass`).
-
-Each micro-batch of pairs is summed per order and committed to a ledger, and the
-months it touches are summed anew into the sales table.  Both are versioned
-tables and the batch's number names the version, so a batch that runs again after
-a stop neither loses nor repeats a row.
+One streaming query reads both.  Each micro-batch adds its rows to a table of
+arrivals, so a row finds its partner however late that is, and no streaming state
+has to hold the rows in memory.
+
+The orders that a batch touches are then summed anew from all their arrivals and
+committed to a ledger, and the months of these orders are summed anew into the
+sales table.  All three are versioned tables and the batch's number names the
+version, so a batch that runs again after a stop neither loses nor repeats a row.
 """
 
 from __future__ import annotations
@@ -25,7 +24,8 @@ from tillroll.sources.storage import fresh_dir
 from tillroll.sources.versions import VersionedTable
 from tillroll.streaming.status_feed import _source_of
 
-LEDGER = "order_id bigint, order_date date, store_id bigint, units bigint, revenue decimal(22,2), order_month string"
+ARRIVALS = "order_id bigint, order_date date, store_id bigint, order_item_id bigint, quantity int, line_total decimal(12,2), kind string"
+LEDGER = "order_id bigint, order_date date, store_id bigint, units bigint, revenue decimal(22,2), batch bigint, order_month string"
 SALES = "order_date date, store_id bigint, orders bigint, units bigint, revenue decimal(22,2), order_month string"
 # Orders without a date share this part.
 NO_MONTH = "none"
@@ -36,6 +36,11 @@ def sales_table(spark: SparkSession, target: str) -> VersionedTable:
     return VersionedTable(spark, f"{target}/sales", SALES, "order_month")
 
 
+def _arrivals(spark: SparkSession, target: str) -> VersionedTable:
+    """Every completed order and every line that arrived, with repeats."""
+    return VersionedTable(spark, f"{target}/arrivals", ARRIVALS, "kind")
+
+
 def _ledger(spark: SparkSession, target: str) -> VersionedTable:
     return VersionedTable(spark, f"{target}/ledger", LEDGER, "order_month")
 
@@ -50,38 +55,46 @@ def _stream(spark: SparkSession, source: tuple[str, str | None], schema: StructT
     return reader.parquet(path)
 
 
-def matched_lines(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Each line of a completed order once, as soon as both have arrived."""
-    orders = orders.where(F.col("order_status") == X.COMPLETED).select("order_id", "order_date", "store_id")
-    items = C.fix_line_amounts(items).select("order_item_id", "order_id", "quantity", "line_total")
-    return orders.dropDuplicates(["order_id"]).join(items.dropDuplicates(["order_item_id"]), "order_id")
+def arriving(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Completed orders and all lines as rows of one table."""
+    orders = orders.where(F.col("order_status") == X.COMPLETED).select("order_id", "order_date", "store_id", F.lit("order").alias("kind"))
+    items = C.fix_line_amounts(items).select("order_id", "order_item_id", "quantity", "line_total", F.lit("line").alias("kind"))
+    return orders.unionByName(items, allowMissingColumns=True)
+
+
+def order_totals(arrived: DataFrame, touched: DataFrame | None = None) -> DataFrame:
+    """Units and revenue of each order that has arrived with at least one line; of the `touched` ones only, if given."""
+    if touched is not None:
+        arrived = arrived.join(touched.select("order_id").distinct(), "order_id", "left_semi")
+    lines = C.dedupe_by_key(arrived.where("kind = 'line'").select("order_item_id", "order_id", "quantity", "line_total"), "order_item_id")
+    sums = lines.groupBy("order_id").agg(
+        F.sum("quantity").cast("bigint").alias("units"), F.sum("line_total").cast("decimal(22,2)").alias("revenue")
+    )
+    orders = C.unique_orders(arrived.where("kind = 'order'").select("order_id", "order_date", "store_id"))
+    return orders.join(sums, "order_id")
 
 
-def add_lines(target: str):
-    """foreachBatch handler that adds matched lines to the ledger and to the sales of their months."""
+def add_arrivals(target: str):
+    """foreachBatch handler that takes in arrived rows and brings the sales of their months up to date."""
 
     def handle(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        month = F.coalesce(X.month_label("order_date"), F.lit(NO_MONTH)).alias("order_month")
-        per_order = batch.groupBy("order_id", "order_date", "store_id", month).agg(
-            F.sum("quantity").cast("bigint").alias("units"), F.sum("line_total").cast("decimal(22,2)").alias("revenue")
-        )
-        ledger = _ledger(spark, target)
-        months = ledger.parts_of(str(number))
-        if months is None:
-            months = ledger.write(per_order, str(number))
-        else:  # a repeated batch, which the join's state must take in all the same
-            batch.write.format("noop").mode("overwrite").save()
+        spark, name = batch.sparkSession, str(number)
+        arrivals, ledger = _arrivals(spark, target), _ledger(spark, target)
+        arrivals.write(batch, name)
+        before = arrivals.commits()[0].name != name
+        totals = order_totals(arrivals.read_all(name), arrivals.read_version(name) if before else None)
+        month = F.coalesce(X.month_label("order_date"), F.lit(NO_MONTH))
+        months = ledger.write(totals.withColumns({"batch": F.lit(number).cast("bigint"), "order_month": month}), name)
         if not months:
             return
-        # An order whose lines came in several batches has several rows in the ledger, and counts once.
-        orders = ledger.read_all(str(number)).where(F.col("order_month").isin(months)).groupBy("order_id", "order_date", "store_id", "order_month").agg(
-            F.sum("units").alias("units"), F.sum("revenue").alias("revenue")
+        # An order that several batches touched has several rows in the ledger; the last one holds all its lines.
+        orders = ledger.read_all(name).where(F.col("order_month").isin(months)).groupBy("order_id", "order_date", "store_id", "order_month").agg(
+            F.max_by(F.struct("units", "revenue"), "batch").alias("last")
         )
         sales = orders.groupBy("order_date", "store_id", "order_month").agg(
-            F.count(F.lit(1)).alias("orders"), F.sum("units").alias("units"), F.sum("revenue").cast("decimal(22,2)").alias("revenue")
+            F.count(F.lit(1)).alias("orders"), F.sum("last.units").alias("units"), F.sum("last.revenue").cast("decimal(22,2)").alias("revenue")
         )
-        sales_table(spark, target).write(sales, str(number), months)
+        sales_table(spark, target).write(sales, name, months)
 
     return handle
 
@@ -92,11 +105,11 @@ def run_store_sales(spark: SparkSession, orders: tuple[str, str | None], items:
 
     A source is a folder and, when only one file of it belongs to the stream, that file's name.
     """
-    lines = matched_lines(
+    rows = arriving(
         _stream(spark, orders, schemas.ORDERS, files_per_batch), _stream(spark, items, schemas.ORDER_ITEMS, files_per_batch)
     )
     query = (
-        lines.writeStream.foreachBatch(add_lines(target)).option("checkpointLocation", f"{target}/_checkpoint").trigger(availableNow=True).start()
+        rows.writeStream.foreachBatch(add_arrivals(target)).option("checkpointLocation", f"{target}/_checkpoint").trigger(availableNow=True).start()
     )
     query.awaitTermination()
     return sales_table(spark, target)
