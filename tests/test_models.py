@@ -84,3 +84,17 @@ def test_churn_labels_and_population(spark, sf01):
         SELECT p.customer_id, CASE WHEN a.customer_id IS NULL THEN 1 ELSE 0 END AS churned
         FROM pop p LEFT JOIN act a USING (customer_id)""")
     assert rows == dict(zip(exact["customer_id"], exact["churned"]))
+
+
+def test_kmeans_rounds_start_few_tasks(spark, monkeypatch):
+    parts = []
+    lloyd = models._lloyd
+
+    def watched(points, *args):
+        parts.append(points.rdd.getNumPartitions())
+        return lloyd(points, *args)
+
+    monkeypatch.setattr(models, "_lloyd", watched)
+    features = spark.range(40).selectExpr("id AS customer_id", "cast(id % 9 AS int) AS recency_days", "id % 5 AS frequency", "id * 3 AS monetary")
+    assert models.kmeans_segments(features.repartition(64)).count() == 40
+    assert max(parts) < 16

@@ -19,6 +19,7 @@ from tillroll.operators import cleaning as C
 from tillroll.operators import facts
 from tillroll.plans.customers import customer_rfm_features_of
 from tillroll.sources.star import read_star
+from tillroll.sources.storage import settled
 
 FEATURES = ("z_recency", "z_frequency", "z_monetary")
 
@@ -44,41 +45,30 @@ def standardized_rfm(features: DataFrame) -> DataFrame:
     )
 
 
-def _centroids(assigned: DataFrame) -> list[tuple[int, list[float]]]:
-    rows = assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()
-    return [(r["cluster"], [r[f] for f in FEATURES]) for r in rows]
-
-
-def _assign(points: DataFrame, centers: list[tuple[int, list[float]]]) -> DataFrame:
-    """Nearest centroid by squared Euclidean distance, ties to the lower id."""
-    dist = [
-        (sum((F.col(f) - F.lit(c[i])) ** 2 for i, f in enumerate(FEATURES)), cid) for cid, c in sorted(centers)
+def _nearest(centers: dict[int, list[float]]):
+    """The id of the nearest centroid by squared Euclidean distance, ties to the lower id."""
+    distances = [
+        F.struct(sum((F.col(f) - F.lit(c[i])) ** 2 for i, f in enumerate(FEATURES)).alias("d"), F.lit(cid).alias("cluster"))
+        for cid, c in sorted(centers.items())
     ]
-    best = dist[0][1]
-    best_d = dist[0][0]
-    expr_c, expr_d = F.lit(best), best_d
-    for d, cid in dist[1:]:
-        closer = d < expr_d
-        expr_c = F.when(closer, F.lit(cid)).otherwise(expr_c)
-        expr_d = F.when(closer, d).otherwise(expr_d)
-    return points.withColumn("cluster", expr_c.cast("int"))
+    return F.array_min(F.array(*distances))["cluster"]
 
 
-def _lloyd(vec: DataFrame, k: int, seed: int, max_rounds: int) -> tuple[DataFrame, list]:
+def _lloyd(vec: DataFrame, k: int, seed: int, max_rounds: int) -> dict[int, list[float]]:
     """Spark ML k-means, then Lloyd rounds with exact member means until no
-    customer changes cluster.  Returns the assignment and its centroids."""
+    customer changes cluster.  Returns the centroids of the stable assignment.
+
+    A round is one aggregate: it compares the clusters under the centroids before
+    and after, so no assignment has to be kept.
+    """
     model = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features", predictionCol="cluster").fit(vec)
-    assigned = model.transform(vec).select("customer_id", *FEATURES, F.col("cluster").cast("int"))
-    assigned = assigned.checkpoint(eager=True)
+    before, centers = None, {i: [float(x) for x in c] for i, c in enumerate(model.clusterCenters())}
     for _ in range(max_rounds):
-        centers = _centroids(assigned)
-        again = _assign(assigned.drop("cluster"), centers).checkpoint(eager=True)
-        moved = again.join(assigned.select("customer_id", F.col("cluster").alias("_old")), "customer_id").where(
-            F.col("cluster") != F.col("_old")
-        ).limit(1).count()
-        assigned = again
-        if moved == 0:
-            return assigned, _centroids(assigned)
+        moved = F.lit(1) if before is None else F.count_if(_nearest(before) != F.col("cluster"))
+        found = vec.withColumn("cluster", _nearest(centers)).groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES], moved.alias("moved")).collect()
+        if not any(r["moved"] for r in found):
+            return {r["cluster"]: centers[r["cluster"]] for r in found}
+        before, centers = centers, {r["cluster"]: [r[f] for f in FEATURES] for r in found}
     raise RuntimeError(f"customers still change cluster after {max_rounds} rounds")
 
 
@@ -90,30 +80,30 @@ def kmeans_segments(features: DataFrame, k: int = 4, seed: int = 7, max_rounds:
     a cluster ends up empty the search restarts from another seed.  Clusters
     are numbered by ascending centroid monetary component.
     """
-    pts = standardized_rfm(features).persist()
+    # Every round starts a task per partition, so there are only as many as the size of the points asks for.
+    pts = settled(standardized_rfm(features).hint("rebalance"))
     # Fewer different customers than clusters: each gets a cluster of its own.
     k = min(k, pts.select(*FEATURES).distinct().limit(k).count())
     if k == 0:
-        pts.unpersist()
         return features.sparkSession.createDataFrame([], "customer_id bigint, cluster int, distance double")
-    vec = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(pts)
-    for attempt in range(tries):
-        assigned, centers = _lloyd(vec, k, seed + attempt, max_rounds)
-        if len(centers) == k:
-            break
-    else:
-        raise RuntimeError(f"a cluster stayed empty after {tries} searches")
-    order = sorted(centers, key=lambda c: (c[1][2], c[0]))
-    relabel = {cid: i for i, (cid, _) in enumerate(order)}
-    mapping = F.create_map(*[x for cid, i in relabel.items() for x in (F.lit(cid), F.lit(i))])
-    cdist = {cid: c for cid, c in centers}
-    dist = F.lit(0.0)
-    for cid, c in cdist.items():
-        d = F.sqrt(sum((F.col(f) - F.lit(c[i])) ** 2 for i, f in enumerate(FEATURES)))
-        dist = F.when(F.col("cluster") == cid, d).otherwise(dist)
-    out = assigned.select("customer_id", mapping[F.col("cluster")].cast("int").alias("cluster"), dist.alias("distance"))
-    pts.unpersist()
-    return out
+    vec = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(pts).persist()
+    try:
+        for attempt in range(tries):
+            centers = _lloyd(vec, k, seed + attempt, max_rounds)
+            if len(centers) == k:
+                break
+        else:
+            raise RuntimeError(f"a cluster stayed empty after {tries} searches")
+    finally:
+        vec.unpersist()
+    order = sorted(centers, key=lambda cid: (centers[cid][2], cid))
+    found = pts.withColumn("_found", _nearest(centers))
+    cluster, dist = F.lit(None).cast("int"), F.lit(0.0)
+    for i, cid in enumerate(order):
+        own = F.col("_found") == cid
+        cluster = F.when(own, F.lit(i)).otherwise(cluster)
+        dist = F.when(own, F.sqrt(sum((F.col(f) - F.lit(centers[cid][j])) ** 2 for j, f in enumerate(FEATURES)))).otherwise(dist)
+    return found.select("customer_id", cluster.alias("cluster"), dist.alias("distance"))
 
 
 def rfm_kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
