@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 
 from conftest import assert_same_rows, spark_rows
 from tillroll.plans import jobs
+from tillroll.sources.star import read_star
 
 
 def test_warehouse_rerun_is_identical(spark, sf001):
@@ -38,6 +39,14 @@ def test_curation_writes_every_output(spark, sf001):
         spark.read.parquet(path).limit(1).collect()
 
 
+def test_datasets_of_the_dashboard_leave_distinct_lines_alone(spark, sf001):
+    star = jobs.distinct_star(spark, read_star(spark, sf001), tempfile.mkdtemp(prefix="run-bi-"))
+    assert star.items.count() == star.items.select("order_item_id").distinct().count()
+    for name, df in jobs.dashboard_datasets(spark, star).items():
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate(keys=[order_item_id" not in plan, name
+
+
 def test_margin_ties_round_away_from_zero(spark):
     """A profit of 7.09 on 20.00 is 35.45 percent."""
     from tillroll.plans.jobs import review_flat
