@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from conftest import assert_same_rows, spark_rows
+from tillroll.operators import cleaning
 from tillroll.plans import jobs
 from tillroll.sources.star import read_star
 
@@ -39,6 +40,20 @@ def test_curation_writes_every_output(spark, sf001):
         spark.read.parquet(path).limit(1).collect()
 
 
+def test_curation_removes_copies_of_lines_once(spark, sf001, monkeypatch):
+    removed, dedupe = [], cleaning.dedupe_by_key
+
+    def watched(df, *keys):
+        out = dedupe(df, *keys)
+        removed.extend(keys if out is not df else ())
+        return out
+
+    monkeypatch.setattr(jobs, "validation_reports", lambda spark, folder: {})
+    monkeypatch.setattr(cleaning, "dedupe_by_key", watched)
+    jobs.run_curation(spark, sf001, tempfile.mkdtemp(prefix="run-cur-"))
+    assert removed.count("order_item_id") == 1
+
+
 def test_datasets_of_the_dashboard_leave_distinct_lines_alone(spark, sf001):
     star = jobs.distinct_star(spark, read_star(spark, sf001), tempfile.mkdtemp(prefix="run-bi-"))
     assert star.items.count() == star.items.select("order_item_id").distinct().count()

@@ -43,19 +43,18 @@ def build_transactions(raw: Star) -> DataFrame:
     Lines whose order is missing are kept with NULL order columns.  Customer
     attributes are joined at order grain, before the lines: the order table
     is smaller and narrower than the line table, so it is the one moved to
-    meet the customers and then back onto order_id, while the lines keep
-    the single order_id partitioning they were de-duplicated with.  Product
-    attributes are joined last.  Both dimensions are settled first, so that
+    meet the customers.  A large catalogue makes the lines move to meet their
+    products, so they do that first, while they are narrow; amounts are
+    computed after the last move.  Both dimensions are settled first, so that
     adaptive execution can split a hot product or customer.
     """
-    lines = C.clean_items(raw.items)
+    prod = C.clean_products(raw.products).select("product_id", "category", "brand")
+    lines = C.dedupe_by_key(raw.items, "order_item_id").join(settled(prod), "product_id", "left")
     cust = C.unique_customers(raw.customers).select(
         "customer_id", "region", "acquisition_channel", "loyalty_member", "signup_date"
     )
     orders = C.clean_orders(raw.orders, raw.stores).join(settled(cust), "customer_id", "left")
-    t = lines.join(orders, "order_id", "left")
-    prod = C.clean_products(raw.products).select("product_id", "category", "brand")
-    t = t.join(settled(prod), "product_id", "left")
+    t = C.fix_line_amounts(lines.join(orders, "order_id", "left"))
     profit = (F.col("line_total") - F.col("line_cost")).cast("decimal(13,2)")
     tenure = F.datediff("order_date", "signup_date")
     t = t.withColumns({
@@ -82,8 +81,12 @@ def validation_reports(spark: SparkSession, folder: str) -> dict[str, DataFrame]
 
 
 def run_curation(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, str]:
-    """Load, validate, clean, flag outliers, enrich and write the curated
-    transactions and customer features.  Returns output name -> path."""
+    """Load, validate, clean, enrich and write the curated transactions, the
+    outliers among them and the customer features.  Returns output name -> path.
+
+    The written transactions hold every cleaned line, so the outliers and the
+    features read the lines from there.
+    """
     raw = read_star(spark, input_dir)
     out: dict[str, str] = {}
     reports = list(validation_reports(spark, input_dir).items())
@@ -91,13 +94,12 @@ def run_curation(spark: SparkSession, input_dir: str, output_dir: str) -> dict[s
         paths = list(pool.map(lambda r: write_table(r[1], os.path.join(output_dir, "validation"), r[0], "parquet"), reports))
     for (name, _), path in zip(reports, paths):
         out[f"validation/{name}"] = path
-    lines = C.clean_items(raw.items)
+    out["cleaned_transactions"] = write_table(build_transactions(raw), output_dir, "cleaned_transactions", "parquet")
+    lines = spark.read.parquet(out["cleaned_transactions"]).select(*schemas.ORDER_ITEMS.fieldNames())
     outliers = flag_outliers(lines, iqr_bounds(lines))
     out["line_outliers"] = write_table(outliers, output_dir, "line_outliers", "parquet")
-    out["cleaned_transactions"] = write_table(build_transactions(raw), output_dir, "cleaned_transactions", "parquet")
-    out["customer_rfm_features"] = write_table(
-        customers.customer_rfm_features_of(raw), output_dir, "customer_rfm_features", "parquet"
-    )
+    features = customers.customer_rfm_features_of(raw.with_(items=C.marked_distinct(lines, "order_item_id")))
+    out["customer_rfm_features"] = write_table(features, output_dir, "customer_rfm_features", "parquet")
     return out
 
 

@@ -85,7 +85,12 @@ def future_dates(spark: SparkSession, folder: str, as_of: str = DATA_END) -> Dat
 def missing_profile(spark: SparkSession, folder: str) -> DataFrame:
     """NULLs per column of each star table after removing repeated rows."""
     star = read_star(spark, folder)
-    tables = {name: C.dedupe_by_key(df, schemas.KEYS[name]) for name, df in star.tables().items()}
+    tables = {}
+    for name, df in star.tables().items():
+        key = schemas.KEYS[name]
+        # Only whether a value is there moves with the key, not the value.
+        there = df.select(key, *[F.when(F.col(c).isNotNull(), True).alias(c) for c in df.columns if c != key])
+        tables[name] = C.dedupe_by_key(there, key)
     return Q.missing_profile(tables)
 
 
