@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 
 from conftest import assert_same_rows, spark_rows
 from tillroll.operators import cleaning
-from tillroll.plans import jobs
+from tillroll.plans import dashboard, jobs
 from tillroll.sources.star import read_star
 
 
@@ -62,6 +62,11 @@ def test_datasets_of_the_dashboard_leave_distinct_lines_alone(spark, sf001):
         assert "Aggregate(keys=[order_item_id" not in plan, name
 
 
+def test_relationships_sort_and_join_no_table(spark, sf001):
+    plan = dashboard.model_relationships(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "HashJoin" not in plan and "SortMergeJoin" not in plan
+
+
 def test_margin_ties_round_away_from_zero(spark):
     """A profit of 7.09 on 20.00 is 35.45 percent."""
     from tillroll.plans.jobs import review_flat
