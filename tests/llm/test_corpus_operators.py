@@ -99,6 +99,21 @@ def test_copies_enter_a_cell_once(spark, monkeypatch):
     assert {r.component_id for r in jaccard.near_duplicates(documents(spark, texts)).collect()} == {0}
 
 
+def test_near_copies_are_tied_by_few_links(spark, monkeypatch):
+    # Every copy has another word replaced, so that all share keys with most others.
+    words = ["w%d" % i for i in range(150)]
+    texts = [" ".join(words[:k] + ["changed"] + words[k + 1 :]) for k in range(150)]
+    links, group = [], jaccard.components
+
+    def watched(ties):
+        links.append(ties.count())
+        return group(ties)
+
+    monkeypatch.setattr(jaccard, "components", watched)
+    assert {r.component_id for r in jaccard.near_duplicates(documents(spark, texts)).collect()} == {0}
+    assert max(links) < 2 * len(texts)
+
+
 def test_texts_chained_by_common_lines_leave_their_cluster(spark, monkeypatch):
     # Every text shares a line with the next one, which is far from enough to link; the last two differ in a word.
     line = lambda k: " ".join(f"w{k}x{i}" for i in range(12))

@@ -22,6 +22,10 @@ Sets that share a key gather in clusters.  Short texts made of common lines can
 chain into a cluster that grows with the whole collection though few of them
 link.  A cluster of more than one block is therefore divided once more, with all
 shingles ordered by how many of these sets hold them and keys of up to four.
+Many near copies of one text share most of their keys.  So a set enters the search
+for clusters under its smallest key, and all sets with the same smallest key are one
+node there.
+
 Inside a cluster all overlaps are counted exactly, in blocks of bounded size, and
 the links that hold define the groups.  Equal sets count once, so thousands of
 copies cost as much as one.
@@ -56,6 +60,7 @@ MARK_BITS = 26
 LONGEST_KEY, KEYS_PER_SET = 4, 512
 # Rows of keys that a task holds before it passes them on.
 KEY_ROWS = 1 << 18
+KEYS = "key long, seed long, set_id long"
 # Members of the inverted matrix counted at once.
 COLUMNS = 4096
 
@@ -164,8 +169,28 @@ def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(key[many]), pa.array(own[many]), pa.array(holders[many])], ["key", "set_id", "holders"])
 
 
+def _with_seeds(keys: list[np.ndarray], ids: list[int]) -> pa.RecordBatch:
+    """The keys of some sets as rows (key, seed, set_id), where a set's seed is its smallest key.
+
+    Equal rows (key, seed) are given once, without a set_id.  One row more for each set names its seed.
+    """
+    held = [(np.unique(k), i) for k, i in zip(keys, ids) if len(k)]
+    seeds = np.array([k[0] for k, _ in held], np.uint64)
+    key = np.concatenate([np.zeros(0, np.uint64), *[k for k, _ in held]])
+    key, seed, _ = _by_key(key, np.repeat(seeds, [len(k) for k, _ in held]))
+    none = pa.nulls(len(key), pa.int64())
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(np.concatenate([key, seeds]).view(np.int64)),
+            pa.array(np.concatenate([seed, seeds]).view(np.int64)),
+            pa.concat_arrays([none, pa.array([i for _, i in held], pa.int64())]),
+        ],
+        ["key", "seed", "set_id"],
+    )
+
+
 def _keys(threshold: int, limit: int):
-    """From each set's shared shingles the keys among its first places, as rows (key, set_id)."""
+    """From each set's shared shingles the keys among its first places, as rows (key, seed, set_id)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, key, n, early, holders = _gathered(batches, "set_id", "key", "n", "early", "holders")
@@ -174,7 +199,7 @@ def _keys(threshold: int, limit: int):
         own, key, n, early = own[order], key[order], n[order], early[order]
         is_early = key < EARLY
         starts = np.flatnonzero(np.append(True, own[1:] != own[:-1])) if len(own) else np.zeros(0, np.int64)
-        keys, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        keys, ids = [], []
         for first, last in zip(starts, np.append(starts[1:], len(own))):
             size, places = n[first], _allowed(n[first], threshold)
             shared_early = int(is_early[first:last].sum())
@@ -189,20 +214,33 @@ def _keys(threshold: int, limit: int):
                     here = here[i] * np.uint64(3) + here[j] * np.uint64(5)
                 if wanted:
                     made.append(here)
-            keys += made
-            ids += [np.full(len(m), own[first]) for m in made]
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "set_id"])
+            keys.append(np.concatenate(made))
+            ids.append(int(own[first]))
+        yield _with_seeds(keys, ids)
 
     return run
 
 
 def _ties(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Scan the inverted lists of a partition: each set is tied to the smallest one with the same key."""
-    _, own, hub = _by_key(*_gathered(batches, "key", "set_id"))
+    """Scan the inverted lists of a partition: each seed is tied to the smallest one with the same key."""
+    _, own, hub = _by_key(*_gathered(batches, "key", "seed"))
     pairs = np.unique(np.stack([own[hub], own])[:, own != own[hub]], axis=1)
     yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
+def _clusters(keys: DataFrame) -> DataFrame:
+    """(set_id, cluster) of all sets that share a key with another one, from rows (key, seed, set_id).
+
+    Sets of one cluster reach each other by shared keys.
+    """
+    keys = stored(keys, "keys")
+    ties = components(keys.where("set_id is null").select("key", "seed").repartition("key").mapInArrow(thrifty(_ties), "a long, b long"))
+    sets = keys.where("set_id is not null").join(ties.withColumnRenamed("id", "seed"), "seed", "left")
+    sets = stored(sets.select("set_id", F.coalesce("component", "seed").alias("cluster")), "clusters")
+    several = sets.groupBy("cluster").agg(F.count("*").alias("sets")).where("sets > 1")
+    return sets.join(several, "cluster", "left_semi").select("set_id", "cluster")
+
+
 def _mark(ids: DataFrame) -> np.ndarray:
     """A bitmap of fixed size with the hashed `doc_id` of every row set."""
     bit = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - MARK_BITS)
@@ -287,7 +325,7 @@ def _choices(n: int, k: int) -> np.ndarray:
 
 
 def _long_keys(threshold: int):
-    """From each set's shared shingles, rarest first, the keys of several shingles, as rows (key, set_id)."""
+    """From each set's shared shingles, rarest first, the keys of several shingles, as rows (key, seed, set_id)."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, key, n, holders = _gathered(batches, "set_id", "key", "n", "holders")
@@ -298,16 +336,18 @@ def _long_keys(threshold: int):
         for first, last in zip(starts, np.append(starts[1:], len(own))):
             size = int(n[first])
             lone = size - (last - first)  # these come before all shared ones
+            of_set = [np.zeros(0, np.uint64)]
             for k in _key_lengths(size, threshold):
                 here = key[first:last][: max(0, _allowed(size, threshold) + k - lone)]
                 made = np.full(math.comb(len(here), k), k, np.uint64)
                 for column in _choices(len(here), k).T:
                     made = mixed(made + here[column])
-                keys.append(made)
-                ids.append(np.full(len(made), own[first]))
+                of_set.append(made)
                 rows += len(made)
+            keys.append(np.concatenate(of_set))
+            ids.append(int(own[first]))
             if rows and (rows >= KEY_ROWS or last == len(own)):
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids))], ["key", "set_id"])
+                yield _with_seeds(keys, ids)
                 keys, ids, rows = [], [], 0
 
     return run
@@ -334,11 +374,10 @@ def divided(clusters: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     large = stored(large, "large")
     held = sets.join(large, "set_id", "left_semi").select("set_id", "shingles").mapInArrow(thrifty(_members), "key long, set_id long")
     shared = held.repartition("key").mapInArrow(thrifty(_shared), "key long, set_id long, holders long")
-    keys = shared.join(large, "set_id").repartition("set_id").mapInArrow(thrifty(_long_keys(threshold)), "key long, set_id long")
-    parts = components(keys.repartition("key").mapInArrow(thrifty(_ties), "a long, b long"))
-    parts = parts.select(F.col("component").alias("cluster"), F.col("id").alias("set_id")).join(large, "set_id")
+    keys = shared.join(large, "set_id").repartition("set_id").mapInArrow(thrifty(_long_keys(threshold)), KEYS)
+    parts = _clusters(keys).join(large, "set_id").select("cluster", "set_id", "n")
     small = clusters.join(blocks.where("g = 1"), "cluster", "left_semi")
-    # A part and an untouched cluster never have the same number: both are named after one of their sets.
+    # Both are named after a 64-bit key.  Should two names ever agree, their sets are compared in vain and no link changes.
     return stored(small.unionByName(parts), "divided")
 
 
@@ -376,10 +415,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, threshold: int = 80) ->
     postings = texts.where("doc_id is not null").select("text").mapInArrow(thrifty(_postings(size, threshold)), "key long, set_id long")
     shared = postings.repartition("key").mapInArrow(thrifty(_shared), "key long, set_id long, holders long")
     shared = shared.join(classes.select("set_id", "n", "early"), "set_id").repartition("set_id")
-    keys = shared.mapInArrow(thrifty(_keys(threshold, limit)), "key long, set_id long")
-    clusters = components(keys.repartition("key").mapInArrow(thrifty(_ties), "a long, b long"))
+    clusters = _clusters(shared.mapInArrow(thrifty(_keys(threshold, limit)), KEYS))
 
-    members = stored(clusters.select(F.col("id").alias("set_id"), F.col("component").alias("cluster")).join(classes, "set_id"), "clusters")
+    members = stored(clusters.join(classes, "set_id"), "members")
     marks = sc.broadcast(_mark(members))
     marked = texts.select("text", F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - MARK_BITS).alias("bit"))
     # Copies may have passed the bitmap too; a cell gets each set once.
