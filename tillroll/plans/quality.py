@@ -25,7 +25,7 @@ def table_volumes(spark: SparkSession, folder: str) -> DataFrame:
         df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"), F.lit(len(df.columns)).alias("columns"))
         for name, df in star.tables().items()
     ]
-    per_table = Q.union_all(parts)
+    per_table = Q.union_all([Q.shared_scan(part) for part in parts])
     total = per_table.agg(F.lit("total").alias("table_name"), F.sum("rows").alias("rows"), F.lit(None).cast("int").alias("columns"))
     return per_table.unionByName(total).select(
         "table_name", F.col("rows").cast("bigint").alias("rows"), F.col("columns").cast("int").alias("columns")
@@ -40,7 +40,7 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
         if name == "dim_stores":
             continue
         key = schemas.KEYS[name]
-        s = Q.surplus_keys(df, key)
+        s = Q.shared_scan(Q.surplus_keys(df, key))
         parts.append(s.select(F.lit(name).alias("table_name"), F.lit(key).alias("key_column"), "surplus_rows", "distinct_keys"))
     return Q.union_all(parts)
 
@@ -65,8 +65,8 @@ def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
 def negative_values(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows with a negative line quantity or order discount."""
     star = read_star(spark, folder)
-    return Q.negatives(star.items, "fact_order_items", "quantity").unionByName(
-        Q.negatives(star.orders, "fact_orders", "discount_amount")
+    return Q.shared_scan(Q.negatives(star.items, "fact_order_items", "quantity")).unionByName(
+        Q.shared_scan(Q.negatives(star.orders, "fact_orders", "discount_amount"))
     )
 
 
@@ -74,12 +74,12 @@ def future_dates(spark: SparkSession, folder: str, as_of: str = DATA_END) -> Dat
     """Order rows dated after `as_of` (mistyped years) and the latest date."""
     o = read_star(spark, folder).orders
     late = F.col("order_date") > F.lit(as_of).cast("date")
-    return o.agg(
+    return Q.shared_scan(o.agg(
         F.lit(as_of).cast("date").alias("as_of"),
         F.count_if(late).cast("bigint").alias("future_rows"),
         F.count_distinct(F.when(late, F.col("order_id"))).cast("bigint").alias("future_orders"),
         F.max("order_date").alias("latest_date"),
-    )
+    ))
 
 
 def missing_profile(spark: SparkSession, folder: str) -> DataFrame:
