@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import re
 import tempfile
 
+from mini_star import order, write_star
 from tillroll.plans import jobs
 from tillroll.sources import schemas
 from tillroll.sources.star import read_table, write_table
@@ -18,6 +20,27 @@ def test_export_star_files_is_lossless(spark, odd):
         assert r["rows_read"] == r["rows_written"] and r["mismatched_rows"] == 0
 
 
+def test_export_reads_each_file_once_to_compare(spark, sf001):
+    df = jobs.export_star_files(spark, sf001)
+    df.collect()
+    scans = set(re.findall(r"FileScan csv (\[.*?\])", df._jdf.queryExecution().executedPlan().toString()))
+    assert len(scans) == len(schemas.STAR_TABLES)
+
+
+def test_export_counts_rows_that_differ(spark, monkeypatch):
+    orders = [order(1, 1, "2025-01-01"), order(1, 1, "2025-01-01"), order(2, None, "2025-01-05", shipping=None), order(None, 3, "2025-01-06")]
+    folder = write_star(spark, fact_orders=orders)
+
+    def damaged(spark, folder, name, fmt):
+        back = read_table(spark, folder, name, fmt)
+        return back.distinct().union(back.where("order_id = 2")) if name == "fact_orders" else back
+
+    monkeypatch.setattr(jobs, "read_table", damaged)
+    rows = {r[0]: tuple(r[1:]) for r in jobs.export_star_files(spark, folder).collect()}
+    assert rows["fact_orders"] == (4, 4, 1)
+    assert rows["dim_customers"] == (1, 1, 0) and rows["fact_order_items"] == (0, 0, 0)
+
+
 def test_csv_keeps_nulls_padding_unicode_and_scale(spark):
     # Made-up customer rows with awkward text for the round trip.
     rows = [

export_star_files: compare written and read rows in one scan of each

Symptom: After writing each table, the export scanned the table twice more and parsed the text files twice.
Evidence: The count of written rows, the count of read rows and the comparison each had their own scan: 30.0 million rows and 825 MB read for tables of 6 million rows.
Fix: Rows of both sides are grouped together by all columns, and the groups give all three counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 888 -> 871 s, shuffle 4.48 -> 4.66 GB, spill 0.00 -> 0.00 GB, read 9.92 -> 5.80 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 4499 -> 4317 s, shuffle 26.89 -> 27.99 GB, spill 7.66 -> 8.43 GB, read 59.54 -> 34.80 GB, longest task 35 -> 29 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 933 -> 896 s, shuffle 4.42 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 9.89 -> 5.77 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 470 -> 503 MB.

@@ -274,12 +274,18 @@ def export_star_files(spark: SparkSession, folder: str) -> DataFrame:
     for name, df in raw.tables().items():
         write_table(df, target, name, "csv")
         back = read_table(spark, target, name, "csv")
-        lost = df.exceptAll(back)
-        written = df.agg(F.count(F.lit(1)).alias("rows_written"))
-        read = back.agg(F.count(F.lit(1)).alias("rows_read"))
-        bad = lost.agg(F.count(F.lit(1)).alias("mismatched_rows"))
-        one = X.with_scalars(X.with_scalars(written, read), bad)
-        parts.append(one.select(F.lit(name).alias("table_name"), "rows_written", "rows_read", "mismatched_rows"))
+        # Equal rows of both sides meet in one group, so one scan of each side gives every count.
+        sides = df.withColumns({"_written": F.lit(1), "_read": F.lit(0)}).unionByName(
+            back.withColumns({"_written": F.lit(0), "_read": F.lit(1)})
+        )
+        rows = sides.groupBy(*df.columns).agg(F.sum("_written").alias("_written"), F.sum("_read").alias("_read"))
+        counts = {
+            "rows_written": F.col("_written"),
+            "rows_read": F.col("_read"),
+            "mismatched_rows": F.greatest(F.col("_written") - F.col("_read"), F.lit(0)),
+        }
+        one = Q.shared_scan(rows.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(c) for c, n in counts.items()]))
+        parts.append(one.select(F.lit(name).alias("table_name"), *counts))
     return Q.union_all(parts)
 
 
