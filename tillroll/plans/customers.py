@@ -126,11 +126,18 @@ def new_vs_returning(spark: SparkSession, folder: str) -> DataFrame:
 # --- per-customer values ----------------------------------------------------
 
 
-def customer_totals(star: Star) -> DataFrame:
-    """Per customer over completed orders with lines: last date, orders, value."""
+def completed_sales(star: Star, how: str = "inner") -> DataFrame:
+    """Completed orders with the sums of their lines; `how="left"` keeps orders without lines."""
     per_order = facts.per_order_lines(C.clean_items(star.items))
-    o = facts.completed(C.unique_orders(star.orders)).where(F.col("customer_id").isNotNull())
-    return o.join(per_order, "order_id").groupBy("customer_id").agg(
+    return facts.completed(C.unique_orders(star.orders)).join(per_order, "order_id", how)
+
+
+def customer_totals(star: Star, sales: DataFrame | None = None) -> DataFrame:
+    """Per customer over completed orders with lines: last date, orders, value.
+
+    `sales` are the star's `completed_sales`, for callers that have them already."""
+    o = completed_sales(star) if sales is None else sales
+    return o.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.max("order_date").alias("last_date"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("revenue").alias("monetary"),
@@ -280,8 +287,8 @@ def customer_order_history(spark: SparkSession, folder: str, n: int = 5) -> Data
 # --- value distribution -----------------------------------------------------
 
 
-def _monetary(star: Star) -> DataFrame:
-    return customer_totals(star).select("customer_id", F.col("monetary").cast(REV).alias("monetary"))
+def _monetary(star: Star, sales: DataFrame | None = None) -> DataFrame:
+    return customer_totals(star, sales).select("customer_id", F.col("monetary").cast(REV).alias("monetary"))
 
 
 def customer_value_skew(spark: SparkSession, folder: str, top: float = 0.1) -> DataFrame:
@@ -366,11 +373,22 @@ def customer_value_histogram(spark: SparkSession, folder: str, bins: int = 40, c
 
 def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, profit, margin, latest-year growth, active customers and the
-    median customer value, as one row."""
+    median customer value, as one row.
+
+    Every figure comes from the completed orders and their line sums, which are
+    kept on disk meanwhile, so that lines and orders move only once.
+    """
     star = read_star(spark, folder)
-    per_order = facts.per_order_lines(C.clean_items(star.items))
-    done = facts.completed(C.unique_orders(star.orders))
-    o = done.join(per_order, "order_id")
+    done = completed_sales(star, "left").select("customer_id", "order_date", "revenue", "cost", "lines")
+    done = done.persist(StorageLevel.DISK_ONLY)
+    try:
+        return settled(_kpis(star, done))
+    finally:
+        done.unpersist()
+
+
+def _kpis(star: Star, done: DataFrame) -> DataFrame:
+    o = done.where(F.col("lines").isNotNull())
     totals = o.agg(F.sum("revenue").alias("_rev"), F.sum(F.col("revenue") - F.col("cost")).alias("_profit"))
     years = o.groupBy(F.year("order_date").alias("y")).agg(F.sum("revenue").alias("r"))
     latest = years.where(F.col("y") <= 2025).agg(F.max("y").alias("latest_year"))
@@ -381,7 +399,7 @@ def executive_kpis(spark: SparkSession, folder: str) -> DataFrame:
         F.max("latest_year").alias("latest_year"),
     )
     active = done.where(F.col("customer_id").isNotNull()).agg(F.count_distinct("customer_id").alias("active_customers"))
-    med = exact_quantiles(_monetary(star), "monetary", [0.5]).select(F.col("quantile").alias("median_customer_value"))
+    med = exact_quantiles(_monetary(star, o), "monetary", [0.5]).select(F.col("quantile").alias("median_customer_value"))
     j = X.with_scalars(X.with_scalars(X.with_scalars(totals, growth), active), med)
     return j.select(
         F.col("_rev").cast(REV).alias("total_revenue"),
